@@ -109,13 +109,14 @@ def bigrams(word_array) -> Column:
     )
 
 
-def first_occurrence_flags(word_array) -> Column:
-    """Sorted words of one row, each with a flag that is 1 for its first occurrence in the row.
+def first_occurrence_flags(sorted_words: str) -> Column:
+    """Each word of an already sorted word-array column, flagged 1 at its first occurrence.
 
-    Lets one ``explode`` feed both "rows containing the word" and "total occurrences"
-    without a per-row identifier.
+    Lets one ``explode`` feed both "rows containing the word" and "total occurrences" without
+    a per-row identifier. The argument names a column (not an expression), because lambda
+    bodies are evaluated per element and would otherwise recompute the sort.
     """
-    s = F.array_sort(_col(word_array))
+    s = F.col(sorted_words)
     return F.transform(
         s,
         lambda w, i: F.struct(

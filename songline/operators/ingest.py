@@ -156,7 +156,9 @@ def track_matches(tracks: DataFrame, song_answers: DataFrame) -> DataFrame:
     hits = hit_items(song_answers)
     j = tracks.join(hits, "search_key", "left")
     artist = F.lower(F.col("artist_name"))
-    stop = F.get(F.filter("hits", lambda h: h["hit_artist"].isNull() | F.lower(h["hit_artist"]).contains(artist)), 0)
+    j = j.withColumn("_stop", F.get(F.filter(
+        "hits", lambda h: h["hit_artist"].isNull() | F.lower(h["hit_artist"]).contains(artist)), 0))
+    stop = F.col("_stop")
     is_match = stop.isNotNull() & stop["hit_artist"].isNotNull()
     url = F.when(is_match & (stop["url"] != ""), stop["url"])
     reason = (F.when(F.col("hits").isNull(), "no_answer")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,3 +47,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def epoch_micros(df: DataFrame, name: str) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp column, with or without time zone.
+
+    Wall-clock (NTZ) values are counted as written, so the order never depends on the session's
+    time zone.
+    """
+    if isinstance(df.schema[name].dataType, TimestampNTZType):
+        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{name}`)")
+    return F.unix_micros(F.col(name))
