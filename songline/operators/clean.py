@@ -23,6 +23,22 @@ FROM raw_lyrics
 WHERE lyrics IS NOT NULL AND instr(lyrics, '[') > 0
 """
 
+
+
+def over_clean_lyrics(sql: str) -> str:
+    """Reference SQL over the cleaned records: prefixes ``sql`` with them as CTE ``clean_lyrics``."""
+    cte = f"clean_lyrics AS ({CLEAN_LYRICS_SQL})"
+    body = sql.strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {cte}, {body[5:]}"
+    return f"WITH {cte} {body}"
+
+
+# Reference SQL for the row count of the loaded lyrics table (DuckDB).
+COUNT_LYRICS_ROWS_SQL = """
+SELECT count(*) AS row_count FROM raw_lyrics WHERE lyrics IS NOT NULL AND instr(lyrics, '[') > 0
+"""
+
 # Reference SQL for the quarantine list (DuckDB).
 QUARANTINE_SQL = r"""
 SELECT artist, album, track_title, genius_url, source_file, landed_at,

@@ -240,3 +240,94 @@ class IngestInputs:
     def records(self) -> DataFrame:
         """One five-field raw record per selected track of every target."""
         return attach_pages(self.matches(), self.pages)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _current_sql(table: str) -> str:
+    return (f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC) AS rn "
+            f"FROM {table}) WHERE rn = 1 AND status IS NOT NULL AND status < 400 AND json_valid(body))")
+
+
+def _flat_sql(table: str, path: str, key: str, fields: dict[str, tuple[str, str]]) -> str:
+    cols = ", ".join(
+        f"{'CAST' if t == 'string' else 'TRY_CAST'}(json_extract{'_string' if t == 'string' else ''}(items, '$[' || i || ']{p[1:]}') AS "
+        f"{'VARCHAR' if t == 'string' else 'BIGINT'}) AS {n}"
+        for n, (p, t) in fields.items())
+    return (f"(SELECT {key}, CAST(i AS INTEGER) AS pos, {cols} FROM ("
+            f"SELECT request_key AS {key}, items, unnest(range(CAST(json_array_length(items) AS BIGINT))) AS i FROM ("
+            f"SELECT request_key, json_extract(body, '{path}') AS items FROM {_current_sql(table)}) "
+            f"WHERE json_type(items) = 'ARRAY'))")
+
+
+# Common table expressions of the whole ingest chain over the response logs and targets.
+INGEST_CTES_SQL = f"""
+WITH artists AS {_flat_sql('artist_search_responses', '$.artists.items', 'request_key', ARTIST_FIELDS)},
+albums_raw AS {_flat_sql('album_list_responses', '$.items', 'artist_id', ALBUM_FIELDS)},
+albums AS (SELECT artist_id, pos, album_id, album_name, coalesce(release_group, 'album') AS release_group FROM albums_raw),
+tracks_all AS {_flat_sql('track_list_responses', '$.items', 'album_id', TRACK_FIELDS)},
+hits AS {_flat_sql('song_search_responses', '$.response.hits', 'search_key', HIT_FIELDS)},
+hit_answers AS (SELECT request_key AS search_key, json_extract(body, '$.response.hits') AS h
+                FROM {_current_sql('song_search_responses')} WHERE json_type(json_extract(body, '$.response.hits')) = 'ARRAY'),
+queries AS (SELECT DISTINCT artist_query FROM ingest_targets),
+first_artist AS (SELECT request_key, artist_id, artist_name FROM artists WHERE pos = 0),
+resolved AS (SELECT q.artist_query, f.artist_id, CASE WHEN f.artist_id IS NOT NULL THEN f.artist_name END AS artist_name,
+                    f.artist_id IS NOT NULL AS resolved
+             FROM queries q LEFT JOIN first_artist f ON f.request_key = q.artist_query),
+targets AS (SELECT DISTINCT artist_query, album FROM ingest_targets),
+candidates AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY pos) AS k
+                              FROM albums WHERE release_group = 'album') WHERE k <= 50),
+chosen AS (SELECT t.artist_query, t.album, r.artist_id, r.artist_name, c.album_id, CAST(c.pos AS INTEGER) AS album_pos,
+                  row_number() OVER (PARTITION BY t.artist_query, t.album ORDER BY c.pos) AS k
+           FROM targets t JOIN resolved r ON r.artist_query = t.artist_query AND r.resolved
+           JOIN candidates c ON c.artist_id = r.artist_id AND c.album_name = t.album),
+selected AS (SELECT artist_query, album, artist_id, artist_name, album_id, album_pos FROM chosen WHERE k = 1),
+target_tracks AS (SELECT s.artist_query, s.album, s.artist_id, s.artist_name, s.album_id, tr.pos, tr.track_title,
+                         tr.track_title || ' ' || s.artist_name AS search_key
+                  FROM selected s JOIN tracks_all tr ON tr.album_id = s.album_id AND tr.pos < 50),
+stops AS (SELECT t.artist_query, t.album, t.pos, min(h.pos) AS spos
+          FROM target_tracks t JOIN hits h ON h.search_key = t.search_key
+          WHERE h.hit_artist IS NULL OR contains(lower(h.hit_artist), lower(t.artist_name))
+          GROUP BY ALL),
+walked AS (SELECT t.*, h.hit_artist AS s_artist, h.url AS s_url, h.pos AS s_pos,
+                  ha.h IS NOT NULL AS answered, coalesce(json_array_length(ha.h), 0) AS n_hits
+           FROM target_tracks t LEFT JOIN stops s USING (artist_query, album, pos)
+           LEFT JOIN hits h ON h.search_key = t.search_key AND h.pos = s.spos
+           LEFT JOIN hit_answers ha ON ha.search_key = t.search_key),
+matches AS (SELECT *, CASE WHEN s_artist IS NOT NULL AND s_url <> '' THEN s_url END AS url FROM walked)
+"""
+
+FLATTEN_ARTIST_SEARCH_SQL = INGEST_CTES_SQL + "SELECT request_key, pos, artist_id, artist_name FROM artists"
+FLATTEN_ALBUM_LISTINGS_SQL = INGEST_CTES_SQL + "SELECT artist_id, pos, album_id, album_name, release_group FROM albums"
+FLATTEN_TRACK_LISTINGS_SQL = INGEST_CTES_SQL + "SELECT album_id, pos, track_id, track_title, track_number FROM tracks_all"
+FLATTEN_SONG_SEARCH_HITS_SQL = INGEST_CTES_SQL + "SELECT search_key, pos, hit_artist, url, hit_title FROM hits"
+RESOLVE_TARGET_ARTISTS_SQL = INGEST_CTES_SQL + "SELECT artist_query, artist_id, artist_name, resolved FROM resolved"
+SELECT_TARGET_ALBUMS_SQL = INGEST_CTES_SQL + "SELECT * FROM selected"
+LIST_TARGET_TRACKS_SQL = INGEST_CTES_SQL + "SELECT * FROM target_tracks"
+MATCH_TRACK_URLS_SQL = INGEST_CTES_SQL + """
+SELECT artist_query, album, pos, track_title, artist_name, url, coalesce(url, 'Not Found') AS genius_url,
+       CASE WHEN url IS NOT NULL THEN CAST(s_pos AS INTEGER) END AS hit_pos, url IS NOT NULL AS matched
+FROM matches
+"""
+UNMATCHED_TRACK_SEARCHES_SQL = INGEST_CTES_SQL + """
+SELECT m.artist_query, m.album, m.pos, m.track_title, m.artist_name,
+       CASE WHEN NOT m.answered THEN 'no_answer' WHEN m.n_hits = 0 THEN 'no_hits'
+            WHEN m.s_pos IS NOT NULL AND m.s_artist IS NULL THEN 'null_artist'
+            WHEN m.s_artist IS NOT NULL THEN 'empty_url' ELSE 'no_match' END AS reason,
+       coalesce((SELECT list(h.hit_artist ORDER BY h.pos) FROM hits h WHERE h.search_key = m.search_key),
+                []::VARCHAR[]) AS hit_artists
+FROM matches m WHERE m.url IS NULL
+"""
+MATCH_POSITION_HISTOGRAM_SQL = INGEST_CTES_SQL + """
+SELECT CAST(s_pos AS INTEGER) AS hit_pos, count(*) AS tracks FROM matches WHERE url IS NOT NULL GROUP BY 1
+"""
+ARTIST_RESOLUTION_MISMATCH_SQL = INGEST_CTES_SQL + """
+SELECT r.artist_query, r.artist_id, r.artist_name, (SELECT count(*) FROM ingest_targets t WHERE t.artist_query = r.artist_query) AS targets
+FROM resolved r WHERE r.resolved AND lower(trim(r.artist_query)) <> lower(r.artist_name)
+"""
+LISTING_TRUNCATION_REPORT_SQL = INGEST_CTES_SQL + """
+SELECT 'albums' AS kind, artist_id AS parent_id, count(*) AS items, count(*) - 50 AS beyond
+FROM albums WHERE release_group = 'album' GROUP BY artist_id HAVING count(*) > 50
+UNION ALL
+SELECT 'tracks', album_id, count(*), count(*) - 50 FROM tracks_all GROUP BY album_id HAVING count(*) > 50
+"""

@@ -37,7 +37,9 @@ SELECT genius_url, artist, album, album_recorded_year, album_release_year, track
        source_file, landed_at, versions
 FROM (
   SELECT *, row_number() OVER (PARTITION BY genius_url
-                               ORDER BY landed_at DESC, lyrics ASC NULLS LAST, source_file ASC) AS rn,
+                               ORDER BY landed_at DESC, lyrics ASC NULLS LAST, source_file ASC,
+                                        track_title NULLS FIRST, artist NULLS FIRST, album NULLS FIRST,
+                                        album_recorded_year NULLS FIRST, album_release_year NULLS FIRST) AS rn,
          count(*) OVER (PARTITION BY genius_url) AS versions
   FROM raw_lyrics
   WHERE genius_url IS NOT NULL AND genius_url <> 'Not Found')
@@ -54,7 +56,7 @@ FROM (
                                        AND NOT starts_with(genius_url, 'https://')) THEN 'url_not_http' END,
       CASE WHEN album_release_year < album_recorded_year THEN 'release_before_recording' END,
       CASE WHEN (album_recorded_year IS NULL) <> (album_release_year IS NULL) THEN 'year_half_missing' END
-    ], x -> x IS NOT NULL) AS problems
+    ], lambda x: x IS NOT NULL) AS problems
   FROM raw_lyrics)
 WHERE len(problems) > 0
 """
@@ -117,11 +119,14 @@ def duplicate_raw_records(raw: DataFrame) -> DataFrame:
 def latest_track_versions(raw: DataFrame) -> DataFrame:
     """Newest landed record per page URL, with the number of versions of that URL.
 
-    Ties on ``landed_at`` go to the smallest lyrics (null last), then the smallest source file.
+    Ties on ``landed_at`` go to the smallest lyrics (null last), then the smallest source file;
+    any remaining tie goes to the smallest title, artist, album and years (nulls first), so the
+    choice never depends on task order.
     """
     keep = F.min_by(F.struct(*[c for c in RAW_COLUMNS if c != "genius_url"]),
                     F.struct((-epoch_micros(raw, "landed_at")).alias("t"), F.col("lyrics").isNull().alias("n"),
-                             F.col("lyrics"), F.col("source_file")))
+                             F.col("lyrics"), F.col("source_file"), F.col("track_title"), F.col("artist"),
+                             F.col("album"), F.col("album_recorded_year"), F.col("album_release_year")))
     return (raw.filter(F.col("genius_url").isNotNull() & (F.col("genius_url") != URL_NOT_FOUND))
                .groupBy("genius_url")
                .agg(keep.alias("r"), F.count(F.lit(1)).alias("versions"))

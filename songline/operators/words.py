@@ -13,54 +13,55 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songline.functions import text as T
+from songline.operators.clean import over_clean_lyrics
 
 TOP_WORDS = 20
 TOP_BIGRAMS = 10
 TOP_KEYWORDS = 10
 
-WORD_COUNTS_PER_TRACK_SQL = """
+WORD_COUNTS_PER_TRACK_SQL = over_clean_lyrics("""
 SELECT artist_name, album_name, track_title, genius_url,
        CAST(len(w) AS INTEGER) AS words, CAST(len(list_distinct(w)) AS INTEGER) AS distinct_words,
        CAST(length(lyrics) AS INTEGER) AS chars
 FROM (SELECT *, CASE WHEN lyrics = '' THEN []::VARCHAR[] ELSE string_split(lyrics, ' ') END AS w FROM clean_lyrics)
-"""
+""")
 
-TOP_WORDS_PER_ARTIST_SQL = """
+TOP_WORDS_PER_ARTIST_SQL = over_clean_lyrics("""
 SELECT artist_name, CAST(rank AS INTEGER) AS rank, word, occurrences FROM (
   SELECT artist_name, word, count(*) AS occurrences,
          row_number() OVER (PARTITION BY artist_name ORDER BY count(*) DESC, word) AS rank
   FROM (SELECT artist_name, unnest(string_split(lyrics, ' ')) AS word FROM clean_lyrics WHERE lyrics <> '')
   GROUP BY artist_name, word)
 WHERE rank <= 20
-"""
+""")
 
-TOP_BIGRAMS_PER_ARTIST_SQL = """
+TOP_BIGRAMS_PER_ARTIST_SQL = over_clean_lyrics("""
 WITH w AS (SELECT artist_name, string_split(lyrics, ' ') AS ws FROM clean_lyrics WHERE lyrics <> ''),
-b AS (SELECT artist_name, unnest(list_transform(range(1, len(ws)), i -> ws[i] || ' ' || ws[i + 1])) AS bigram
+b AS (SELECT artist_name, unnest(list_transform(range(1, len(ws)), lambda i: ws[i] || ' ' || ws[i + 1])) AS bigram
       FROM w WHERE len(ws) >= 2)
 SELECT artist_name, CAST(rank AS INTEGER) AS rank, bigram, occurrences FROM (
   SELECT artist_name, bigram, count(*) AS occurrences,
          row_number() OVER (PARTITION BY artist_name ORDER BY count(*) DESC, bigram) AS rank
   FROM b GROUP BY artist_name, bigram)
 WHERE rank <= 10
-"""
+""")
 
-VOCABULARY_RICHNESS_PER_ALBUM_SQL = """
+VOCABULARY_RICHNESS_PER_ALBUM_SQL = over_clean_lyrics("""
 WITH w AS (SELECT artist_name, album_name,
                   unnest(CASE WHEN lyrics = '' THEN [NULL]::VARCHAR[] ELSE string_split(lyrics, ' ') END) AS word
            FROM clean_lyrics)
 SELECT artist_name, album_name, count(word) AS words, count(DISTINCT word) AS distinct_words,
        CASE WHEN count(word) = 0 THEN NULL ELSE count(DISTINCT word) / count(word) END AS richness
 FROM w GROUP BY artist_name, album_name
-"""
+""")
 
-WORD_DOCUMENT_FREQUENCY_SQL = """
+WORD_DOCUMENT_FREQUENCY_SQL = over_clean_lyrics("""
 WITH r AS (SELECT row_number() OVER () AS rid, string_split(lyrics, ' ') AS ws FROM clean_lyrics WHERE lyrics <> ''),
 w AS (SELECT rid, unnest(ws) AS word FROM r)
 SELECT word, count(DISTINCT rid) AS tracks, count(*) AS occurrences FROM w GROUP BY word
-"""
+""")
 
-TFIDF_KEYWORDS_PER_ALBUM_SQL = """
+TFIDF_KEYWORDS_PER_ALBUM_SQL = over_clean_lyrics("""
 WITH w AS (SELECT artist_name, album_name, unnest(string_split(lyrics, ' ')) AS word
            FROM clean_lyrics WHERE lyrics <> ''),
 tf AS (SELECT artist_name, album_name, word, count(*) AS tf FROM w GROUP BY ALL),
@@ -72,13 +73,21 @@ SELECT artist_name, album_name, CAST(rank AS INTEGER) AS rank, word, score FROM
                             ORDER BY tf.tf * ln(n.n / df.df) DESC, tf.word) AS rank
   FROM tf JOIN df USING (word) CROSS JOIN n)
 WHERE rank <= 10
-"""
+""")
+
+SEARCH_LYRICS_PHRASE_DEFAULT_SQL = over_clean_lyrics("""
+SELECT artist_name, album_name, track_title, genius_url,
+       CAST(len(list_filter(ws, lambda x: x = 'felurdronar')) AS INTEGER) AS occurrences,
+       CAST(list_position(ws, 'felurdronar') AS INTEGER) AS first_word
+FROM (SELECT *, string_split(lyrics, ' ') AS ws FROM clean_lyrics WHERE lyrics <> '')
+WHERE list_contains(ws, 'felurdronar')
+""")
 
-TRACKS_PER_ALBUM_SQL = """
+TRACKS_PER_ALBUM_SQL = over_clean_lyrics("""
 SELECT artist_name, album_name, count(*) AS tracks, count(DISTINCT track_title) AS distinct_titles,
        count(*) FILTER (WHERE lyrics = '') AS empty_lyrics
 FROM clean_lyrics GROUP BY artist_name, album_name
-"""
+""")
 
 
 def _exploded(clean: DataFrame, *keys: str) -> DataFrame:
@@ -166,17 +175,21 @@ def search_lyrics_phrase(clean: DataFrame, phrase: str) -> DataFrame:
     """Cleaned rows containing the normalised phrase as whole words, with occurrence count and first word.
 
     The phrase goes through the same column expressions as lyric bodies, so it is normalised
-    exactly like the text it is matched against. Overlapping occurrences count.
+    exactly like the text it is matched against. Rows are selected with a plain substring test
+    on space-padded text; word positions (overlaps counted) are computed only for those rows.
+    The filter holds no lambda, so pushing it below the cleaning projection cannot copy the
+    cleaning into a per-element lambda body.
     """
-    p = T.words(T.normalise_phrase(F.lit(phrase)))
+    norm = T.normalise_phrase(F.lit(phrase))
+    p = T.words(norm)
+    padded = F.concat(F.lit(" "), F.col("lyrics"), F.lit(" "))
+    hit = (F.length(norm) > 0) & padded.contains(F.concat(F.lit(" "), norm, F.lit(" ")))
     w = F.col("_w")
     k = F.size(p)
-    starts = F.when((k > 0) & (F.size(w) >= k),
-                    F.filter(F.sequence(F.lit(1), F.size(w) - k + 1), lambda i: F.slice(w, i, k) == p)
-                    ).otherwise(F.array().cast("array<int>"))
-    return (clean.select("artist_name", "album_name", "track_title", "genius_url", T.words("lyrics").alias("_w"))
+    starts = F.filter(F.sequence(F.lit(1), F.size(w) - k + 1), lambda i: F.slice(w, i, k) == p)
+    return (clean.filter(hit)
+                 .select("artist_name", "album_name", "track_title", "genius_url", T.words("lyrics").alias("_w"))
                  .select("artist_name", "album_name", "track_title", "genius_url", starts.alias("_s"))
-                 .filter(F.size("_s") > 0)
                  .select("artist_name", "album_name", "track_title", "genius_url",
                          F.size("_s").cast("int").alias("occurrences"),
                          F.array_min("_s").cast("int").alias("first_word")))

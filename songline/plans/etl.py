@@ -130,7 +130,8 @@ def resume_ingest(spark: SparkSession, inputs: IngestInputs, raw_root: str, stat
         batch_targets = targets.filter(F.col("batch") == b).drop("batch")
         records = cut_lineage(inputs.with_targets(batch_targets).records())
         if not records.isEmpty():
-            records.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{raw_root}/batch={b}")
+            (records.write.mode("overwrite").options(**raw_zone.JSON_WRITE_OPTIONS)
+                    .option("ignoreNullFields", "false").json(f"{raw_root}/batch={b}"))
         (batch_targets.withColumn("batch", F.lit(b)).write.mode("overwrite")
                       .parquet(f"{done_path}/batch_id={b}"))
         ran += 1

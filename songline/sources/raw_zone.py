@@ -8,6 +8,22 @@ from pyspark.sql.types import StructType
 
 from songline.schemas import RAW_RECORD
 
+# Timestamps are written with microseconds (Spark's JSON default keeps milliseconds).
+JSON_WRITE_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+# Reference SQL (DuckDB): reading the landed zone gives back the raw records.
+READ_RAW_ZONE_SQL = """
+SELECT artist, album, album_recorded_year, album_release_year, track_title, genius_url, lyrics FROM raw_lyrics
+"""
+LAND_RAW_RECORDS_SQL = """
+SELECT artist, album, album_recorded_year, album_release_year, track_title, genius_url, lyrics,
+       source_file, landed_at
+FROM raw_lyrics
+"""
+
 
 def read_raw_zone(spark: SparkSession, path: str, schema: StructType = RAW_RECORD) -> DataFrame:
     """Read every JSON Lines file below ``path`` with a fixed schema.
@@ -29,6 +45,7 @@ def write_jsonl(df: DataFrame, path: str, keep_nulls: bool = True) -> int:
     written = Observation("jsonl_write")
     (df.observe(written, F.count(F.lit(1)).alias("rows"))
        .write.mode("overwrite")
+       .options(**JSON_WRITE_OPTIONS)
        .option("ignoreNullFields", "false" if keep_nulls else "true")
        .json(path))
     return int(written.get["rows"])
@@ -58,6 +75,7 @@ def land_by_source_file(raw: DataFrame, root: str, record_schema: StructType = R
     (out.observe(written, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .partitionBy("day", "file")
+        .options(**JSON_WRITE_OPTIONS)
         .option("ignoreNullFields", "false" if keep_nulls else "true")
         .json(root))
     return int(written.get["rows"])
