@@ -104,6 +104,33 @@ WHERE instr(lyrics, '[') > 0
 GROUP BY artist
 """
 
+RAW_ZONE_PROFILE_SQL = "WITH cols AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS v, {str(t).lower()} AS t FROM raw_lyrics"
+    for c, t in [("artist", True), ("album", True), ("album_recorded_year", False), ("album_release_year", False),
+                 ("track_title", True), ("genius_url", True), ("lyrics", True), ("source_file", True),
+                 ("landed_at", False)]) + """)
+SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE v IS NULL) AS nulls,
+       CASE WHEN bool_and(t) THEN count(*) FILTER (WHERE v = '') END AS empties,
+       count(DISTINCT v) AS distinct_values,
+       CASE WHEN bool_and(t) THEN CAST(min(length(v)) AS INTEGER) END AS min_length,
+       CASE WHEN bool_and(t) THEN CAST(max(length(v)) AS INTEGER) END AS max_length
+FROM cols GROUP BY column_name
+"""
+
+# Streaming count per landing day and outcome, as a batch query.
+STREAM_SENTINEL_RATES_SQL = """
+SELECT CAST(landed_at AS DATE) AS day,
+       CASE WHEN lyrics IS NULL THEN 'null'
+            WHEN lyrics = '' THEN 'empty'
+            WHEN lyrics = 'Not found' THEN 'not_found'
+            WHEN lyrics = 'Could not find lyrics container on page.' THEN 'no_container'
+            WHEN starts_with(lyrics, 'HTTP error occurred while scraping: ') THEN 'http_error'
+            WHEN starts_with(lyrics, 'An error occurred while scraping: ') THEN 'scrape_error'
+            ELSE 'text' END AS outcome,
+       count(*) AS records
+FROM raw_lyrics GROUP BY ALL
+"""
+
 
 def dedupe_raw_records(raw: DataFrame) -> DataFrame:
     """One row per distinct record over all nine columns (null equals null, exact text)."""

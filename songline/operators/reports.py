@@ -9,6 +9,19 @@ from songline.functions.json import parse_body
 from songline.operators.ingest import (ALBUM_GROUP, LISTING_LIMIT, IngestInputs, album_items,
                                        flatten_track_listings, match_track_urls)
 from songline.operators.pages import label_page_outcomes
+from songline.sources.logs import PAGE_LOG, RESPONSE_LOGS
+
+# Reference SQL (DuckDB): answers per log and status, current and superseded.
+RESPONSE_FAILURE_SUMMARY_SQL = "WITH logs AS (" + " UNION ALL ".join(
+    [f"SELECT '{n}' AS source, request_key AS k, status, body, fetched_at, true AS js FROM {n}" for n in RESPONSE_LOGS]
+    + [f"SELECT '{PAGE_LOG}', url, status, html, fetched_at, false FROM {PAGE_LOG}"]) + """),
+cur AS (SELECT source, k, status FROM (
+          SELECT *, row_number() OVER (PARTITION BY source, k ORDER BY fetched_at DESC) AS rn FROM logs) WHERE rn = 1)
+SELECT source, CAST(status AS INTEGER) AS status, count(*) AS rows, count(DISTINCT k) AS keys,
+       (SELECT count(*) FROM cur WHERE cur.source = l.source AND cur.status IS NOT DISTINCT FROM l.status) AS current,
+       count(*) FILTER (WHERE body IS NULL OR (js AND NOT coalesce(json_valid(body), false))) AS bad_body
+FROM logs l GROUP BY source, status
+"""
 
 
 def ingest_outcome_by_target(inputs: IngestInputs) -> DataFrame:

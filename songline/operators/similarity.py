@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songline.functions import text as T
-from songline.operators.clean import clean_lyrics
+from songline.operators.clean import clean_lyrics, over_clean_lyrics
 from songline.operators.ingest import URL_NOT_FOUND
 from songline.session import cut_lineage
 
@@ -32,6 +32,22 @@ MAX_COMPONENT_ROUNDS = 100
 SIMILAR_ARTISTS = 5
 ARTIST_BLOCK_SIZE = 512
 
+# Reference SQL (DuckDB): brute-force cosine over all artist pairs, zero for pairs sharing no word.
+ARTIST_SIMILARITY_SQL = over_clean_lyrics("""
+WITH w AS (SELECT artist_name, unnest(string_split(lyrics, ' ')) AS word
+           FROM clean_lyrics WHERE lyrics <> '' AND artist_name IS NOT NULL),
+c AS (SELECT artist_name, word, CAST(count(*) AS DOUBLE) AS n FROM w GROUP BY ALL),
+nrm AS (SELECT artist_name, sqrt(sum(n * n)) AS norm FROM c GROUP BY artist_name),
+dots AS (SELECT a.artist_name AS a, b.artist_name AS b, sum(a.n * b.n) AS d
+         FROM c a JOIN c b ON a.word = b.word AND a.artist_name <> b.artist_name GROUP BY ALL),
+pairs AS (SELECT x.artist_name AS a, y.artist_name AS b, coalesce(d.d, 0) / (x.norm * y.norm) AS cosine
+          FROM nrm x JOIN nrm y ON x.artist_name <> y.artist_name
+          LEFT JOIN dots d ON d.a = x.artist_name AND d.b = y.artist_name)
+SELECT a AS artist_name, CAST(rank AS INTEGER) AS rank, b AS other_artist, cosine FROM (
+  SELECT *, row_number() OVER (PARTITION BY a ORDER BY cosine DESC, b) AS rank FROM pairs)
+WHERE rank <= 5
+""")
+
 
 # ---------------------------------------------------------------- near duplicates
 

@@ -20,6 +20,46 @@ NON_ASCII_SPACE = r"[\p{IsWhite_Space}&&[^\x00-\x7F]]"
 CURLY_APOSTROPHE = "’"
 ASTRAL = r"[\x{10000}-\x{10FFFF}]"
 
+# Reference SQL (DuckDB). RE2's \s lacks the vertical tab, so it is added by hand.
+_BODY = r"regexp_replace(lower(substr(lyrics, instr(lyrics, '['), 100000)), '\[[^\]]*\]', '', 'g')"
+
+CLEANING_LOSS_REPORT_SQL = r"""
+WITH b AS (SELECT artist, album, track_title, genius_url, """ + _BODY + r""" AS t
+           FROM raw_lyrics WHERE instr(lyrics, '[') > 0)
+SELECT artist, album, track_title, genius_url,
+       CAST((length(t) - length(regexp_replace(t, '\pL', '', 'g')))
+            - (length(t) - length(regexp_replace(t, '[A-Za-z]', '', 'g'))) AS INTEGER) AS non_ascii_letters,
+       CAST(length(t) - length(regexp_replace(t, '[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]', '', 'g')) AS INTEGER) AS unicode_spaces,
+       CAST(length(t) - length(replace(t, chr(8217), '')) AS INTEGER) AS curly_apostrophes,
+       CAST(length(t) - length(regexp_replace(t, '[\x{10000}-\x{10FFFF}]', '', 'g')) AS INTEGER) AS emoji
+FROM b
+"""
+
+SECTION_TAG_COUNTS_SQL = r"""
+WITH r AS (SELECT row_number() OVER () AS rid, lower(substr(lyrics, instr(lyrics, '['), 100000)) AS t
+           FROM raw_lyrics WHERE instr(lyrics, '[') > 0),
+c AS (SELECT rid, unnest(regexp_extract_all(t, '\[([^\]]*)\]', 1)) AS content FROM r),
+n AS (SELECT rid, regexp_replace(trim(regexp_replace(split_part(content, ':', 1), '[\s\x0B]+', ' ', 'g')), ' [0-9]+$', '') AS tag FROM c)
+SELECT tag, count(*) AS occurrences, count(DISTINCT rid) AS records FROM n GROUP BY tag
+"""
+
+SECTION_CREDITS_SQL = r"""
+WITH r AS (SELECT artist, substr(lyrics, instr(lyrics, '['), 100000) AS t FROM raw_lyrics WHERE instr(lyrics, '[') > 0),
+c AS (SELECT artist, unnest(regexp_extract_all(t, '\[([^\]]*)\]', 1)) AS content FROM r),
+k AS (SELECT artist, substr(content, instr(content, ':') + 1) AS credit FROM c WHERE instr(content, ':') > 0),
+p AS (SELECT artist, trim(regexp_replace(unnest(regexp_split_to_array(credit, '[&,]')), '[\s\x0B]+', ' ', 'g')) AS credited FROM k)
+SELECT artist, credited, count(*) AS occurrences FROM p WHERE credited <> '' GROUP BY ALL
+"""
+
+REPEATED_LINES_PER_TRACK_SQL = r"""
+WITH d AS (SELECT DISTINCT artist, album, track_title, genius_url, lyrics FROM raw_lyrics WHERE instr(lyrics, '[') > 0),
+l AS (SELECT artist, album, track_title, genius_url, lyrics,
+             trim(regexp_replace(regexp_replace(unnest(string_split(""" + _BODY + r""", chr(10))),
+                  '[^\w\s\x0B'']', '', 'g'), '[\s\x0B]+', ' ', 'g')) AS line FROM d)
+SELECT artist, album, track_title, genius_url, line, CAST(count(*) AS INTEGER) AS repeats
+FROM l WHERE line <> '' GROUP BY artist, album, track_title, genius_url, lyrics, line HAVING count(*) >= 2
+"""
+
 
 def _kept(raw: DataFrame) -> DataFrame:
     return raw.filter(T.has_marker("lyrics"))

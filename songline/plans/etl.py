@@ -24,6 +24,26 @@ RAW_CATALOG_TABLE = "raw_lyrics_data"
 UPSERT_KEY = ("artist_name", "album_name", "track_title", "genius_url")
 UPSERT_BUCKETS = 64
 
+# Reference SQL (DuckDB): one row per track, newest landing first, then smallest lyrics.
+UPSERT_LYRICS_TABLE_SQL = r"""
+SELECT artist_name, album_name, track_title, genius_url, lyrics, landed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist_name, album_name, track_title, genius_url
+                               ORDER BY landed_at DESC, lyrics) AS rn
+  FROM (SELECT artist AS artist_name, album AS album_name, track_title, genius_url, landed_at,
+               trim(regexp_replace(regexp_replace(regexp_replace(
+                   lower(substr(lyrics, instr(lyrics, '['), 100000)),
+                   '\[[^\]]*\]', '', 'g'), '[^\w\s\x0B'']', '', 'g'), '[\s\x0B]+', ' ', 'g')) AS lyrics
+        FROM raw_lyrics WHERE lyrics IS NOT NULL AND instr(lyrics, '[') > 0))
+WHERE rn = 1
+"""
+
+# Reference SQL for the discovered raw-zone schema (the seven record fields).
+CATALOG_RAW_ZONE_SQL = """
+SELECT * FROM (VALUES ('album', 'string'), ('album_recorded_year', 'bigint'), ('album_release_year', 'bigint'),
+                      ('artist', 'string'), ('genius_url', 'string'), ('lyrics', 'string'), ('track_title', 'string'))
+       AS t(column_name, data_type)
+"""
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file-system path exists (any Hadoop file system)."""

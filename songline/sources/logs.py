@@ -21,6 +21,21 @@ RESPONSE_LOGS = (
 )
 PAGE_LOG = "fetched_pages"
 
+# Reference SQL (DuckDB): current answer per (log, key) with the number of fetches.
+LATEST_RESPONSE_PER_KEY_SQL = "SELECT source, request_key, CAST(status AS INTEGER) AS status, body, fetched_at, fetches FROM (" \
+    "SELECT *, row_number() OVER (PARTITION BY source, request_key ORDER BY fetched_at DESC) AS rn, " \
+    "count(*) OVER (PARTITION BY source, request_key) AS fetches FROM (" + " UNION ALL ".join(
+        f"SELECT '{name}' AS source, request_key, status, body, fetched_at FROM {name}" for name in RESPONSE_LOGS) + \
+    ")) WHERE rn = 1"
+
+LATEST_PAGE_FETCH_SQL = """
+SELECT url, CAST(status AS INTEGER) AS status, error, html, fetched_at, fetches FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) AS rn,
+         count(*) OVER (PARTITION BY url) AS fetches
+  FROM fetched_pages)
+WHERE rn = 1
+"""
+
 
 def latest_by_key(log: DataFrame, key: str, order: str = "fetched_at") -> DataFrame:
     """One row per ``key``: the row with the latest ``order`` value, plus ``fetches``, all its rows."""
