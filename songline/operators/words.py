@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from songline.functions import text as T
 from songline.operators.clean import over_clean_lyrics
+from songline.session import cut_lineage
 
 TOP_WORDS = 20
 TOP_BIGRAMS = 10
@@ -154,10 +155,11 @@ def tracks_per_album(clean: DataFrame) -> DataFrame:
 def tfidf_keywords_per_album(clean: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
     """The k words with the highest tf * ln(N / df) per album, ties by word.
 
-    N (albums with words) is one scalar aggregate; df joins back by word.
+    The term counts are checkpointed once and reused for df, N and the scores; N (albums with
+    words) is one scalar; df joins back by word.
     """
-    tf = (_exploded(clean, "artist_name", "album_name")
-          .groupBy("artist_name", "album_name", "word").agg(F.count(F.lit(1)).alias("tf")))
+    tf = cut_lineage(_exploded(clean, "artist_name", "album_name")
+                     .groupBy("artist_name", "album_name", "word").agg(F.count(F.lit(1)).alias("tf")))
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_docs = tf.select("artist_name", "album_name").distinct().count()
     if n_docs == 0:

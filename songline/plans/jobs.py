@@ -21,7 +21,7 @@ from songline.operators import tags as TG
 from songline.operators import words as W
 from songline.plans import etl
 from songline.schemas import RAW_RECORD, RAW_ZONE_COLUMNS
-from songline.session import read_table, run_folder
+from songline.session import read_table, run_folder, spread
 from songline.sources import logs, raw_zone, warehouse
 
 # Phrase searched by the phrase-search job when none is given.
@@ -29,7 +29,7 @@ DEFAULT_PHRASE = "Felurdronar"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_lyrics").select(*RAW_ZONE_COLUMNS)
+    return spread(read_table(spark, data_dir, "raw_lyrics").select(*RAW_ZONE_COLUMNS))
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,11 +162,11 @@ def match_track_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.extract_page_text(read_table(spark, data_dir, logs.PAGE_LOG))
+    return P.extract_page_text(spread(read_table(spark, data_dir, logs.PAGE_LOG)))
 
 
 def extract_page_text_all_containers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.extract_page_text(read_table(spark, data_dir, logs.PAGE_LOG), all_containers=True)
+    return P.extract_page_text(spread(read_table(spark, data_dir, logs.PAGE_LOG)), all_containers=True)
 
 
 def label_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer partitions than that.
+
+    A small table stored as one row group is read by one task, which would then run all
+    per-row regex and parsing work alone. Large inputs already split into many partitions and
+    pass through unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder jobs write their zones and state into.
 
