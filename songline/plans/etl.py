@@ -187,6 +187,6 @@ def upsert_lyrics(spark: SparkSession, path: str, updates: DataFrame, buckets: i
     else:
         rows = incoming
     merged = cut_lineage(newest_per_track(rows, (*key, "bucket")))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.repartition(buckets, "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("bucket").parquet(path))
     return spark.read.parquet(path).drop("bucket")

@@ -61,14 +61,15 @@ def landing_folders(source_file) -> tuple:
 
 def land_by_source_file(raw: DataFrame, root: str, record_schema: StructType = RAW_RECORD,
                         keep_nulls: bool = False) -> int:
-    """Land raw records as JSON Lines, one file per ``source_file`` in nested day folders.
+    """Land raw records as JSON Lines below ``root/day=DAY/file=NAME`` for each ``source_file``.
 
-    Rows of one source file are hash-partitioned to one writer, so each file folder holds one
-    JSON Lines file. With ``keep_nulls`` off, a file whose rows lack years carries only five fields.
+    There is no shuffle: every task writes the rows it holds into their file's folder, so a
+    file holding a large share of all rows is written by many tasks at once. With
+    ``keep_nulls`` off, a file whose rows lack years carries only five fields.
     """
     day, file_ = landing_folders("source_file")
     fields = [f.name for f in record_schema.fields]
-    out = raw.repartition("source_file").select(*fields, day, file_)
+    out = raw.select(*fields, day, file_)
     if out.isEmpty():
         return 0
     written = Observation("landing")

@@ -47,9 +47,16 @@ def align_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def stage(spark: SparkSession, path: str) -> DataFrame:
-    """A staged Parquet location read by name; files may differ in their column sets."""
-    return spark.read.option("mergeSchema", "true").parquet(path)
+def register_stage(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Name a Parquet location so it can be read by name; files may differ in their column sets."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} USING parquet "
+              f"OPTIONS (path '{path}', mergeSchema 'true')")
+    return spark.table(name)
+
+
+def stage(spark: SparkSession, path: str, name: str = "processed_stage") -> DataFrame:
+    """The staged Parquet files of ``path`` as a named view."""
+    return register_stage(spark, name, path)
 
 
 def bulk_load(spark: SparkSession, staged: DataFrame, table: str) -> None:
