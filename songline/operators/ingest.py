@@ -112,8 +112,7 @@ def resolve_target_artists(targets: DataFrame, artist_answers: DataFrame) -> Dat
         F.get("items", 0).getField("artist_id").alias("artist_id"),
         F.get("items", 0).getField("artist_name").alias("artist_name"))
     return (queries.join(first, "artist_query", "left")
-                   .select("artist_query", F.when(F.col("artist_id").isNotNull(), F.col("artist_id")).alias("artist_id"),
-                           F.when(F.col("artist_id").isNotNull(), F.col("artist_name")).alias("artist_name"),
+                   .select("artist_query", "artist_id", "artist_name",
                            F.col("artist_id").isNotNull().alias("resolved")))
 
 
@@ -271,8 +270,7 @@ hit_answers AS (SELECT request_key AS search_key, json_extract(body, '$.response
                 FROM {_current_sql('song_search_responses')} WHERE json_type(json_extract(body, '$.response.hits')) = 'ARRAY'),
 queries AS (SELECT DISTINCT artist_query FROM ingest_targets),
 first_artist AS (SELECT request_key, artist_id, artist_name FROM artists WHERE pos = 0),
-resolved AS (SELECT q.artist_query, f.artist_id, CASE WHEN f.artist_id IS NOT NULL THEN f.artist_name END AS artist_name,
-                    f.artist_id IS NOT NULL AS resolved
+resolved AS (SELECT q.artist_query, f.artist_id, f.artist_name, f.artist_id IS NOT NULL AS resolved
              FROM queries q LEFT JOIN first_artist f ON f.request_key = q.artist_query),
 targets AS (SELECT DISTINCT artist_query, album FROM ingest_targets),
 candidates AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY pos) AS k
