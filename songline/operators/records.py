@@ -193,11 +193,13 @@ def raw_batch_shapes(raw: DataFrame) -> DataFrame:
     return agg.select("source_file", "records", "with_years", shape.alias("shape"), "landed_at", "artists", "albums")
 
 
-def raw_zone_profile(raw: DataFrame) -> DataFrame:
+def raw_zone_profile(raw: DataFrame, fingerprint_over: int = 64) -> DataFrame:
     """Per raw column: rows, nulls, empty strings, exact distinct values and string lengths.
 
     The table is unpivoted once into (column, value) pairs, so distinct counting is one
     two-level aggregation for all columns rather than one distinct aggregate per column.
+    Values longer than ``fingerprint_over`` characters travel as SHA-256 fingerprints, so the
+    shuffle carries 65 characters per lyric text instead of the whole text.
     """
     fields = [f for f in raw.schema.fields if f.name in RAW_COLUMNS]
     pairs = F.explode(F.array(*[
@@ -206,15 +208,19 @@ def raw_zone_profile(raw: DataFrame) -> DataFrame:
                  F.col(f.name).cast("string").alias("value"))
         for f in fields]))
     long = raw.select(pairs.alias("p")).select("p.*")
-    per_value = long.groupBy("column_name", "is_text", "value").agg(F.count(F.lit(1)).alias("n"))
     length = F.length("value")
+    key = F.when(length > fingerprint_over, F.concat(F.lit("#"), F.sha2("value", 256))) \
+           .otherwise(F.concat(F.lit("="), F.col("value")))
+    per_value = (long.select("column_name", "is_text", key.alias("k"), length.alias("len"))
+                     .groupBy("column_name", "is_text", "k")
+                     .agg(F.count(F.lit(1)).alias("n"), F.max("len").alias("len")))
     prof = per_value.groupBy("column_name", "is_text").agg(
         F.sum("n").alias("rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).alias("empties"),
-        F.count("value").alias("distinct_values"),
-        F.min(length).alias("min_length"),
-        F.max(length).alias("max_length"))
+        F.sum(F.when(F.col("k").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.sum(F.when(F.col("k") == "=", F.col("n")).otherwise(0)).alias("empties"),
+        F.count("k").alias("distinct_values"),
+        F.min("len").alias("min_length"),
+        F.max("len").alias("max_length"))
     text = F.col("is_text")
     return prof.select(
         "column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
