@@ -138,6 +138,9 @@ def resume_ingest(spark: SparkSession, inputs: IngestInputs, raw_root: str, stat
     """
     targets = inputs.targets.select("artist_query", "album").distinct().withColumn(
         "batch", F.pmod(F.xxhash64("artist_query", "album"), F.lit(n_batches)))
+    # The current answer per key is reduced once and shared by every batch.
+    inputs = IngestInputs(inputs.targets, cut_lineage(inputs.artists), cut_lineage(inputs.albums),
+                          cut_lineage(inputs.tracks), cut_lineage(inputs.songs), cut_lineage(inputs.pages))
     done_path = f"{state_root}/finished"
     ran = 0
     for b in range(n_batches):
