@@ -49,3 +49,15 @@ def test_extract_and_label(spark):
         "u5": ("Could not find lyrics container on page.", "no_container"),
     }
     assert {r.url for r in extract_page_text(pages).collect()} == {"u1", "u2"}
+
+
+def test_all_containers_equals_first_on_single_container_pages(spark, data_root):
+    pages = spark.read.parquet(f"{data_root}/sf0.01/fetched_pages.parquet").filter("html IS NOT NULL")
+    first = {(r.url, r.fetched_at): r.page_text for r in extract_page_text(pages).collect()}
+    every = {(r.url, r.fetched_at): r.page_text for r in extract_page_text(pages, all_containers=True).collect()}
+    assert first.keys() == every.keys()
+    htmls = {(r.url, r.fetched_at): r.html for r in pages.collect()}
+    single = [k for k, h in htmls.items() if h.count('data-lyrics-container="true"') == 1]
+    assert single and all(first[k] == every[k] for k in single)
+    multi = [k for k, h in htmls.items() if h.count('data-lyrics-container="true"') > 1]
+    assert all(every[k] is not None and first[k] is not None and len(every[k]) >= len(first[k]) for k in multi)
