@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import html as html_lib
+import re
+
 import pytest
 
 from songline.functions.html import container_text
@@ -61,3 +64,44 @@ def test_all_containers_equals_first_on_single_container_pages(spark, data_root)
     assert single and all(first[k] == every[k] for k in single)
     multi = [k for k, h in htmls.items() if h.count('data-lyrics-container="true"') > 1]
     assert all(every[k] is not None and first[k] is not None and len(every[k]) >= len(first[k]) for k in multi)
+
+
+_TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[^>]*>|[^<]+", re.S | re.I)
+_OPEN_CONTAINER = re.compile(r'<div\b[^>]*\sdata-lyrics-container="true"', re.I)
+
+
+def _brute_force_text(html: str):
+    """A second, independent extractor: a regex tokenizer that tracks div depth."""
+    depth, found, nodes, pending = 0, False, [], []
+    for m in _TOKENS.finditer(html):
+        tok = m.group(0)
+        is_text = not tok.startswith("<")
+        if is_text:
+            if depth:
+                pending.append(tok)
+            continue
+        if pending:
+            nodes.append(html_lib.unescape("".join(pending)))
+            pending = []
+        low = tok.lower()
+        if depth == 0:
+            if _OPEN_CONTAINER.match(tok):
+                depth, found = 1, True
+            continue
+        if low.startswith("<div") and not low.endswith("/>"):
+            depth += 1
+        elif low.startswith("</div"):
+            depth -= 1
+            if depth == 0:
+                break
+    if pending:
+        nodes.append(html_lib.unescape("".join(pending)))
+    return "\n".join(nodes).strip() if found else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_extraction_matches_brute_force_on_real_pages(spark, data_root, scale):
+    pages = spark.read.parquet(f"{data_root}/{scale}/fetched_pages.parquet").filter("html IS NOT NULL")
+    got = {(r.url, r.fetched_at): r.page_text for r in extract_page_text(pages).collect()}
+    want = {(r.url, r.fetched_at): _brute_force_text(r.html) for r in pages.collect()}
+    assert got == want
