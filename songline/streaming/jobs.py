@@ -46,7 +46,7 @@ def _run(query) -> None:
 
 
 def stream_clean_lyrics(spark: SparkSession, raw_dir: str, processed_dir: str, checkpoint: str,
-                        files_per_batch: int = 8) -> DataFrame:
+                        files_per_batch: int = 64) -> DataFrame:
     """Clean newly landed raw files into the processed zone; returns the zone's content."""
     raw = _source(spark, raw_dir, RAW_ZONE, files_per_batch)
     q = (clean_lyrics(raw).writeStream.format("parquet").option("checkpointLocation", checkpoint)
@@ -62,7 +62,7 @@ def _overwrite_with(path: str):
 
 
 def stream_sentinel_rates(spark: SparkSession, raw_dir: str, out_dir: str, checkpoint: str,
-                          files_per_batch: int = 8) -> DataFrame:
+                          files_per_batch: int = 64) -> DataFrame:
     """Records per (UTC landing day, lyrics outcome), kept in streaming state."""
     raw = _source(spark, raw_dir, RAW_ZONE, files_per_batch)
     counts = (raw.groupBy(F.to_date("landed_at").alias("day"), lyrics_outcome(F.col("lyrics")).alias("outcome"))
@@ -80,7 +80,7 @@ def _labelled_fetches(pages: DataFrame) -> DataFrame:
 
 
 def hourly_fetch_outcomes(spark: SparkSession, pages_dir: str, out_dir: str, checkpoint: str,
-                          files_per_batch: int = 8) -> DataFrame:
+                          files_per_batch: int = 64) -> DataFrame:
     """Fetches per UTC hour split into ok, no_container, http_error and no_answer."""
     pages = _labelled_fetches(_source(spark, pages_dir, PAGE_LOG_SCHEMA, files_per_batch))
     outcome = fetch_outcome(F.col("status"), F.col("_text"))
@@ -111,7 +111,7 @@ def current_page_outcomes(changes: DataFrame) -> DataFrame:
 
 
 def stream_page_text(spark: SparkSession, pages_dir: str, out_dir: str, checkpoint: str,
-                     files_per_batch: int = 8) -> DataFrame:
+                     files_per_batch: int = 64) -> DataFrame:
     """Current lyrics outcome per URL as fetches stream in, in any order of ``fetched_at``.
 
     Streaming state keeps the newest fetch's extracted text per URL (not its HTML); ``update``

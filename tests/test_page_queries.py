@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import re
 
 import pandas as pd
 import pytest
@@ -82,3 +83,65 @@ def test_hourly_outcomes(spark, data, scratch):
     assert {r.window_start: [r.fetches, r.ok, r.no_container, r.http_error, r.no_answer]
             for r in got.collect()} == dict(want)
     assert all(isinstance(k, dt.datetime) for k in want)
+
+
+_TAG = re.compile(r"\[[^\]]*\]")
+_DELETE = re.compile(r"[^A-Za-z0-9_'\t\n\x0b\x0c\r ]")
+_SPACES = re.compile(r"[\t\n\x0b\x0c\r ]+")
+
+
+def _clean_text(text):
+    body = text[text.index("["):][:100_000].lower()
+    return _SPACES.sub(" ", _DELETE.sub("", _TAG.sub("", body))).strip(" ")
+
+
+def _expected_records(labels, matches):
+    out = collections.Counter()
+    for m in matches.itertuples(index=False):
+        url = _none(m.url)
+        lyrics = "Not found" if url is None else labels.get(url, ("An error occurred while scraping: ",))[0]
+        out[(m.artist_name, m.album, m.track_title, m.genius_url, lyrics)] += 1
+    return out
+
+
+def test_end_to_end_table(spark, data):
+    d, _, _, labels, matches = data
+    want = collections.Counter()
+    for (artist, album, title, url, lyrics), n in _expected_records(labels, matches).items():
+        if lyrics is not None and "[" in lyrics:
+            want[(artist, album, title, url, _clean_text(lyrics))] += n
+    got = collections.Counter(tuple(r) for r in jobs.lyrics_etl_end_to_end(spark, d).collect())
+    assert got == want
+
+
+def test_outcome_by_target(spark, data):
+    d, _, _, labels, matches = data
+    targets = duckdb_result(d, "SELECT DISTINCT artist_query, album FROM ingest_targets")
+    resolved = duckdb_result(d, I.RESOLVE_TARGET_ARTISTS_SQL)
+    selected = duckdb_result(d, I.SELECT_TARGET_ALBUMS_SQL)
+    ok_artist = {r.artist_query for r in resolved.itertuples(index=False) if r.resolved}
+    has_album = {(r.artist_query, r.album) for r in selected.itertuples(index=False)}
+    counts = collections.defaultdict(lambda: [0, 0, 0])
+    for m in matches.itertuples(index=False):
+        c = counts[(m.artist_query, m.album)]
+        url = _none(m.url)
+        c[0] += 1
+        c[1] += url is not None
+        c[2] += url is not None and url in labels and labels[url][1] == "ok"
+    want = {}
+    for t in targets.itertuples(index=False):
+        key = (t.artist_query, _none(t.album))
+        stage = ("no_artist" if t.artist_query not in ok_artist else "no_album" if key not in has_album
+                 else "no_tracks" if key not in counts else "done")
+        want[key] = (stage, *counts.get(key, [0, 0, 0]))
+    got = {(r.artist_query, r.album): (r.stage, r.tracks, r.matched, r.with_text)
+           for r in jobs.ingest_outcome_by_target(spark, d).collect()}
+    assert got == want
+
+
+def test_stream_page_text(spark, data, scratch):
+    d, _, latest, labels, _ = data
+    landing = f"{scratch}/landing"
+    spark.read.parquet(f"{d}/fetched_pages.parquet").repartition(5).write.parquet(landing)
+    got = stream_jobs.stream_page_text(spark, landing, f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1)
+    assert {r.url: (r.lyrics, r.outcome) for r in got.collect()} == labels
