@@ -1,6 +1,6 @@
 """Record schemas of the raw zone, the processed zone and the analytics table."""
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 # The seven fields of a landed raw record; older files carry only five (no years).
 RAW_RECORD = StructType([
@@ -22,10 +22,12 @@ INGEST_RECORD = StructType([
     StructField("lyrics", StringType()),
 ])
 
-# A raw record together with its landing metadata, as the raw_lyrics table stores it.
+# A raw record together with its landing metadata, as the raw_lyrics table stores it. Landing
+# and fetch times are wall-clock UTC (TIMESTAMP_NTZ), so days and hours never depend on the
+# session's time zone.
 RAW_ZONE = StructType(RAW_RECORD.fields + [
     StructField("source_file", StringType()),
-    StructField("landed_at", TimestampType()),
+    StructField("landed_at", TimestampNTZType()),
 ])
 
 # The cleaned record: processed zone and analytics table.

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from songline.functions.html import page_text
 from songline.operators.clean import clean_lyrics
@@ -29,7 +29,7 @@ PAGE_LOG_SCHEMA = StructType([
     StructField("status", IntegerType()),
     StructField("error", StringType()),
     StructField("html", StringType()),
-    StructField("fetched_at", TimestampType()),
+    StructField("fetched_at", TimestampNTZType()),
 ])
 
 
