@@ -70,7 +70,7 @@ _TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[^
 _OPEN_CONTAINER = re.compile(r'<div\b[^>]*\sdata-lyrics-container="true"', re.I)
 
 
-def _brute_force_text(html: str):
+def _brute_force_text(html: str, all_containers: bool = False):
     """A second, independent extractor: a regex tokenizer that tracks div depth."""
     depth, found, nodes, pending = 0, False, [], []
     for m in _TOKENS.finditer(html):
@@ -92,16 +92,17 @@ def _brute_force_text(html: str):
             depth += 1
         elif low.startswith("</div"):
             depth -= 1
-            if depth == 0:
+            if depth == 0 and not all_containers:
                 break
     if pending:
         nodes.append(html_lib.unescape("".join(pending)))
     return "\n".join(nodes).strip() if found else None
 
 
+@pytest.mark.parametrize("every", [False, True])
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
-def test_extraction_matches_brute_force_on_real_pages(spark, data_root, scale):
+def test_extraction_matches_brute_force_on_real_pages(spark, data_root, scale, every):
     pages = spark.read.parquet(f"{data_root}/{scale}/fetched_pages.parquet").filter("html IS NOT NULL")
-    got = {(r.url, r.fetched_at): r.page_text for r in extract_page_text(pages).collect()}
-    want = {(r.url, r.fetched_at): _brute_force_text(r.html) for r in pages.collect()}
+    got = {(r.url, r.fetched_at): r.page_text for r in extract_page_text(pages, all_containers=every).collect()}
+    want = {(r.url, r.fetched_at): _brute_force_text(r.html, every) for r in pages.collect()}
     assert got == want
