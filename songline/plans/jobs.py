@@ -119,57 +119,70 @@ def lyrics_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fetch logs and ingest
 
 def latest_response_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current answer per key of each response log, with its number of fetches."""
     return logs.latest_response_per_key(spark, data_dir)
 
 
 def latest_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current fetch per page URL, with its number of fetches."""
     return logs.latest_page_fetch(spark, data_dir)
 
 
 def flatten_artist_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ranked artist of each usable current artist-search answer."""
     return I.flatten_artist_search(logs.current_answers(spark, data_dir, "artist_search_responses"))
 
 
 def flatten_album_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listed release of each usable current album list."""
     return I.flatten_album_listings(logs.current_answers(spark, data_dir, "album_list_responses")) \
             .select("artist_id", "pos", "album_id", "album_name", "release_group")
 
 
 def flatten_track_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listed track of each usable current track list."""
     return I.flatten_track_listings(logs.current_answers(spark, data_dir, "track_list_responses")) \
             .select("album_id", "pos", "track_id", "track_title", "track_number")
 
 
 def flatten_song_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ranked hit of each usable current song-search answer."""
     return I.flatten_song_search_hits(logs.current_answers(spark, data_dir, "song_search_responses")) \
             .select("search_key", "pos", "hit_artist", "url", "hit_title")
 
 
 def resolve_target_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First artist of the current search answer per distinct search term."""
     return _inputs(spark, data_dir, False).resolved()
 
 
 def select_target_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The album the ingest reads for each target."""
     return _inputs(spark, data_dir, False).selected()
 
 
 def list_target_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 50 tracks of each chosen album, with their song-search keys."""
     return _inputs(spark, data_dir, False).target_tracks()
 
 
 def match_track_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen lyric page URL (or the not-found sentinel) per target track."""
     return I.match_track_urls(_inputs(spark, data_dir, False).matches())
 
 
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of the first lyrics container of every fetched page."""
     return P.extract_page_text(spread(read_table(spark, data_dir, logs.PAGE_LOG)))
 
 
 def extract_page_text_all_containers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of every lyrics container of every fetched page."""
     return P.extract_page_text(spread(read_table(spark, data_dir, logs.PAGE_LOG)), all_containers=True)
 
 
 def label_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lyrics value and outcome of each URL's current page fetch."""
     return P.label_page_outcomes(logs.latest_page_fetch(spark, data_dir)).select("url", "status", "lyrics", "outcome")
 
 
@@ -189,6 +202,7 @@ def resume_ingest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def response_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers per log and status, current and superseded, with unusable bodies."""
     sources = {name: (read_table(spark, data_dir, name).select(F.col("request_key").alias("key"), "status",
                                                                "body", "fetched_at"), True)
                for name in logs.RESPONSE_LOGS}
@@ -198,144 +212,179 @@ def response_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_outcome_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each ingest target got, with track, match and page counts."""
     return RP.ingest_outcome_by_target(_inputs(spark, data_dir))
 
 
 def artist_resolution_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search terms whose unchecked first artist has another name."""
     return RP.artist_resolution_mismatch(_inputs(spark, data_dir, False))
 
 
 def listing_truncation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists and albums whose listings exceed what the ingest reads."""
     return RP.listing_truncation_report(_inputs(spark, data_dir, False))
 
 
 def unmatched_track_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target tracks without a chosen page, with the reason and hit artists."""
     return RP.unmatched_track_searches(_inputs(spark, data_dir, False))
 
 
 def match_position_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched tracks per rank of the chosen search hit."""
     return RP.match_position_histogram(_inputs(spark, data_dir, False))
 
 
 def page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen URLs versus fetched pages, with fetch counts and outcomes."""
     return RP.page_coverage(_inputs(spark, data_dir))
 
 
 # ---------------------------------------------------------------- raw zone profiles
 
 def dedupe_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One copy of each distinct raw record."""
     return R.dedupe_raw_records(_raw(spark, data_dir))
 
 
 def duplicate_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records that occur more than once, with their copies."""
     return R.duplicate_raw_records(_raw(spark, data_dir))
 
 
 def latest_track_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest landed raw record per page URL, with its number of versions."""
     return R.latest_track_versions(_raw(spark, data_dir))
 
 
 def raw_record_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records with contradictory sentinels or impossible years."""
     return R.raw_record_consistency(_raw(spark, data_dir))
 
 
 def raw_batch_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: records, five- or seven-field shape and landing time."""
     return R.raw_batch_shapes(_raw(spark, data_dir))
 
 
 def raw_zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, empties, distinct values and lengths of every raw column."""
     return R.raw_zone_profile(_raw(spark, data_dir))
 
 
 def raw_zone_sentinel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records and URLs per artist and lyrics outcome."""
     return R.raw_zone_sentinel_summary(_raw(spark, data_dir))
 
 
 def album_release_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years from recording to release per album."""
     return R.album_release_lag(_raw(spark, data_dir))
 
 
 def preamble_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of the page preamble the cleaner cuts, per artist."""
     return R.preamble_lengths(_raw(spark, data_dir))
 
 
 def section_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences and records per section-tag name."""
     return TG.section_tag_counts(_raw(spark, data_dir))
 
 
 def section_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names credited in section tags, per artist."""
     return TG.section_credits(_raw(spark, data_dir))
 
 
 def repeated_lines_per_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines repeated within a record after cleaning each line."""
     return TG.repeated_lines_per_track(_raw(spark, data_dir))
 
 
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters the ASCII cleaner deletes, per kept record."""
     return TG.cleaning_loss_report(_raw(spark, data_dir))
 
 
 # ---------------------------------------------------------------- text statistics
 
 def tracks_per_album(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned tracks, distinct titles and empty lyrics per album."""
     return W.tracks_per_album(_clean(spark, data_dir))
 
 
 def word_counts_per_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words, distinct words and characters of each cleaned lyric."""
     return W.word_counts_per_track(_clean(spark, data_dir))
 
 
 def top_words_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent words per artist."""
     return W.top_words_per_artist(_clean(spark, data_dir))
 
 
 def top_bigrams_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 most frequent adjacent word pairs per artist."""
     return W.top_bigrams_per_artist(_clean(spark, data_dir))
 
 
 def vocabulary_richness_per_album(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and distinct words per album and their ratio."""
     return W.vocabulary_richness_per_album(_clean(spark, data_dir))
 
 
 def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows containing each word and its total occurrences."""
     return W.word_document_frequency(_clean(spark, data_dir))
 
 
 def tfidf_keywords_per_album(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 highest tf-idf words per album."""
     return W.tfidf_keywords_per_album(_clean(spark, data_dir))
 
 
 def search_lyrics_phrase(spark: SparkSession, data_dir: str, phrase: str = DEFAULT_PHRASE) -> DataFrame:
+    """Cleaned rows containing a phrase as whole words."""
     return W.search_lyrics_phrase(_clean(spark, data_dir), phrase)
 
 
 def lyrics_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of cleaned lyric length per artist."""
     return W.lyrics_length_quantiles(_clean(spark, data_dir))
 
 
 def approx_distinct_words_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated vocabulary size per artist."""
     return W.approx_distinct_words_per_artist(_clean(spark, data_dir))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter words with bounded memory."""
     return K.approx_top_words(_clean(spark, data_dir))
 
 
 def sample_tracks_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five cleaned tracks per artist, drawn at random."""
     return W.sample_tracks_for_review(_clean(spark, data_dir))
 
 
 def classify_lyrics_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon emotion label per cleaned lyric."""
     return E.classify_lyrics_emotion(_clean(spark, data_dir))
 
 
 def near_duplicate_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of pages whose cleaned word sets nearly coincide."""
     return S.near_duplicate_lyrics(R.latest_track_versions(_raw(spark, data_dir)).select(*RAW_ZONE_COLUMNS))
 
 
 def cluster_duplicate_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate-page clusters linked by equal titles or equal lyrics."""
     return S.cluster_duplicate_tracks(_raw(spark, data_dir))
 
 
 def artist_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar artists per artist by cosine of word counts."""
     return S.artist_similarity(_clean(spark, data_dir))
