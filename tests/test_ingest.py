@@ -115,3 +115,15 @@ def test_upsert_in_parts_equals_one_merge(spark, scratch):
         parts = etl.upsert_lyrics(spark, f"{scratch}/parts", df.filter(df.lyrics == rows[i][4]))
     assert sorted(map(tuple, whole.collect()), key=str) == sorted(map(tuple, parts.collect()), key=str)
     assert {r.track_title: r.lyrics for r in whole.collect()} == {"t1": "b-tie", "t2": "x", "t3": "only"}
+
+
+def test_listing_truncation_report(spark):
+    from songline.operators.reports import listing_truncation_report
+    albums = [{"id": f"a{i}", "name": f"n{i}", "release_group": "album" if i % 3 else "single"} for i in range(80)]
+    albums += [{"id": f"x{i}", "name": f"x{i}"} for i in range(5)]            # no group counts as album
+    tracks = [{"id": f"t{i}", "name": "Same"} for i in range(51)]
+    inp = _inputs(spark, [], [], [("A1", 200, {"items": albums}, 0), ("A2", 200, {"items": albums[:40]}, 0)],
+                  [("K1", 200, {"items": tracks}, 0), ("K2", 200, {"items": tracks[:50]}, 0),
+                   ("K3", 200, {"items": tracks}, 0), ("K3", 500, None, 9)], [])
+    got = {(r.kind, r.parent_id): (r.items, r.beyond) for r in listing_truncation_report(inp).collect()}
+    assert got == {("albums", "A1"): (58, 8), ("tracks", "K1"): (51, 1)}
