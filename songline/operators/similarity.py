@@ -111,7 +111,9 @@ def connected_components(links: DataFrame, max_rounds: int = MAX_COMPONENT_ROUND
     """``(url, cluster_id)``: the smallest URL of each URL's component in the URL-key graph.
 
     Minimum-label propagation: keys take the smallest label of their URLs, URLs the smallest
-    label of their keys. Each round is two hash aggregates; labels are checkpointed every
+    label of their keys, and then every URL jumps to its label's label, which shortcuts long
+    chains so the number of rounds grows with the logarithm of the diameter rather than the
+    diameter. Each round is a few hash aggregates and joins; labels are checkpointed every
     round so lineage stays short, and the loop ends when no label changes.
     """
     links = cut_lineage(links)
@@ -119,10 +121,13 @@ def connected_components(links: DataFrame, max_rounds: int = MAX_COMPONENT_ROUND
     for _ in range(max_rounds):
         key_min = links.join(labels, "url").groupBy("key").agg(F.min("label").alias("kl"))
         url_min = links.join(key_min, "key").groupBy("url").agg(F.min("kl").alias("nl"))
-        nxt = (labels.join(url_min, "url", "left")
-                     .select("url", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                             (F.col("nl") < F.col("label")).alias("moved")))
-        nxt = cut_lineage(nxt)
+        step = (labels.join(url_min, "url", "left")
+                      .select("url", "label", F.least("label", F.coalesce("nl", "label")).alias("new")))
+        parent = step.select(F.col("url").alias("p_url"), F.col("new").alias("p_label"))
+        jumped = (step.join(parent, step["new"] == parent["p_url"], "left")
+                      .select("url", "label", F.least("new", F.coalesce("p_label", "new")).alias("new")))
+        nxt = cut_lineage(jumped.select("url", F.col("new").alias("label"),
+                                        (F.col("new") < F.col("label")).alias("moved")))
         if nxt.filter("moved").isEmpty():
             return nxt.select("url", F.col("label").alias("cluster_id"))
         labels = nxt.select("url", "label")
