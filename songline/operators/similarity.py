@@ -100,10 +100,11 @@ def duplicate_links(raw: DataFrame) -> DataFrame:
     title_key = F.when(F.col("artist").isNotNull() & F.col("track_title").isNotNull(),
                        F.concat(F.lit("t:"), _normalised_name(F.col("artist")), F.lit("\u0001"),
                                 _normalised_name(F.col("track_title"))))
-    cleaned = F.when(T.has_marker("lyrics"), T.normalise_lyrics("lyrics"))
+    cleaned = F.col("_cleaned")
     text_key = F.when(cleaned != "", F.concat(F.lit("l:"), F.sha2(cleaned, 256)))
-    keys = pages.select(F.col("genius_url").alias("url"),
-                        F.explode(F.array_compact(F.array(title_key, text_key))).alias("key"))
+    keys = (pages.select(F.col("genius_url").alias("url"), title_key.alias("_title"),
+                         F.when(T.has_marker("lyrics"), T.normalise_lyrics("lyrics")).alias("_cleaned"))
+                 .select("url", F.explode(F.array_compact(F.array(F.col("_title"), text_key))).alias("key")))
     return keys.distinct()
 
 
@@ -111,9 +112,8 @@ def connected_components(links: DataFrame, max_rounds: int = MAX_COMPONENT_ROUND
     """``(url, cluster_id)``: the smallest URL of each URL's component in the URL-key graph.
 
     Minimum-label propagation: keys take the smallest label of their URLs, URLs the smallest
-    label of their keys, and then every URL jumps to its label's label, which shortcuts long
-    chains so the number of rounds grows with the logarithm of the diameter rather than the
-    diameter. Each round is a few hash aggregates and joins; labels are checkpointed every
+    label of their keys, and then every URL jumps to the (checkpointed) label of its new label,
+    which shortcuts long chains so far fewer rounds than the diameter are needed. Each round is a few hash aggregates and joins; labels are checkpointed every
     round so lineage stays short, and the loop ends when no label changes.
     """
     links = cut_lineage(links)
@@ -123,7 +123,7 @@ def connected_components(links: DataFrame, max_rounds: int = MAX_COMPONENT_ROUND
         url_min = links.join(key_min, "key").groupBy("url").agg(F.min("kl").alias("nl"))
         step = (labels.join(url_min, "url", "left")
                       .select("url", "label", F.least("label", F.coalesce("nl", "label")).alias("new")))
-        parent = step.select(F.col("url").alias("p_url"), F.col("new").alias("p_label"))
+        parent = labels.select(F.col("url").alias("p_url"), F.col("label").alias("p_label"))
         jumped = (step.join(parent, step["new"] == parent["p_url"], "left")
                       .select("url", "label", F.least("new", F.coalesce("p_label", "new")).alias("new")))
         nxt = cut_lineage(jumped.select("url", F.col("new").alias("label"),
