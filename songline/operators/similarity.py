@@ -202,7 +202,8 @@ def artist_similarity(clean: DataFrame, k: int = SIMILAR_ARTISTS, block_size: in
     scored = pairs.groupBy("lb", "rb").applyInPandas(
         _block_products(k), "artist_name string, other_artist string, cosine double")
     smallest = [r[0] for r in norms.select("artist_name").orderBy("artist_name").limit(2 * k + 1).collect()]
-    fill = norms.select("artist_name", F.explode(F.array(*[F.lit(s) for s in smallest])).alias("other_artist")) \
+    fill = norms.select("artist_name", F.explode(F.array(*[F.lit(s) for s in smallest]).cast("array<string>"))
+                               .alias("other_artist")) \
                 .filter(F.col("other_artist") != F.col("artist_name")).withColumn("cosine", F.lit(0.0))
     best = scored.unionByName(fill).groupBy("artist_name", "other_artist").agg(F.max("cosine").alias("cosine"))
     w = Window.partitionBy("artist_name").orderBy(F.desc("cosine"), F.asc("other_artist"))
