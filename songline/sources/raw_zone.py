@@ -14,6 +14,9 @@ JSON_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Rows per landed JSON Lines file before a source file is split over several writers.
+ROWS_PER_LANDED_FILE = 100_000
+
 # Reference SQL (DuckDB): reading the landed zone gives back the raw records.
 READ_RAW_ZONE_SQL = """
 SELECT artist, album, album_recorded_year, album_release_year, track_title, genius_url, lyrics FROM raw_lyrics
@@ -60,16 +63,24 @@ def landing_folders(source_file) -> tuple:
 
 
 def land_by_source_file(raw: DataFrame, root: str, record_schema: StructType = RAW_RECORD,
-                        keep_nulls: bool = False) -> int:
+                        keep_nulls: bool = False, rows_per_file: int = ROWS_PER_LANDED_FILE) -> int:
     """Land raw records as JSON Lines below ``root/day=DAY/file=NAME`` for each ``source_file``.
 
-    There is no shuffle: every task writes the rows it holds into their file's folder, so a
-    file holding a large share of all rows is written by many tasks at once. With
-    ``keep_nulls`` off, a file whose rows lack years carries only five fields.
+    Rows are counted per source file first (a small aggregate over one column); each file's rows
+    are then hash-spread over ``ceil(rows / rows_per_file)`` writers. A normal file gets one
+    writer and one JSON Lines file; a file holding a large share of all rows is split over many
+    writers instead of landing on one task. With ``keep_nulls`` off, a file whose rows lack
+    years carries only five fields.
     """
     day, file_ = landing_folders("source_file")
     fields = [f.name for f in record_schema.fields]
-    out = raw.select(*fields, day, file_)
+    per_file = raw.groupBy(F.col("source_file").alias("_file")).agg(F.count(F.lit(1)).alias("_rows"))
+    writers = F.ceil(F.col("_rows") / F.lit(rows_per_file))
+    out = (raw.select("source_file", *fields)
+              .join(per_file, F.col("source_file").eqNullSafe(F.col("_file")))
+              .withColumn("_writer", F.pmod(F.xxhash64(*fields), writers))
+              .repartition("source_file", "_writer")
+              .select(*fields, day, file_))
     if out.isEmpty():
         return 0
     written = Observation("landing")
