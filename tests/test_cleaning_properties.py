@@ -30,7 +30,8 @@ texts = st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(ALPHABET)
                  min_size=1, max_size=60)
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(batch=texts)
 def test_cleaner_matches_python_and_invariants(spark, batch):
     rows = [("a", "b", None, None, str(i), "u", t, "raw/2025-01-01/x.jsonl", None) for i, t in enumerate(batch)]
