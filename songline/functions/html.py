@@ -17,12 +17,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from songline.constants import CONTAINER_ATTR, CONTAINER_TAG, CONTAINER_VALUE
+
 # Ship this module's code with the UDF, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CONTAINER_TAG = "div"
-CONTAINER_ATTR = "data-lyrics-container"
-CONTAINER_VALUE = "true"
 # Elements whose content is code, not text.
 SKIPPED_ELEMENTS = ("script", "style")
 

@@ -12,19 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The character that opens a section tag such as "[Verse 1]".
-MARKER = "["
-# Longest text kept, counted in code points from the first marker on.
-MAX_LYRICS_CHARS = 100_000
+from songline.constants import ASCII_DELETE_PATTERN, ASCII_SPACE_RUN, MARKER, MAX_LYRICS_CHARS
 
 # A tag runs from '[' to the nearest ']' (tags do not nest). An unclosed '[' tail is consumed
 # once by the second branch and written back through $1, which keeps the scan linear.
 SECTION_TAG_PATTERN = r"\[[^\]]*+\]|(\[[^\]]*+\z)"
 SECTION_TAG_REPLACEMENT = "$1"
 
-# Characters the ASCII cleaner deletes: all but letters, digits, '_', U+0027 and ASCII space.
-ASCII_DELETE_PATTERN = r"[^\w\s']"
-ASCII_SPACE_RUN = r"\s+"
 # The Unicode variant: word characters and White_Space in Unicode's sense.
 UNICODE_DELETE_PATTERN = r"(?U)[^\w\s']"
 UNICODE_SPACE_RUN = r"(?U)\s+"

@@ -20,19 +20,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songline.constants import (ALBUM_GROUP, LISTING_LIMIT, LYRICS_NOT_FOUND, SCRAPE_ERROR_PREFIX,
+                                URL_NOT_FOUND)
 from songline.functions.json import parse_body, variant_list
 from songline.functions.text import build_search_key
-from songline.operators.pages import SCRAPE_ERROR_PREFIX, label_page_outcomes
-from songline.sources.logs import current_answers, latest_page_fetch
+from songline.operators.pages import label_page_outcomes
 from songline.session import read_table
-
-# Listing limit of the catalogue API: later albums and tracks are never seen.
-LISTING_LIMIT = 50
-# Release group the ingest reads; an item without one counts as this group.
-ALBUM_GROUP = "album"
-# Sentinels written when a track has no matching search hit.
-URL_NOT_FOUND = "Not Found"
-LYRICS_NOT_FOUND = "Not found"
+from songline.sources.logs import current_answers, latest_page_fetch
 
 
 def _ok_status() -> Column:

@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from songline.constants import HTTP_ERROR_PREFIX, NO_CONTAINER, SCRAPE_ERROR_PREFIX
 from songline.functions.html import page_text
 
-# Sentinels the ingest stores instead of lyrics when a page cannot be used.
-NO_CONTAINER = "Could not find lyrics container on page."
-HTTP_ERROR_PREFIX = "HTTP error occurred while scraping: "
-SCRAPE_ERROR_PREFIX = "An error occurred while scraping: "
-
 
 def extract_page_text(pages: DataFrame, all_containers: bool = False) -> DataFrame:
     """``(url, fetched_at, page_text)`` for every fetch with HTML; null text without a container."""

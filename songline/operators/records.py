@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from songline.constants import (HTTP_ERROR_PREFIX, LYRICS_NOT_FOUND, NO_CONTAINER, SCRAPE_ERROR_PREFIX,
+                                URL_NOT_FOUND)
 from songline.functions import text as T
-from songline.operators.ingest import LYRICS_NOT_FOUND, URL_NOT_FOUND
-from songline.operators.pages import HTTP_ERROR_PREFIX, NO_CONTAINER, SCRAPE_ERROR_PREFIX
 from songline.schemas import RAW_ZONE
 from songline.session import epoch_micros
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from songline.constants import ALBUM_GROUP, LISTING_LIMIT
 from songline.functions.json import parse_body
-from songline.operators.ingest import (ALBUM_GROUP, LISTING_LIMIT, IngestInputs, album_items,
-                                       flatten_track_listings, match_track_urls)
+from songline.operators.ingest import IngestInputs, album_items, flatten_track_listings, match_track_urls
 from songline.operators.pages import label_page_outcomes
 from songline.sources.logs import PAGE_LOG, RESPONSE_LOGS
 

@@ -10,9 +10,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from songline.constants import URL_NOT_FOUND
 from songline.functions import text as T
 from songline.operators.clean import clean_lyrics, over_clean_lyrics
-from songline.operators.ingest import URL_NOT_FOUND
 from songline.session import cut_lineage
 
 # Ship this module's code with its pandas functions, so executors need not have the package installed.
