@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from songline.constants import ASCII_SPACE_RUN
 from songline.functions import text as T
 
 # A complete tag '[...]' or an unclosed tail '[...' (matched once so the scan stays linear).
 TAG_OR_TAIL = r"\[[^\]]*+\]|\[[^\]]*+\z"
-ASCII_SPACE_RUN = r"\s+"
 # Code points counted by the cleaning-loss report (Java regex classes).
 NON_ASCII_LETTER = r"[\p{L}&&[^\x00-\x7F]]"
 NON_ASCII_SPACE = r"[\p{IsWhite_Space}&&[^\x00-\x7F]]"
