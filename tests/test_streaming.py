@@ -76,3 +76,15 @@ def test_hourly_outcomes_count_late_rows(spark, scratch):
     got = {r.window_start: (r.fetches, r.ok, r.no_container, r.http_error, r.no_answer)
            for r in jobs.hourly_fetch_outcomes(spark, landing, out, ckpt).collect()}
     assert got == {dt.datetime(2025, 1, 1, 10, 0): (3, 1, 1, 1, 0), dt.datetime(2025, 1, 1, 5, 0): (1, 0, 0, 0, 1)}
+
+
+def test_replayed_batch_replaces_its_own_output(spark, scratch):
+    out = f"{scratch}/changes"
+    write = jobs._append_batch(out)
+    t = dt.datetime(2025, 1, 1)
+    first = spark.createDataFrame([("u1", "a", "ok", 200, t)], "url string, lyrics string, outcome string, status int, fetched_at timestamp_ntz")
+    write(first, 7)
+    write(first, 7)  # the same batch again, as after a failure between the write and the commit
+    write(first.selectExpr("'u2' AS url", "lyrics", "outcome", "status", "fetched_at"), 8)
+    got = sorted(r.url for r in spark.read.parquet(out).collect())
+    assert got == ["u1", "u2"]
