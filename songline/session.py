@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +64,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def stored_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function that stores a DataFrame as Parquet under a name and reads it back.
+
+    For large intermediate results that are read more than once. The tables lie in a fresh folder
+    under the shared root and are deleted at the end, so results that outlive the block must not
+    read them any more (see ``cut_lineage``).
+    """
+    folder = run_folder(spark, job)
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    try:
+        yield store
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def epoch_micros(df: DataFrame, name: str) -> Column:
     """Microseconds since 1970-01-01 of a timestamp column, with or without time zone.
 
