@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from songline.session import read_table
+from songline.session import cut_lineage, read_table
 
 SHARDS = 16
 GRID_BITS = 4
@@ -45,18 +45,19 @@ def curve_steps(dimensions: int) -> tuple[list[int], list[int]]:
     return positions, following
 
 
-def curve_index(coordinates: list[Column], bits: int) -> Column:
-    """Index on the Hilbert curve of a cell with ``bits`` bits in each coordinate."""
-    n = len(coordinates)
-    positions, following = (F.array(*map(F.lit, table)) for table in curve_steps(n))
+def curve_index(coordinates: Column, dimensions: int, bits: int) -> Column:
+    """Index on the Hilbert curve of a cell, given as an array of coordinates of ``bits`` bits."""
+    positions, following = (F.array(*map(F.lit, table)) for table in curve_steps(dimensions))
 
     def step(state: Column, bit: Column) -> Column:
-        corner = sum((F.call_function("shiftright", c, bit).bitwiseAND(1) * (1 << i) for i, c in enumerate(coordinates)),
-                     F.lit(0))
-        at = state["turn"] * (1 << n) + corner
-        return F.struct((state["index"] * (1 << n) + positions[at]).alias("index"), following[at].alias("turn"))
-
-    start = F.struct(F.lit(0).alias("index"), F.lit(0).alias("turn"))
+        corner = sum((F.call_function("shiftright", state["at"][i], bit).bitwiseAND(1) * (1 << i)
+                      for i in range(dimensions)), F.lit(0))
+        # Looked up once for both tables.
+        return F.transform(F.array(state["turn"] * (1 << dimensions) + corner), lambda at: F.struct(
+            state["at"].alias("at"), (state["index"] * (1 << dimensions) + positions[at]).alias("index"),
+            following[at].alias("turn")))[0]
+
+    start = F.struct(coordinates.alias("at"), F.lit(0).alias("index"), F.lit(0).alias("turn"))
     return F.aggregate(F.array(*[F.lit(b) for b in reversed(range(bits))]), start, step, lambda s: s["index"])
 
 
@@ -68,13 +69,23 @@ def sortable(docs: DataFrame, column: str) -> Column:
     return F.col(column)
 
 
+def range_number(value: Column, bounds: list) -> Column:
+    """How many of the bounds a value exceeds; 0 for null. The value is computed once."""
+    start = F.struct(value.alias("value"), F.lit(0).alias("passed"))
+    passed = lambda s, bound: s["passed"] + F.coalesce((s["value"] > bound).cast("int"), F.lit(0))
+    return F.aggregate(F.array(*map(F.lit, bounds)), start,
+                       lambda s, bound: F.struct(s["value"].alias("value"), passed(s, bound).alias("passed")),
+                       lambda s: s["passed"])
+
+
 def curve_cells(docs: DataFrame, dimensions: list[str], bits: int = GRID_BITS) -> Column:
     """Index on the curve of each row's cell; nulls and values in the lowest range share a coordinate."""
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
     bounds = docs.agg(*[F.percentile_approx(sortable(docs, c), shares).alias(f"b{i}")
                         for i, c in enumerate(dimensions)]).first()
-    return curve_index([sum((F.coalesce((sortable(docs, c) > b).cast("int"), F.lit(0)) for b in found or []), F.lit(0))
-                        for c, found in zip(dimensions, bounds)], bits)
+    coordinates = [range_number(sortable(docs, c), found) if found else F.lit(0)
+                   for c, found in zip(dimensions, bounds)]
+    return curve_index(F.array(*coordinates), len(dimensions), bits)
 
 
 def hilbert_shards(docs: DataFrame, dimensions: list[str], keep: dict[str, Column], key: str = "doc_id",
@@ -91,7 +102,7 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], keep: dict[str, Colum
     placed = docs.select(F.col(key), *[c.alias(name) for name, c in keep.items()],
                          curve_cells(docs, dimensions, bits).alias("_cell"),
                          F.pmod(F.xxhash64(key), F.lit(parts)).alias("_part"))
-    filled = placed.groupBy("_cell", "_part").agg(F.count(F.lit(1)).alias("_rows"))
+    filled = cut_lineage(placed.groupBy("_cell", "_part").agg(F.count(F.lit(1)).alias("_rows")))
     cells = (filled.groupBy("_cell").agg(F.sum("_rows").alias("_rows"))
                    .select("_cell", (F.sum("_rows").over(Window.orderBy("_cell")) - F.col("_rows")).alias("_before")))
     parts_before = F.sum("_rows").over(Window.partitionBy("_cell").orderBy("_part")) - F.col("_rows")
