@@ -110,7 +110,7 @@ def compare_block(max_distance: int):
     """Function on the fingerprints at one anchor: links that connect all within ``max_distance`` bits."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        values = rows["fingerprint"].to_numpy()
+        values = rows["fingerprint"].to_numpy().view(np.uint64)  # of signed numbers, numpy counts the bits of the amount
         home, visitors = np.flatnonzero(rows["home"].to_numpy()), np.flatnonzero(~rows["home"].to_numpy())
         forest = Forest(len(values))
         tile = max(1, TILE_CELLS // max(1, len(visitors)))
@@ -121,7 +121,7 @@ def compare_block(max_distance: int):
                 forest.link(part[i], visitors[near[i]])
         a, b = np.array(forest.links, np.int64).reshape(-1, 2).T
         apart = values[a] != values[b]
-        return pd.DataFrame({"a": values[a][apart], "b": values[b][apart]})
+        return pd.DataFrame({"a": values[a][apart].view(np.int64), "b": values[b][apart].view(np.int64)})
 
     return run
 
