@@ -30,39 +30,41 @@ def lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def runs(numbered: DataFrame, min_words: int) -> DataFrame:
-    """``(key, first, last, side, content, mark, mark_line)``: the shortest runs from and up to each line.
+    """``(key, first, last, from, to, side, content, mark, mark_line)``: the shortest runs from and up to each line.
 
-    ``content`` is a hash of the run's lines; ``mark`` is the fingerprint, which stands at ``mark_line``.
+    The run's words are those numbered ``from`` up to before ``to``. ``content`` is a hash of its
+    lines; ``mark`` is the fingerprint, which stands at ``mark_line``.
     """
     by_key = Window.partitionBy("key")
     sides = {"forwards": by_key.orderBy("start").rangeBetween(0, min_words - 1),
              "backwards": by_key.orderBy("end").rangeBetween(1 - min_words, 0)}
     looked_at = numbered.withColumn("end", F.col("start") + F.col("words")).select("key", *[F.struct(
         F.lit(side).alias("side"), F.min("line").over(frame).alias("first"), F.max("line").over(frame).alias("last"),
-        F.sum("words").over(frame).alias("words"), F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
+        F.min("start").over(frame).alias("from"), F.max("end").over(frame).alias("to"), F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
         F.min(F.struct("hash", "line")).over(frame).alias("least")).alias(side) for side, frame in sides.items()])
     found = looked_at.select("key", F.explode(F.array(*sides)).alias("run"))
-    return (found.filter(F.col("run.words") >= min_words)
-                 .select("key", "run.first", "run.last", "run.side", "run.content",
+    return (found.filter(F.col("run.to") - F.col("run.from") >= min_words)
+                 .select("key", "run.first", "run.last", "run.from", "run.to", "run.side", "run.content",
                          F.col("run.least.hash").alias("mark"), F.col("run.least.line").alias("mark_line")))
 
 
 def later_copies(found: DataFrame) -> DataFrame:
-    """``(key, first, last)``: runs whose lines stood in an earlier document or earlier in their own."""
+    """``(key, first, last, from, to)``: runs whose lines stood in an earlier document or earlier in their own."""
     place = F.struct("key", "mark_line")
     repeated = (found.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b"))
                      .filter("a != b").select("mark"))
-    tried = found.join(repeated, "mark", "left_semi").select("key", "first", "last", "side", "content")
+    tried = found.join(repeated, "mark", "left_semi").drop("mark", "mark_line")
     origins = tried.groupBy("side", "content").agg(F.min(F.struct("key", "first")).alias("origin"))
     return (tried.join(origins, ["side", "content"]).filter(F.struct("key", "first") > F.col("origin"))
-                 .select("key", "first", "last"))
+                 .select("key", "first", "last", "from", "to"))
 
 
 def merged(pieces: DataFrame) -> DataFrame:
-    """``(key, removed)``: overlapping and adjoining runs of each document made one."""
-    earlier = Window.partitionBy("key").orderBy("first", "last")
-    apart = F.col("first") > F.coalesce(F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-2)) + 1
-    return (pieces.withColumn("apart", apart.cast("int")).withColumn("group", F.sum("apart").over(earlier))
+    """``(key, removed)``: runs of a document that overlap, or have no words between them, made one."""
+    earlier = Window.partitionBy("key").orderBy("from", "to")
+    reached = F.max("to").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    apart = (F.col("from") > F.coalesce(reached, F.lit(-1))).cast("int")
+    return (pieces.withColumn("apart", apart).withColumn("group", F.sum("apart").over(earlier))
                   .groupBy("key", "group").agg(F.min("first").alias("first"), F.max("last").alias("last"))
                   .groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("removed")))
 
@@ -78,7 +80,7 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
 
     A line belongs to them if it lies in a run of lines with ``min_words`` words or more that also
     stands in a document with a smaller key, or further up in its own. Lines are counted from 0;
-    those without words are passed over in the comparison. The result is stored in the shared folder.
+    those without words are passed over in the comparison and go with the lines around them.
     """
     with stored_tables(docs.sparkSession, "repeated-lines") as store:
         found = store(runs(lines(docs, key, text), min_words), "runs")

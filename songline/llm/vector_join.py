@@ -85,7 +85,7 @@ def interval_pairs(placed: DataFrame, epsilon: float) -> DataFrame:
 
     Starts from the whole sequence and splits both sides of each remaining pair level by level.
     """
-    n = min(GRID_AXES, len((placed.select("place").first() or [[]])[0]))
+    n = GRID_AXES  # of vectors with fewer components, the rest are null and make no gap
     boxes = cut_lineage(placed.groupBy("interval").agg(
         *[F.min(F.get("place", F.lit(i))).alias(f"low{i}") for i in range(n)],
         *[F.max(F.get("place", F.lit(i))).alias(f"high{i}") for i in range(n)]))
