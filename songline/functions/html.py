@@ -104,6 +104,16 @@ class _ContainerText(HTMLParser):
     def unknown_decl(self, data):
         self._flush()
 
+    def parse_marked_section(self, i, report=1):
+        """Sections other than CDATA are comments up to the next '>', as browsers read them."""
+        if self.rawdata.startswith("<![CDATA[", i):
+            return super().parse_marked_section(i, report)
+        end = self.rawdata.find(">", i)
+        if end < 0:
+            return -1
+        self._flush()
+        return end + 1
+
 
 def container_text(html: str | None, tag: str = CONTAINER_TAG, attr: str = CONTAINER_ATTR,
                    value: str = CONTAINER_VALUE, sep: str = "\n", all_containers: bool = False) -> str | None:
@@ -111,11 +121,8 @@ def container_text(html: str | None, tag: str = CONTAINER_TAG, attr: str = CONTA
     if html is None:
         return None
     parser = _ContainerText(tag, attr, value, all_containers)
-    try:
-        parser.feed(html)
-        parser.close()
-    except Exception:  # the parser is lenient; a hard failure means no usable container
-        pass
+    parser.feed(html)
+    parser.close()
     parser._flush()
     if not parser.found:
         return None

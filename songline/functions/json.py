@@ -1,19 +1,27 @@
 """Reading stored JSON answers with Spark's VARIANT type.
 
-``try_parse_json`` validates the whole body (a cut-off or HTML body gives null, never a partial
+A body counts only if all of it is one JSON value (a cut-off or HTML body gives null, never a partial
 result), and ``try_variant_get`` reads a path with a cast that yields null instead of failing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 def parse_body(body) -> Column:
-    """VARIANT of a JSON body, or null when the body is null or not valid JSON."""
+    """VARIANT of a JSON body, or null when the body is null or not valid JSON.
+
+    The parser stops at the end of a value and takes no notice of what follows. So the body is read
+    inside an object and inside a list: text after it would have to close both to pass, and a second
+    value would show as a second element. Of an object's repeated keys the last one counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     c = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(c)
+    in_list = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    return F.when((F.size(in_list) == 1) & in_object.isNotNull(), in_list[0])
 
 
 def variant_path(v: Column, path: str, type_: str) -> Column:
@@ -24,9 +32,3 @@ def variant_path(v: Column, path: str, type_: str) -> Column:
 def variant_list(v: Column, path: str) -> Column:
     """The list at ``path`` as array<variant>; null unless the value there is a JSON array."""
     return variant_path(v, path, "array<variant>")
-
-
-def usable_answer(status, body) -> Column:
-    """An answer that arrived with a status below 400 and a body that parses as JSON."""
-    s = F.col(status) if isinstance(status, str) else status
-    return s.isNotNull() & (s < 400) & parse_body(body).isNotNull()

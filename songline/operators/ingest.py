@@ -25,7 +25,7 @@ from songline.constants import (ALBUM_GROUP, LISTING_LIMIT, LYRICS_NOT_FOUND, SC
 from songline.functions.json import parse_body, variant_list
 from songline.functions.text import build_search_key
 from songline.operators.pages import label_page_outcomes
-from songline.session import read_table
+from songline.session import cut_lineage, read_table
 from songline.sources.logs import current_answers, latest_page_fetch
 
 
@@ -179,8 +179,9 @@ def attach_pages(matches: DataFrame, current_pages: DataFrame) -> DataFrame:
     """Raw records: the page outcome of each matched URL, or the not-found sentinels.
 
     Pages are semi-joined to the chosen URLs first, so only needed HTML is parsed, and the
-    join back carries text instead of HTML.
+    join back carries text instead of HTML. The matches are computed once for both.
     """
+    matches = cut_lineage(matches)
     chosen = matches.filter(F.col("url").isNotNull()).select("url").distinct()
     labelled = label_page_outcomes(current_pages.join(chosen, "url", "left_semi")).select(
         "url", F.col("lyrics").alias("page_lyrics"))

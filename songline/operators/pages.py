@@ -30,16 +30,16 @@ def fetch_lyrics(status: Column, error: Column, text: Column) -> Column:
              .otherwise(F.coalesce(text, F.lit(NO_CONTAINER))))
 
 
-def label_page_outcomes(current_pages: DataFrame, all_containers: bool = False) -> DataFrame:
-    """``(url, status, lyrics, outcome)`` for current fetches (one row per URL).
+def label_page_outcomes(fetches: DataFrame, all_containers: bool = False) -> DataFrame:
+    """``(url, status, lyrics, outcome, fetched_at)`` for each fetch, with its number of fetches if it is there.
 
     The HTML is parsed only for answered fetches below status 400.
     """
     ok = F.col("status").isNotNull() & (F.col("status") < 400)
-    with_text = current_pages.withColumn(
+    with_text = fetches.withColumn(
         "_text", F.when(ok, page_text(F.when(ok, F.col("html")), all_containers)))
     status, error, text = F.col("status"), F.col("error"), F.col("_text")
     return with_text.select("url", status.cast("int").alias("status"),
                             fetch_lyrics(status, error, text).alias("lyrics"),
                             fetch_outcome(status, text).alias("outcome"),
-                            "fetched_at")
+                            "fetched_at", *[c for c in fetches.columns if c == "fetches"])

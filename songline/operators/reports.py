@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from songline.constants import ALBUM_GROUP, LISTING_LIMIT
 from songline.functions.json import parse_body
-from songline.operators.ingest import IngestInputs, album_items, flatten_track_listings, match_track_urls
+from songline.operators.ingest import (IngestInputs, album_items, flatten_track_listings, list_target_tracks,
+                                       match_track_urls, select_target_albums, track_matches)
 from songline.operators.pages import label_page_outcomes
+from songline.session import cut_lineage
 from songline.sources.logs import PAGE_LOG, RESPONSE_LOGS
 
 # Reference SQL (DuckDB): answers per log and status, current and superseded.
@@ -27,9 +29,10 @@ FROM logs l GROUP BY source, status
 def ingest_outcome_by_target(inputs: IngestInputs) -> DataFrame:
     """Per distinct target: the first failing step and counts of tracks, matches and usable pages."""
     targets = inputs.targets.select("artist_query", "album").distinct()
-    resolved = inputs.resolved()
-    selected = inputs.selected()
-    matches = inputs.matches()
+    # Each step is computed once: the next ones and the report read its stored result.
+    resolved = cut_lineage(inputs.resolved())
+    selected = cut_lineage(select_target_albums(inputs.targets, resolved, inputs.albums))
+    matches = cut_lineage(track_matches(list_target_tracks(selected, inputs.tracks), inputs.songs))
     chosen = matches.filter(F.col("url").isNotNull()).select("url").distinct()
     ok_urls = (label_page_outcomes(inputs.pages.join(chosen, "url", "left_semi"))
                .filter(F.col("outcome") == "ok").select("url", F.lit(True).alias("page_ok")))
@@ -87,9 +90,8 @@ def page_coverage(inputs: IngestInputs) -> DataFrame:
     """URLs chosen by the ingest versus pages fetched, with fetch counts and current outcomes."""
     chosen = inputs.matches().filter(F.col("url").isNotNull()).select("url").distinct() \
                    .withColumn("chosen", F.lit(True))
-    fetched = inputs.pages.select("url", "fetches")
-    outcomes = label_page_outcomes(inputs.pages).select("url", "outcome")
-    return (chosen.join(fetched.join(outcomes, "url"), "url", "full")
+    fetched = label_page_outcomes(inputs.pages).select("url", "fetches", "outcome")
+    return (chosen.join(fetched, "url", "full")
                   .select("url", F.coalesce("chosen", F.lit(False)).alias("chosen"),
                           F.col("fetches").isNotNull().alias("fetched"),
                           F.coalesce("fetches", F.lit(0)).cast("bigint").alias("fetches"), "outcome"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from songline.constants import URL_NOT_FOUND
 from songline.functions import text as T
 from songline.operators.clean import clean_lyrics, over_clean_lyrics
+from songline.operators.components import connected_components
 from songline.session import cut_lineage
 
 # Ship this module's code with its pandas functions, so executors need not have the package installed.
@@ -26,11 +27,10 @@ NEAR_DUPLICATE_MIN_JACCARD = 0.8
 
 # Suffix dropped from titles before comparing them ("Song (Remix)" links to "Song").
 REMIX_SUFFIX = " (remix)"
-# Most connected-component rounds before giving up (the graph diameter is far smaller).
-MAX_COMPONENT_ROUNDS = 100
 
 SIMILAR_ARTISTS = 5
 ARTIST_BLOCK_SIZE = 512
+WORDS_PER_GROUP = 2048
 
 # Reference SQL (DuckDB): brute-force cosine over all artist pairs, zero for pairs sharing no word.
 ARTIST_SIMILARITY_SQL = over_clean_lyrics("""
@@ -44,41 +44,53 @@ pairs AS (SELECT x.artist_name AS a, y.artist_name AS b, coalesce(d.d, 0) / (x.n
           FROM nrm x JOIN nrm y ON x.artist_name <> y.artist_name
           LEFT JOIN dots d ON d.a = x.artist_name AND d.b = y.artist_name)
 SELECT a AS artist_name, CAST(rank AS INTEGER) AS rank, b AS other_artist, cosine FROM (
-  SELECT *, row_number() OVER (PARTITION BY a ORDER BY cosine DESC, b) AS rank FROM pairs)
+  SELECT *, row_number() OVER (PARTITION BY a ORDER BY round(cosine, 12) DESC, b) AS rank FROM pairs)
 WHERE rank <= 5
 """)
 
 
 # ---------------------------------------------------------------- near duplicates
 
+def near_duplicate_sets(sets: DataFrame, min_jaccard: float, bands: int, rows: int) -> DataFrame:
+    """``(a, b, jaccard)``: pairs of ``(id, words)`` rows, a < b, with a Jaccard similarity of ``min_jaccard`` or more.
+
+    Signatures are ``bands * rows`` minimum hashes of each set; sets that share all hashes of one
+    band become candidates, and every candidate's similarity is then computed exactly.
+    """
+    sig = (sets.select("id", F.explode("words").alias("w")).groupBy("id")
+               .agg(*[F.min(F.xxhash64(F.lit(i), "w")).alias(f"h{i}") for i in range(bands * rows)]))
+    keyed = cut_lineage(sig.select("id", F.explode(F.array(*[
+        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]).alias("bucket"))
+        for b in range(bands)])).alias("k")).select("id", "k.band", "k.bucket"))
+    x, y = keyed.alias("x"), keyed.alias("y")
+    pairs = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.bucket") == F.col("y.bucket"))
+                    & (F.col("x.id") < F.col("y.id")))
+              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    left, right = (sets.select(F.col("id").alias(k), F.col("words").alias(f"{k}_words")) for k in ("a", "b"))
+    shared = F.size(F.array_intersect("a_words", "b_words"))
+    scored = pairs.join(left, "a").join(right, "b").select(
+        "a", "b", (shared / (F.size("a_words") + F.size("b_words") - shared)).alias("jaccard"))
+    return scored.filter(F.col("jaccard") >= min_jaccard)
+
+
 def near_duplicate_lyrics(latest: DataFrame, min_jaccard: float = NEAR_DUPLICATE_MIN_JACCARD,
                           bands: int = LSH_BANDS, rows: int = LSH_ROWS) -> DataFrame:
     """Pairs of page URLs whose cleaned word sets have Jaccard similarity of at least ``min_jaccard``.
 
-    ``latest`` holds one raw record per URL. Signatures are ``bands * rows`` minimum hashes of
-    each document's distinct words; documents sharing all hashes of one band become candidates,
-    and every candidate's Jaccard is then computed exactly from the word sets.
+    ``latest`` holds one raw record per URL. Pages with the same set of words are compared as one;
+    URLs are paired only in the end.
     """
-    docs = (clean_lyrics(latest).filter(F.col("lyrics") != "")
-            .select(F.col("genius_url").alias("url"), F.array_distinct(T.words("lyrics")).alias("ws")))
-    docs = cut_lineage(docs)
-    n = bands * rows
-    sig = (docs.select("url", F.explode("ws").alias("w"))
-               .groupBy("url")
-               .agg(*[F.min(F.xxhash64(F.lit(i), "w")).alias(f"h{i}") for i in range(n)]))
-    keyed = sig.select("url", F.explode(F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]).alias("bucket"))
-        for b in range(bands)])).alias("k")).select("url", "k.band", "k.bucket")
-    a, b = keyed.alias("a"), keyed.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                   & (F.col("a.url") < F.col("b.url")))
-             .select(F.col("a.url").alias("url_a"), F.col("b.url").alias("url_b")).distinct())
-    da, db = docs.alias("da"), docs.alias("db")
-    scored = (cand.join(da, F.col("url_a") == F.col("da.url")).join(db, F.col("url_b") == F.col("db.url"))
-                  .select("url_a", "url_b",
-                          (F.size(F.array_intersect("da.ws", "db.ws"))
-                           / F.size(F.array_union("da.ws", "db.ws"))).alias("jaccard")))
-    return scored.filter(F.col("jaccard") >= min_jaccard)
+    words = F.array_sort(F.array_distinct(T.words("lyrics")))
+    docs = cut_lineage(clean_lyrics(latest).filter(F.col("lyrics") != "")
+                       .select(F.col("genius_url").alias("url"), words.alias("words"))
+                       .withColumn("id", F.md5(F.concat_ws(" ", "words"))))
+    pages = docs.select("url", "id")
+    sets = docs.groupBy("id").agg(F.first("words").alias("words"))
+    similar = near_duplicate_sets(sets, min_jaccard, bands, rows)
+    x, y = (pages.select(F.col("id").alias(k), F.col("url").alias(f"{k}_url")) for k in ("a", "b"))
+    equal = (x.join(y, x["a"] == y["b"]).filter("a_url < b_url")
+              .select(F.col("a_url").alias("url_a"), F.col("b_url").alias("url_b"), F.lit(1.0).alias("jaccard")))
+    return equal.union(similar.join(x, "a").join(y, "b").select(F.least("a_url", "b_url"), F.greatest("a_url", "b_url"), "jaccard"))
 
 
 # ---------------------------------------------------------------- duplicate clusters
@@ -108,104 +120,80 @@ def duplicate_links(raw: DataFrame) -> DataFrame:
     return keys.distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
-    """``(url, cluster_id)``: the smallest URL of each URL's component in the URL-key graph.
-
-    Minimum-label propagation: keys take the smallest label of their URLs, URLs the smallest
-    label of their keys, and then every URL jumps to the (checkpointed) label of its new label,
-    which shortcuts long chains so far fewer rounds than the diameter are needed. Each round is a few hash aggregates and joins; labels are checkpointed every
-    round so lineage stays short, and the loop ends when no label changes.
-    """
-    links = cut_lineage(links)
-    labels = cut_lineage(links.select("url").distinct().withColumn("label", F.col("url")))
-    for _ in range(max_rounds):
-        key_min = links.join(labels, "url").groupBy("key").agg(F.min("label").alias("kl"))
-        url_min = links.join(key_min, "key").groupBy("url").agg(F.min("kl").alias("nl"))
-        step = (labels.join(url_min, "url", "left")
-                      .select("url", "label", F.least("label", F.coalesce("nl", "label")).alias("new")))
-        parent = labels.select(F.col("url").alias("p_url"), F.col("label").alias("p_label"))
-        jumped = (step.join(parent, step["new"] == parent["p_url"], "left")
-                      .select("url", "label", F.least("new", F.coalesce("p_label", "new")).alias("new")))
-        nxt = cut_lineage(jumped.select("url", F.col("new").alias("label"),
-                                        (F.col("new") < F.col("label")).alias("moved")))
-        if nxt.filter("moved").isEmpty():
-            return nxt.select("url", F.col("label").alias("cluster_id"))
-        labels = nxt.select("url", "label")
-    raise RuntimeError("connected components did not converge")
-
-
 def cluster_duplicate_tracks(raw: DataFrame) -> DataFrame:
     """Per page URL: its duplicate cluster (smallest URL of the component) and the cluster size."""
     nodes = raw.filter(F.col("genius_url").isNotNull() & (F.col("genius_url") != URL_NOT_FOUND)) \
                .select(F.col("genius_url").alias("url")).distinct()
-    comp = connected_components(duplicate_links(raw))
-    comp = nodes.join(comp, "url", "left").select("url", F.coalesce("cluster_id", "url").alias("cluster_id"))
+    links = cut_lineage(duplicate_links(raw))
+    # All URLs of a key are linked through its smallest one.
+    centres = links.groupBy("key").agg(F.min("url").alias("centre"))
+    groups = connected_components(links.join(centres, "key").filter("url != centre").select("url", "centre"))
+    comp = (nodes.join(groups, nodes["url"] == groups["node"], "left")
+                 .select("url", F.coalesce("component", "url").alias("cluster_id")))
     sizes = comp.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "cluster_id").select(F.col("url").alias("genius_url"), "cluster_id", "cluster_size")
 
 
 # ---------------------------------------------------------------- artist similarity
 
-def _block_products(k: int):
-    """pandas function: cosine scores between the artists of two blocks, top k per artist."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        left_names = sorted({a for v in pdf["la"] for a in v})
-        right_names = sorted({a for v in pdf["ra"] for a in v})
-        li = {a: i for i, a in enumerate(left_names)}
-        ri = {a: i for i, a in enumerate(right_names)}
-        m = np.zeros((len(left_names), len(right_names)))
-        for la, lx, ra, rx in zip(pdf["la"], pdf["lx"], pdf["ra"], pdf["rx"]):
-            lidx = np.fromiter((li[a] for a in la), int, len(la))
-            ridx = np.fromiter((ri[a] for a in ra), int, len(ra))
-            m[np.ix_(lidx, ridx)] += np.outer(np.asarray(lx, float), np.asarray(rx, float))
-        out = []
-        same = pdf["lb"].iloc[0] == pdf["rb"].iloc[0]
-        for names, mat, other in ((left_names, m, right_names), (right_names, m.T, left_names)):
-            if same and names is right_names:
-                break
-            for i, a in enumerate(names):
-                scores = [(-mat[i, j], b) for j, b in enumerate(other) if b != a]
-                for neg, b in sorted(scores)[:k]:
-                    out.append((a, b, -neg))
-        return pd.DataFrame(out, columns=["artist_name", "other_artist", "cosine"])
-
-    return run
-
-
-def artist_similarity(clean: DataFrame, k: int = SIMILAR_ARTISTS, block_size: int = ARTIST_BLOCK_SIZE) -> DataFrame:
+def _block_products(rows: pd.DataFrame) -> pd.DataFrame:
+    """Dot products of word counts between the artists of two blocks, over one share of the words."""
+
+    def matrix(artists, counts):
+        names = {a: i for i, a in enumerate(sorted({a for row in artists for a in row}))}
+        m = np.zeros((len(names), len(rows)))
+        for word, (row, n) in enumerate(zip(artists, counts)):
+            m[[names[a] for a in row], word] = n
+        return np.array(list(names), dtype=object), m
+
+    (left, a), (right, b) = matrix(rows["la"], rows["lc"]), matrix(rows["ra"], rows["rc"])
+    dots = a @ b.T
+    i, j = np.nonzero((dots > 0) & (left[:, None] != right))
+    # Whole numbers: exact in double precision, in whatever order they are added.
+    return pd.DataFrame({"artist_name": left[i], "other_artist": right[j], "dot": dots[i, j].astype("int64")})
+
+
+def artist_similarity(clean: DataFrame, k: int = SIMILAR_ARTISTS, block_size: int = ARTIST_BLOCK_SIZE,
+                      words_per_group: int = WORDS_PER_GROUP) -> DataFrame:
     """For each artist, the k other artists with the most similar word-count vectors (cosine).
 
-    The artist-by-word matrix is cut into artist blocks. For every word, the block's entries
-    travel as one vector, and each pair of blocks sharing a word becomes one group whose dense
-    block of dot products is summed in numpy; only each artist's top k per block pair leaves
-    the task. Pairs with no shared word have cosine 0; they are filled from the globally
-    smallest names, which is exact because a fill is needed only for artists with fewer than
-    k positive partners.
+    The artist-by-word matrix is cut into blocks of artists and shares of the vocabulary. Each pair
+    of artist blocks and share of words is one group, whose dot products are whole numbers; these are
+    summed over the shares and divided once by the norms, so equal cosines are equal to the last
+    digit. They are ranked by the cosine to 12 decimals, then by name. Pairs with no shared word
+    have cosine 0; they are filled from the globally smallest names, which is exact because a fill
+    is needed only for artists with fewer than k positive partners.
     """
-    counts = (clean.filter(F.col("artist_name").isNotNull())
-                   .select("artist_name", F.explode(T.words("lyrics")).alias("word"))
-                   .groupBy("artist_name", "word").agg(F.count(F.lit(1)).cast("double").alias("c")))
-    counts = cut_lineage(counts)
-    norms = counts.groupBy("artist_name").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("norm"))
-    n_artists = norms.count()
-    n_blocks = max(1, -(-n_artists // block_size))
-    vec = (counts.join(norms, "artist_name")
-                 .select("artist_name", "word", (F.col("c") / F.col("norm")).alias("x"),
-                         F.pmod(F.xxhash64("artist_name"), F.lit(n_blocks)).alias("block")))
-    pb = vec.groupBy("block", "word").agg(F.collect_list("artist_name").alias("a"), F.collect_list("x").alias("x"))
-    lft, rgt = pb.alias("l"), pb.alias("r")
-    pairs = (lft.join(rgt, (F.col("l.word") == F.col("r.word")) & (F.col("l.block") <= F.col("r.block")))
-                .select(F.col("l.block").alias("lb"), F.col("r.block").alias("rb"),
-                        F.col("l.a").alias("la"), F.col("l.x").alias("lx"),
-                        F.col("r.a").alias("ra"), F.col("r.x").alias("rx")))
-    scored = pairs.groupBy("lb", "rb").applyInPandas(
-        _block_products(k), "artist_name string, other_artist string, cosine double")
-    smallest = [r[0] for r in norms.select("artist_name").orderBy("artist_name").limit(2 * k + 1).collect()]
-    fill = norms.select("artist_name", F.explode(F.array(*[F.lit(s) for s in smallest]).cast("array<string>"))
-                               .alias("other_artist")) \
-                .filter(F.col("other_artist") != F.col("artist_name")).withColumn("cosine", F.lit(0.0))
+    counts = cut_lineage(clean.filter(F.col("artist_name").isNotNull())
+                              .select("artist_name", F.explode(T.words("lyrics")).alias("word"))
+                              .groupBy("artist_name", "word").agg(F.count(F.lit(1)).alias("c")))
+    squares = counts.groupBy("artist_name").agg(F.sum(F.col("c") * F.col("c")).alias("square"))
+    n_blocks = max(1, -(-squares.count() // block_size))
+    n_shares = max(1, -(-counts.select("word").distinct().count() // words_per_group))
+    blocks = (counts.groupBy(F.pmod(F.xxhash64("artist_name"), F.lit(n_blocks)).alias("block"), "word")
+                    .agg(F.collect_list(F.struct("artist_name", "c")).alias("e")))
+    l, r = blocks.alias("l"), blocks.alias("r")
+    pairs = (l.join(r, (F.col("l.word") == F.col("r.word")) & (F.col("l.block") <= F.col("r.block")))
+              .select(F.col("l.block").alias("lb"), F.col("r.block").alias("rb"),
+                      F.pmod(F.xxhash64("l.word"), F.lit(n_shares)).alias("share"),
+                      F.col("l.e.artist_name").alias("la"), F.col("l.e.c").alias("lc"),
+                      F.col("r.e.artist_name").alias("ra"), F.col("r.e.c").alias("rc")))
+    dots = (pairs.groupBy("lb", "rb", "share")
+                 .applyInPandas(lambda key, rows: _block_products(rows).assign(same=key[0] == key[1]),
+                                "artist_name string, other_artist string, dot long, same boolean")
+                 .groupBy("artist_name", "other_artist", "same").agg(F.sum("dot").alias("dot")))
+    # Within one block both directions are there; between two blocks the other one is added.
+    both = dots.unionByName(dots.filter(~F.col("same")).select(
+        F.col("other_artist").alias("artist_name"), F.col("artist_name").alias("other_artist"), "same", "dot"))
+    other = squares.select(F.col("artist_name").alias("other_artist"), F.col("square").alias("other_square"))
+    scored = (both.join(squares, "artist_name").join(other, "other_artist")
+                  .select("artist_name", "other_artist",
+                          (F.col("dot") / (F.sqrt("square") * F.sqrt("other_square"))).alias("cosine")))
+    smallest = [r[0] for r in squares.select("artist_name").orderBy("artist_name").limit(2 * k + 1).collect()]
+    fill = squares.select("artist_name", F.explode(F.array(*[F.lit(s) for s in smallest]).cast("array<string>"))
+                                 .alias("other_artist")) \
+                  .filter(F.col("other_artist") != F.col("artist_name")).withColumn("cosine", F.lit(0.0))
     best = scored.unionByName(fill).groupBy("artist_name", "other_artist").agg(F.max("cosine").alias("cosine"))
-    w = Window.partitionBy("artist_name").orderBy(F.desc("cosine"), F.asc("other_artist"))
+    w = Window.partitionBy("artist_name").orderBy(F.desc(F.round("cosine", 12)), F.asc("other_artist"))
     return (best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
                 .select("artist_name", F.col("rank").cast("int"), "other_artist", "cosine"))

@@ -1,68 +1,33 @@
-"""Bounded-memory heavy hitters over cleaned lyric words.
+"""Heavy hitters over all cleaned lyrics with bounded memory.
 
-Each task folds its words into a Misra-Gries summary of at most ``counters`` entries
-(vectorised: a batch is counted with ``value_counts`` and merged into the summary, which is
-then pruned by its (counters + 1)-th largest count). Summaries are mergeable by adding counts
-(Agarwal et al., "Mergeable Summaries", 2012), so the shuffle carries at most ``counters`` rows
-per task whatever the data size. Every estimate undercounts by at most T / (counters + 1),
-where T is the total number of words.
+Words are dealt by hash to shares, and each share keeps one frequent-items sketch, which Spark merges
+from the map tasks' partial sketches. A word lies in one share only, so no task merges the sketches
+of all words, and memory doesn't depend on the size of the data.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songline.functions import text as T
-from songline.session import cut_lineage
-
-# Ship this module's code with its pandas functions, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HEAVY_SHARE = 0.01
-COUNTERS = 2000
-
-
-def _prune(summary: pd.Series, counters: int) -> pd.Series:
-    if len(summary) <= counters:
-        return summary
-    cut = np.partition(summary.to_numpy(), len(summary) - counters - 1)[len(summary) - counters - 1]
-    kept = summary - cut
-    return kept[kept > 0]
-
-
-def _summarise(counters: int):
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            words = pdf["word"]
-            total += len(words)
-            summary = summary.add(words.value_counts(), fill_value=0).astype("int64")
-            summary = _prune(summary, counters)
-        out = pd.DataFrame({"word": summary.index.astype(object), "n": summary.to_numpy(dtype="int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "n": [total]})], ignore_index=True)
-
-    return run
+SHARES = 64
+# Items that a sketch tracks; an estimate is off by at most about 4 / COUNTERS of the share's words.
+COUNTERS = 10_000
 
 
 def approx_top_words(clean: DataFrame, share: float = HEAVY_SHARE, counters: int = COUNTERS) -> DataFrame:
     """Words whose share of all words is about ``share`` or more, with estimated counts.
 
-    A word is reported when its estimate reaches ``share * T - T / (counters + 1)``: every word
-    at ``share`` or above is reported, and with the default 2000 counters no word below half of
-    ``share`` can be, and each estimate is within T / 2001 of the exact count.
+    Every word at ``share`` or above is reported; none below nine tenths of it, less the sketch's
+    error, can be.
     """
+    total = clean.agg(F.sum(F.size(T.words("lyrics")))).first()[0] or 0
+    most = min(counters, int(2 / share))
     words = clean.select(F.explode(T.words("lyrics")).alias("word"))
-    summaries = words.mapInPandas(_summarise(counters), "word string, n long")
-    merged = cut_lineage(summaries.groupBy("word").agg(F.sum("n").alias("n")))
-    total_row = merged.filter(F.col("word").isNull()).first()
-    total = int(total_row["n"]) if total_row is not None and total_row["n"] is not None else 0
-    threshold = total * share - total / (counters + 1)
-    return (merged.filter(F.col("word").isNotNull() & (F.col("n") >= F.lit(threshold)))
-                  .select("word", F.col("n").cast("bigint").alias("estimated_count")))
+    return (words.groupBy(F.pmod(F.xxhash64("word"), F.lit(SHARES)).alias("dealt"))
+                 .agg(F.expr(f"approx_top_k(word, {most}, {counters})").alias("top"))
+                 .select(F.inline("top")).filter(F.col("count") >= 0.9 * share * total)
+                 .select(F.col("item").alias("word"), F.col("count").cast("bigint").alias("estimated_count")))

@@ -101,25 +101,16 @@ def section_credits(raw: DataFrame) -> DataFrame:
 def repeated_lines_per_track(raw: DataFrame) -> DataFrame:
     """Lines occurring at least twice within one record, after cleaning each line.
 
-    Lines are counted inside the row. Identical records give identical results, so repeats are
-    removed after the explode, on a 128-bit record fingerprint plus the line, instead of
-    shuffling whole texts to de-duplicate records first.
+    A record is told by its columns and a 128-bit hash of its text, so whole texts aren't shuffled.
+    Identical records hold the same lines at the same places, so distinct places are counted.
     """
-    ident = ["artist", "album", "track_title", "genius_url", "lyrics"]
-    lines = F.filter(F.transform(F.split(T.tagged_body("lyrics"), "\n"), lambda l: T.normalise_body(l)),
-                     lambda l: l != "")
-    ls = F.col("_lines")
-    counted = F.filter(
-        F.transform(F.array_distinct(ls), lambda l: F.struct(
-            l.alias("line"), F.size(F.filter(ls, lambda x: x == l)).cast("int").alias("repeats"))),
-        lambda s: s["repeats"] >= 2)
-    per_row = (_kept(raw)
-               .select("artist", "album", "track_title", "genius_url",
-                       F.xxhash64(*ident).alias("_h1"), F.xxhash64(F.lit("second"), *ident).alias("_h2"),
-                       lines.alias("_lines"))
-               .select("artist", "album", "track_title", "genius_url", "_h1", "_h2", F.explode(counted).alias("r")))
-    return (per_row.dropDuplicates(["_h1", "_h2", "r"])
-                   .select("artist", "album", "track_title", "genius_url", "r.line", "r.repeats"))
+    lines = F.transform(F.split(T.tagged_body("lyrics"), "\n"), lambda l: T.normalise_body(l))
+    record = ["artist", "album", "track_title", "genius_url"]
+    placed = _kept(raw).select(*record, F.xxhash64("lyrics").alias("_h1"), F.xxhash64(F.lit("second"), "lyrics").alias("_h2"),
+                               F.posexplode(lines).alias("place", "line"))
+    return (placed.filter(F.col("line") != "").groupBy(*record, "_h1", "_h2", "line")
+                  .agg(F.countDistinct("place").cast("int").alias("repeats")).filter(F.col("repeats") >= 2)
+                  .select(*record, "line", "repeats"))
 
 
 def _count_matches(text, pattern: str) -> "F.Column":

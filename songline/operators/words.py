@@ -76,14 +76,6 @@ SELECT artist_name, album_name, CAST(rank AS INTEGER) AS rank, word, score FROM
 WHERE rank <= 10
 """)
 
-SEARCH_LYRICS_PHRASE_DEFAULT_SQL = over_clean_lyrics("""
-SELECT artist_name, album_name, track_title, genius_url,
-       CAST(len(list_filter(ws, lambda x: x = 'felurdronar')) AS INTEGER) AS occurrences,
-       CAST(list_position(ws, 'felurdronar') AS INTEGER) AS first_word
-FROM (SELECT *, string_split(lyrics, ' ') AS ws FROM clean_lyrics WHERE lyrics <> '')
-WHERE list_contains(ws, 'felurdronar')
-""")
-
 TRACKS_PER_ALBUM_SQL = over_clean_lyrics("""
 SELECT artist_name, album_name, count(*) AS tracks, count(DISTINCT track_title) AS distinct_titles,
        count(*) FILTER (WHERE lyrics = '') AS empty_lyrics

@@ -7,6 +7,7 @@ callers decide where the zones live (normally under the cluster's shared checkpo
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,10 @@ from songline.sources import raw_zone, warehouse
 
 log = logging.getLogger(__name__)
 
-RAW_CATALOG_TABLE = "raw_lyrics_data"
+RAW_CATALOG_TABLE = "music_data_db.raw_lyrics_data"
 UPSERT_KEY = ("artist_name", "album_name", "track_title", "genius_url")
 UPSERT_BUCKETS = 64
+ROWS_PER_TABLE_FILE = 1_000_000
 
 # Reference SQL (DuckDB): one row per track, newest landing first, then smallest lyrics.
 UPSERT_LYRICS_TABLE_SQL = r"""
@@ -83,12 +85,21 @@ def catalog_raw_zone(spark: SparkSession, raw: DataFrame, root: str,
 
     Returns the discovered columns ``(column_name, data_type)``.
     """
-    raw_zone.land_by_source_file(raw, root, RAW_RECORD, keep_nulls=False)
+    raw_zone.land_by_source_file(raw, root, RAW_RECORD)
     schema = raw_zone.infer_schema(spark, root)
     raw_zone.register_table(spark, table, root, schema)
     return raw_zone.schema_table(spark, schema)
 
 
+def clean_catalogued(spark: SparkSession, source: str, processed_path: str) -> DataFrame:
+    """Clean the raw records of a catalog table, or of a folder of JSON Lines, into the processed zone.
+
+    ``source`` is ``database.table`` or a path; anything with a slash is a path.
+    """
+    raw = raw_zone.read_raw_zone(spark, source) if "/" in source else spark.table(source)
+    return clean_to_processed(raw, processed_path)
+
+
 @dataclass
 class LoadResult:
     table: DataFrame
@@ -97,10 +108,10 @@ class LoadResult:
     loaded_rows: int
 
 
-def load_lyrics_table(spark: SparkSession, processed_path: str, database_location: str | None = None,
+def load_lyrics_table(spark: SparkSession, processed_path: str, location: str,
                       table: str = warehouse.LYRICS_TABLE, database: str = warehouse.LYRICS_DATABASE) -> DataFrame:
     """Rebuild the analytics table from the processed zone, then preview and count it."""
-    loaded = warehouse.load_table(spark, processed_path, table, database, database_location, CLEAN_RECORD)
+    loaded = warehouse.load_table(spark, processed_path, location, table, database, CLEAN_RECORD)
     qualified = f"{database}.{table}"
     warehouse.preview(spark, qualified).collect()
     n = warehouse.count_rows(spark, qualified).first()["row_count"]
@@ -119,7 +130,7 @@ def etl_end_to_end(spark: SparkSession, inputs: IngestInputs, root: str) -> Load
         raw = spark.createDataFrame([], INGEST_RECORD)
     processed = clean_to_processed(raw, processed_path)
     processed_rows = processed.count()
-    table = load_lyrics_table(spark, processed_path, f"{root}/warehouse")
+    table = load_lyrics_table(spark, processed_path, f"{root}/table")
     loaded_rows = table.count()
     log.info("raw %d, processed %d, loaded %d rows", raw_rows, processed_rows, loaded_rows)
     return LoadResult(table, raw_rows, processed_rows, loaded_rows)
@@ -129,38 +140,36 @@ def etl_end_to_end(spark: SparkSession, inputs: IngestInputs, root: str) -> Load
 
 def resume_ingest(spark: SparkSession, inputs: IngestInputs, raw_root: str, state_root: str,
                   n_batches: int = 4, max_batches: int | None = None) -> DataFrame:
-    """Ingest targets in hash batches, landing each batch and then recording it as finished.
+    """Ingest the targets that aren't finished yet, in batches, and return all landed records.
 
-    A batch's records go to their own folder (overwritten if the batch is redone), and the
-    batch's targets are recorded afterwards, so a stop between the two redoes the batch without
-    duplicates, and a restart skips every recorded target. ``max_batches`` stops after that
-    many batches (to resume later). Returns all landed records.
+    Each batch lands its records in a folder of its own and then records its targets, and that
+    folder's name, as finished. A stop between the two leaves a folder that nothing refers to, and
+    the batch is done again. A restart may use other targets and another number of batches: only
+    recorded targets are skipped. ``max_batches`` stops after that many batches.
     """
-    targets = inputs.targets.select("artist_query", "album").distinct().withColumn(
-        "batch", F.pmod(F.xxhash64("artist_query", "album"), F.lit(n_batches)))
+    done_path = f"{state_root}/finished"
+    known = path_exists(spark, done_path)
+    targets = inputs.targets.select("artist_query", "album").distinct()
+    if known:
+        done = spark.read.parquet(done_path).select(F.col("artist_query").alias("q"), F.col("album").alias("a"))
+        same = targets["artist_query"].eqNullSafe(done["q"]) & targets["album"].eqNullSafe(done["a"])
+        targets = targets.join(done, same, "left_anti")
+    batch = F.pmod(F.xxhash64("artist_query", "album"), F.lit(n_batches))
+    targets = cut_lineage(targets.withColumn("batch", batch))
     # The current answer per key is reduced once and shared by every batch.
     inputs = IngestInputs(inputs.targets, cut_lineage(inputs.artists), cut_lineage(inputs.albums),
                           cut_lineage(inputs.tracks), cut_lineage(inputs.songs), cut_lineage(inputs.pages))
-    done_path = f"{state_root}/finished"
-    ran = 0
-    for b in range(n_batches):
-        finished = (spark.read.parquet(done_path).select("batch").distinct()
-                    if path_exists(spark, done_path) else None)
-        if finished is not None and not finished.filter(F.col("batch") == b).isEmpty():
-            continue
-        if max_batches is not None and ran >= max_batches:
-            break
-        batch_targets = targets.filter(F.col("batch") == b).drop("batch")
-        records = cut_lineage(inputs.with_targets(batch_targets).records())
-        if not records.isEmpty():
-            (records.write.mode("overwrite").options(**raw_zone.JSON_WRITE_OPTIONS)
-                    .option("ignoreNullFields", "false").json(f"{raw_root}/batch={b}"))
-        (batch_targets.withColumn("batch", F.lit(b)).write.mode("overwrite")
-                      .parquet(f"{done_path}/batch_id={b}"))
-        ran += 1
-    if not path_exists(spark, raw_root):
+    waiting = [row[0] for row in targets.select("batch").distinct().orderBy("batch").collect()]
+    for b in waiting[:max_batches]:
+        own = targets.filter(F.col("batch") == b).drop("batch")
+        folder = uuid.uuid4().hex
+        landed = raw_zone.write_jsonl(cut_lineage(inputs.with_targets(own).records()), f"{raw_root}/{folder}")
+        own.withColumn("folder", F.lit(folder if landed else None).cast("string")).write.mode("append").parquet(done_path)
+        known = True
+    folders = (spark.read.parquet(done_path).select("folder").distinct().dropna().collect() if known else [])
+    if not folders:
         return spark.createDataFrame([], INGEST_RECORD)
-    return raw_zone.read_raw_zone(spark, raw_root, INGEST_RECORD)
+    return spark.read.schema(INGEST_RECORD).json([f"{raw_root}/{row.folder}" for row in folders])
 
 
 # ---------------------------------------------------------------- upsert
@@ -173,23 +182,27 @@ def newest_per_track(rows: DataFrame, key: tuple[str, ...] = UPSERT_KEY) -> Data
 
 
 def upsert_lyrics(spark: SparkSession, path: str, updates: DataFrame, buckets: int = UPSERT_BUCKETS,
-                  key: tuple[str, ...] = UPSERT_KEY) -> DataFrame:
+                  key: tuple[str, ...] = UPSERT_KEY, rows_per_file: int = ROWS_PER_TABLE_FILE) -> DataFrame:
     """Merge cleaned rows (with ``landed_at``) into the current-lyrics table at ``path``.
 
     The table is partitioned by a hash bucket of the track key. A merge reads only the buckets
     the updates touch, keeps the newest row per track and rewrites just those buckets with
     dynamic partition overwrite, so older landings never replace newer ones and untouched
-    buckets are not rewritten. Returns the table.
+    buckets are not rewritten. The number of buckets is set by the first merge and stored with the
+    table as a partition column; later merges keep to it. A bucket is written by as many tasks as
+    its rows need. Returns the table.
     """
-    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int").alias("bucket")
-    incoming = updates.select(*updates.columns, bucket)
-    if path_exists(spark, path):
-        touched = incoming.select("bucket").distinct()
-        current = spark.read.parquet(path).join(touched, "bucket", "left_semi")
-        rows = current.unionByName(incoming)
-    else:
-        rows = incoming
-    merged = cut_lineage(newest_per_track(rows, (*key, "bucket")))
-    (merged.repartition(buckets, "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("bucket").parquet(path))
-    return spark.read.parquet(path).drop("bucket")
+    exists = path_exists(spark, path)
+    if exists and (stored := spark.read.parquet(path).select("buckets").first()):
+        buckets = stored[0]
+    place = {"buckets": F.lit(buckets), "bucket": F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")}
+    rows = updates.withColumns(place)
+    if exists:
+        touched = rows.select("bucket").distinct()
+        rows = spark.read.parquet(path).join(touched, "bucket", "left_semi").unionByName(rows)
+    merged = cut_lineage(newest_per_track(rows, (*key, *place)))
+    sizes = merged.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+    dealt = merged.join(sizes, "bucket").withColumn("_file", F.pmod(F.xxhash64(*key, F.lit(1)), "_files"))
+    (dealt.repartition("bucket", "_file").drop("_files", "_file").write.mode("overwrite")
+          .option("partitionOverwriteMode", "dynamic").partitionBy(*place).parquet(path))
+    return spark.read.parquet(path).drop(*place)

@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a session and a folder of Parquet tables and returns a DataFrame.
 
-Jobs that write (zones, tables, state) write under a fresh folder in the cluster's shared
-checkpoint location (``songline.session.run_folder``), never on a machine-local path.
+Jobs that write zones keep them in one folder per job and data folder under the cluster's shared
+checkpoint location, so a rerun replaces what the last run wrote; never on a machine-local path.
 """
 
 from __future__ import annotations
@@ -21,15 +21,12 @@ from songline.operators import tags as TG
 from songline.operators import words as W
 from songline.plans import etl
 from songline.schemas import RAW_RECORD, RAW_ZONE_COLUMNS
-from songline.session import read_table, run_folder, spread
+from songline.session import read_table, run_folder, zone_folder
 from songline.sources import logs, raw_zone, warehouse
 
-# Phrase searched by the phrase-search job when none is given.
-DEFAULT_PHRASE = "Felurdronar"
-
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "raw_lyrics").select(*RAW_ZONE_COLUMNS))
+    return read_table(spark, data_dir, "raw_lyrics").select(*RAW_ZONE_COLUMNS)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +41,7 @@ def _inputs(spark: SparkSession, data_dir: str, with_pages: bool = True) -> I.In
 
 def clean_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw_lyrics and replace the processed zone with the result (read back)."""
-    return etl.clean_to_processed(_raw(spark, data_dir), run_folder(spark, "clean_lyrics") + "/processed")
+    return etl.clean_to_processed(_raw(spark, data_dir), zone_folder(spark, "clean_lyrics", data_dir) + "/processed")
 
 
 def clean_lyrics_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,36 +51,36 @@ def clean_lyrics_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_unclean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records the cleaner drops or truncates, written to a quarantine folder (read back)."""
-    path = run_folder(spark, "quarantine") + "/quarantine"
+    path = zone_folder(spark, "quarantine", data_dir) + "/quarantine"
     C.quarantine_unclean_records(_raw(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def read_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land raw_lyrics per source file as JSON Lines, then read the zone with the seven-field schema."""
-    root = run_folder(spark, "read_raw_zone") + "/raw"
-    raw_zone.land_by_source_file(_raw(spark, data_dir), root, RAW_RECORD, keep_nulls=False)
+    root = zone_folder(spark, "read_raw_zone", data_dir) + "/raw"
+    raw_zone.land_by_source_file(_raw(spark, data_dir), root, RAW_RECORD)
     return raw_zone.read_raw_zone(spark, root, RAW_RECORD)
 
 
 def catalog_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land raw_lyrics per source file, discover the schema and register table raw_lyrics_data."""
-    return etl.catalog_raw_zone(spark, _raw(spark, data_dir), run_folder(spark, "catalog_raw_zone") + "/raw")
+    return etl.catalog_raw_zone(spark, _raw(spark, data_dir), zone_folder(spark, "catalog_raw_zone", data_dir) + "/raw")
 
 
 def land_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all raw_lyrics rows as JSON Lines (null fields kept) and read them back."""
     raw = _raw(spark, data_dir)
-    path = run_folder(spark, "land_raw_records") + "/raw"
+    path = zone_folder(spark, "land_raw_records", data_dir) + "/raw"
     raw_zone.write_jsonl(raw, path, keep_nulls=True)
     return raw_zone.read_raw_zone(spark, path, raw.schema)
 
 
 def load_lyrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean into the processed zone, then rebuild table lyrics_data from it."""
-    root = run_folder(spark, "load_lyrics_table")
+    root = zone_folder(spark, "load_lyrics_table", data_dir)
     etl.clean_to_processed(_raw(spark, data_dir), root + "/processed")
-    return etl.load_lyrics_table(spark, root + "/processed", root + "/warehouse")
+    return etl.load_lyrics_table(spark, root + "/processed", root + "/table")
 
 
 def preview_lyrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +95,11 @@ def count_lyrics_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.count_rows(spark, f"{warehouse.LYRICS_DATABASE}.{warehouse.LYRICS_TABLE}")
 
 
-def compact_processed_zone(spark: SparkSession, data_dir: str, n_files: int = 1) -> DataFrame:
-    """Clean into the processed zone, then rewrite it in place as at most ``n_files`` files."""
-    path = run_folder(spark, "compact_processed_zone") + "/processed"
-    etl.clean_to_processed(_raw(spark, data_dir), path)
-    return warehouse.compact(spark, path, n_files)
+def compact_processed_zone(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Clean into the processed zone, then rewrite it in place as the fewest files with up to ``rows_per_file`` rows."""
+    path = zone_folder(spark, "compact_processed_zone", data_dir) + "/processed"
+    rows = etl.clean_to_processed(_raw(spark, data_dir), path).count()
+    return warehouse.compact(spark, path, max(1, -(-rows // rows_per_file)))
 
 
 def upsert_lyrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +110,7 @@ def upsert_lyrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lyrics_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, land, catalogue, clean and load; returns the analytics table."""
-    return etl.etl_end_to_end(spark, _inputs(spark, data_dir), run_folder(spark, "etl")).table
+    return etl.etl_end_to_end(spark, _inputs(spark, data_dir), zone_folder(spark, "etl", data_dir)).table
 
 
 # ---------------------------------------------------------------- fetch logs and ingest
@@ -173,12 +170,12 @@ def match_track_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text of the first lyrics container of every fetched page."""
-    return P.extract_page_text(spread(read_table(spark, data_dir, logs.PAGE_LOG)))
+    return P.extract_page_text(read_table(spark, data_dir, logs.PAGE_LOG))
 
 
 def extract_page_text_all_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text of every lyrics container of every fetched page."""
-    return P.extract_page_text(spread(read_table(spark, data_dir, logs.PAGE_LOG)), all_containers=True)
+    return P.extract_page_text(read_table(spark, data_dir, logs.PAGE_LOG), all_containers=True)
 
 
 def label_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +186,7 @@ def label_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build raw records for every target and land them in the raw zone as JSON Lines."""
     records, _ = etl.ingest_to_raw_zone(spark, _inputs(spark, data_dir),
-                                        run_folder(spark, "ingest_tracks") + "/raw")
+                                        zone_folder(spark, "ingest_tracks", data_dir) + "/raw")
     return records
 
 
@@ -345,7 +342,7 @@ def tfidf_keywords_per_album(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.tfidf_keywords_per_album(_clean(spark, data_dir))
 
 
-def search_lyrics_phrase(spark: SparkSession, data_dir: str, phrase: str = DEFAULT_PHRASE) -> DataFrame:
+def search_lyrics_phrase(spark: SparkSession, data_dir: str, phrase: str) -> DataFrame:
     """Cleaned rows containing a phrase as whole words."""
     return W.search_lyrics_phrase(_clean(spark, data_dir), phrase)
 

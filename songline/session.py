@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -21,30 +22,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it yields fewer partitions than that.
-
-    A small table stored as one row group is read by one task, which would then run all
-    per-row regex and parsing work alone. Large inputs already split into many partitions and
-    pass through unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder jobs write their zones and state into.
+    """The shared folder jobs write their zones and state into: the session's ``spark.checkpoint.dir``.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset (a local session)
-    does it fall back to a folder under the SQL warehouse and register it as the checkpoint dir.
+    Only a local session may go without that setting; it then uses a folder under its SQL warehouse.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_songline"
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -54,6 +42,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/songline/{job}/{uuid.uuid4().hex}"
 
 
+def zone_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which ``job`` keeps its zones for one data folder; each run replaces them."""
+    return f"{shared_root(spark)}/songline/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and drop its lineage.
 

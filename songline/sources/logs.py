@@ -1,8 +1,8 @@
 """Fetch logs: stored API answers and fetched pages, reduced to the current answer per key.
 
 A key may be fetched many times; the current answer is its row with the latest ``fetched_at``.
-The reduction is a hash aggregate with ``max_by``, so each map task keeps only its latest row per
-key before the shuffle: a key holding a third of all rows costs no more than any other.
+The reduction is an aggregate with ``max_by``: each map task sorts its rows by key and keeps only the
+latest of each before the shuffle, so a key holding a third of all rows costs no more than any other.
 """
 
 from __future__ import annotations

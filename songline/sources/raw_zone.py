@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from songline.schemas import RAW_RECORD
+from songline.sources.warehouse import create_database
 
 # Timestamps are written with microseconds (Spark's JSON default keeps milliseconds).
 JSON_WRITE_OPTIONS = {
@@ -14,6 +15,9 @@ JSON_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Fields that older files lack.
+YEAR_FIELDS = ("album_recorded_year", "album_release_year")
+
 # Rows per landed JSON Lines file before a source file is split over several writers.
 ROWS_PER_LANDED_FILE = 100_000
 
@@ -63,33 +67,32 @@ def landing_folders(source_file) -> tuple:
 
 
 def land_by_source_file(raw: DataFrame, root: str, record_schema: StructType = RAW_RECORD,
-                        keep_nulls: bool = False, rows_per_file: int = ROWS_PER_LANDED_FILE) -> int:
+                        rows_per_file: int = ROWS_PER_LANDED_FILE) -> int:
     """Land raw records as JSON Lines below ``root/day=DAY/file=NAME`` for each ``source_file``.
 
-    Rows are counted per source file first (a small aggregate over one column); each file's rows
-    are then hash-spread over ``ceil(rows / rows_per_file)`` writers. A normal file gets one
-    writer and one JSON Lines file; a file holding a large share of all rows is split over many
-    writers instead of landing on one task. With ``keep_nulls`` off, a file whose rows lack
-    years carries only five fields.
+    Every line holds all fields of the schema, nulls included; only in a file without any album year
+    both year fields are left out. Rows are counted per source file first (a small aggregate); each
+    file's rows are then dealt by hash to ``ceil(rows / rows_per_file)`` writers. A normal file gets
+    one writer and one JSON Lines file; one with a large share of all rows is split over many
+    writers instead of landing on one task. Zero rows write nothing.
     """
+    if raw.isEmpty():
+        return 0
     day, file_ = landing_folders("source_file")
     fields = [f.name for f in record_schema.fields]
-    per_file = raw.groupBy(F.col("source_file").alias("_file")).agg(F.count(F.lit(1)).alias("_rows"))
-    writers = F.ceil(F.col("_rows") / F.lit(rows_per_file))
+    years = [name for name in fields if name in YEAR_FIELDS]
+    per_file = raw.groupBy(F.col("source_file").alias("_file")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(F.coalesce(*years, F.lit(None))).alias("_dated"))
+    as_line = lambda names: F.to_json(F.struct(*names), {**JSON_WRITE_OPTIONS, "ignoreNullFields": "false"})
+    undated = [name for name in fields if name not in years]
     out = (raw.select("source_file", *fields)
               .join(per_file, F.col("source_file").eqNullSafe(F.col("_file")))
-              .withColumn("_writer", F.pmod(F.xxhash64(*fields), writers))
+              .withColumn("_writer", F.pmod(F.xxhash64(*fields), F.ceil(F.col("_rows") / F.lit(rows_per_file))))
               .repartition("source_file", "_writer")
-              .select(*fields, day, file_))
-    if out.isEmpty():
-        return 0
+              .select(F.when(F.col("_dated") > 0, as_line(fields)).otherwise(as_line(undated)).alias("value"), day, file_))
     written = Observation("landing")
     (out.observe(written, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .partitionBy("day", "file")
-        .options(**JSON_WRITE_OPTIONS)
-        .option("ignoreNullFields", "false" if keep_nulls else "true")
-        .json(root))
+        .write.mode("overwrite").partitionBy("day", "file").text(root))
     return int(written.get["rows"])
 
 
@@ -105,7 +108,8 @@ def schema_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def register_table(spark: SparkSession, table: str, path: str, schema: StructType) -> DataFrame:
-    """Publish a raw-zone folder as a catalog table over its JSON Lines files."""
+    """Publish a raw-zone folder as the catalog table ``database.table`` over its JSON Lines files."""
+    create_database(spark, table.split(".")[0])
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     return spark.catalog.createTable(table, path=path, source="json", schema=schema,
                                      recursiveFileLookup="true")

@@ -18,17 +18,16 @@ LYRICS_TABLE = "lyrics_data"
 LYRICS_DATABASE = "music_analysis_db"
 
 
-def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create a namespace if it is missing and make it the current one."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
-    spark.catalog.setCurrentDatabase(database)
+def create_database(spark: SparkSession, database: str) -> None:
+    """Create a namespace if it is missing; the session's current one stays."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
 
-def replace_table(spark: SparkSession, table: str, schema: StructType = CLEAN_RECORD) -> None:
-    """Drop any earlier ``table`` and create it empty with a fixed schema."""
+def replace_table(spark: SparkSession, table: str, location: str, schema: StructType = CLEAN_RECORD) -> None:
+    """Drop any earlier ``table`` and create it empty at ``location`` with a fixed schema."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, source="parquet", schema=schema)
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
+    spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
 
 
 def align_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
@@ -75,22 +74,21 @@ def count_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
 
-def load_table(spark: SparkSession, stage_path: str, table: str = LYRICS_TABLE,
-               database: str = LYRICS_DATABASE, database_location: str | None = None,
-               schema: StructType = CLEAN_RECORD) -> DataFrame:
-    """Rebuild ``database.table`` from a staged Parquet folder and return the table.
+def load_table(spark: SparkSession, stage_path: str, location: str, table: str = LYRICS_TABLE,
+               database: str = LYRICS_DATABASE, schema: StructType = CLEAN_RECORD) -> DataFrame:
+    """Rebuild ``database.table`` at ``location`` from a staged Parquet folder and return the table.
 
     The stage is resolved before the table is dropped, so a missing stage leaves the old table.
     """
     staged = stage(spark, stage_path)
-    create_database(spark, database, database_location)
+    create_database(spark, database)
     qualified = f"{database}.{table}"
-    replace_table(spark, qualified, schema)
+    replace_table(spark, qualified, location, schema)
     bulk_load(spark, staged, qualified)
     return spark.table(qualified)
 
 
-def compact(spark: SparkSession, path: str, n_files: int = 1) -> DataFrame:
+def compact(spark: SparkSession, path: str, n_files: int) -> DataFrame:
     """Rewrite a Parquet folder in place as at most ``n_files`` files with the same rows.
 
     The rows are first checkpointed, so the overwrite never reads the files it replaces.

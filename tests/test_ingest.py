@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 
+from pyspark.sql import functions as F
+
 from songline.operators import ingest as I
 from songline.operators.reports import ingest_outcome_by_target
 from songline.plans import etl
@@ -104,6 +107,42 @@ def test_resume_after_stop_lands_each_target_once(spark, scratch):
     assert resumed.columns == [f.name for f in INGEST_RECORD.fields]
 
 
+def test_resume_with_other_batches_and_more_targets(spark, scratch, monkeypatch):
+    artists = [(f"a{i}", 200, {"artists": {"items": [{"id": f"A{i}", "name": f"a{i}"}]}}, 0) for i in range(12)]
+    albums = [(f"A{i}", 200, {"items": [{"id": f"K{i}", "name": "Kite"}]}, 0) for i in range(12)]
+    tracks = [(f"K{i}", 200, {"items": [{"id": "t", "name": f"Song {i}"}]}, 0) for i in range(12)]
+    part = _inputs(spark, [(f"a{i}", "Kite") for i in range(6)], artists, albums, tracks, [])
+    full = part.with_targets(spark.createDataFrame([(f"a{i}", "Kite") for i in range(12)] + [("a1", None)], "artist_query string, album string"))
+    raw, state = f"{scratch}/raw", f"{scratch}/state"
+    etl.resume_ingest(spark, part, raw, state, n_batches=4, max_batches=2)
+
+    # A stop after a batch has landed and before its targets are recorded.
+    lit = F.lit
+    with monkeypatch.context() as stopped:
+        stopped.setattr(etl.F, "lit", lambda x: 1 / 0 if isinstance(x, str) and len(x) == 32 else lit(x))
+        try:
+            etl.resume_ingest(spark, part, raw, state, n_batches=3)
+        except ZeroDivisionError:
+            pass
+    resumed = etl.resume_ingest(spark, full, raw, state, n_batches=2)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, full.records().collect()))
+
+
+def test_upsert_keeps_its_buckets_and_splits_full_ones(spark, scratch):
+    rows = [(f"A{i % 3}", "K", f"t{i}", f"u{i}", f"x{i}", T0) for i in range(60)]
+    df = spark.createDataFrame(rows, "artist_name string, album_name string, track_title string, genius_url string, "
+                                     "lyrics string, landed_at timestamp")
+    etl.upsert_lyrics(spark, f"{scratch}/table", df, buckets=2, rows_per_file=10)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    table = etl.upsert_lyrics(spark, f"{scratch}/table", df, buckets=7, rows_per_file=10)
+    spark.conf.set(key, before)
+    assert table.count() == 60
+    assert len(glob.glob(f"{scratch}/table/buckets=2/bucket=0/*.parquet")) > 1
+    assert glob.glob(f"{scratch}/table/buckets=*") == [f"{scratch}/table/buckets=2"]
+
+
 def test_upsert_in_parts_equals_one_merge(spark, scratch):
     rows = [("A", "K", "t1", "u1", "old", T0), ("A", "K", "t1", "u1", "new", T0 + dt.timedelta(days=1)),
             ("A", "K", "t1", "u1", "b-tie", T0 + dt.timedelta(days=1)), (None, "K", "t2", None, "x", T0),

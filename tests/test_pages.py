@@ -106,3 +106,8 @@ def test_extraction_matches_brute_force_on_real_pages(spark, data_root, scale, e
     got = {(r.url, r.fetched_at): r.page_text for r in extract_page_text(pages, all_containers=every).collect()}
     want = {(r.url, r.fetched_at): _brute_force_text(r.html, every) for r in pages.collect()}
     assert got == want
+
+
+def test_text_after_an_unknown_section_is_kept():
+    page = '<div data-lyrics-container="true">a<![foo[x]]>b<![if x]>c</div>'
+    assert container_text(page) == "a\nb\nc"

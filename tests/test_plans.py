@@ -7,6 +7,7 @@ import pytest
 from songline.operators import clean as C
 from songline.operators import ingest as I
 from songline.operators import words as W
+from songline.plans import jobs
 from songline.sources import logs
 
 
@@ -26,6 +27,16 @@ def test_cleaning_scan_is_pruned_and_filtered(spark, data_dir):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_per_row_jobs_have_no_exchange(spark, data_dir):
+    for job in (jobs.word_counts_per_track, jobs.clean_lyrics_unicode, jobs.cleaning_loss_report):
+        assert "Exchange" not in _plan(job(spark, data_dir))
+
+
+def test_heavy_hitters_stay_out_of_python(spark, data_dir):
+    plan = _plan(jobs.approx_top_words(spark, data_dir))
+    assert "Python" not in plan and "Pandas" not in plan and "partial_approx_top_k" in plan
+
+
 def test_top_k_trims_groups_before_the_shuffle(spark, data_dir):
     clean = C.clean_lyrics(spark.read.parquet(f"{data_dir}/raw_lyrics.parquet"))
     plan = _plan(W.top_words_per_artist(clean))
