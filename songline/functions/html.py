@@ -44,6 +44,7 @@ class _ContainerText(HTMLParser):
         self.done = False
         self.skip = 0
         self.nodes: list[str] = []
+        self.starts: list[int] = []  # per container, how many nodes stood before it
         self.pending: list[str] = []
 
     def _flush(self):
@@ -59,6 +60,7 @@ class _ContainerText(HTMLParser):
             if tag == self.tag and any(k == self.attr and v == self.value for k, v in attrs):
                 self.depth = 1
                 self.found = True
+                self.starts.append(len(self.nodes))
             return
         if tag == self.tag:
             self.depth += 1
@@ -72,6 +74,7 @@ class _ContainerText(HTMLParser):
         if self.depth == 0 and tag == self.tag and any(k == self.attr and v == self.value for k, v in attrs):
             # An empty self-closed container: found, but it holds no text.
             self.found = True
+            self.starts.append(len(self.nodes))
             if not self.all_containers:
                 self.done = True
 
@@ -120,13 +123,35 @@ def container_text(html: str | None, tag: str = CONTAINER_TAG, attr: str = CONTA
     """Text of the first (or every) lyrics container of one page; None without a container."""
     if html is None:
         return None
+    parser = _parsed(html, tag, attr, value, all_containers)
+    if not parser.found:
+        return None
+    return sep.join(parser.nodes).strip()
+
+
+def _parsed(html: str, tag: str, attr: str, value: str, all_containers: bool) -> _ContainerText:
     parser = _ContainerText(tag, attr, value, all_containers)
     parser.feed(html)
     parser.close()
     parser._flush()
-    if not parser.found:
-        return None
-    return sep.join(parser.nodes).strip()
+    return parser
+
+
+def later_text(html: str | None, tag: str = CONTAINER_TAG, attr: str = CONTAINER_ATTR, value: str = CONTAINER_VALUE,
+               sep: str = "\n") -> tuple[int, str]:
+    """How many lyrics containers a page has, and the text of all after the first."""
+    parser = _parsed(html or "", tag, attr, value, True)
+    return len(parser.starts), sep.join(parser.nodes[parser.starts[1]:] if len(parser.starts) > 1 else []).strip()
+
+
+def page_splits(html) -> Column:
+    """Struct column ``(containers, lost_text)`` of what reading only the first container leaves out."""
+
+    @F.pandas_udf("containers int, lost_text string")
+    def _split(pages: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([later_text(h if isinstance(h, str) else None) for h in pages], columns=["containers", "lost_text"])
+
+    return _split(F.col(html) if isinstance(html, str) else html)
 
 
 def page_text(html, all_containers: bool = False, tag: str = CONTAINER_TAG, attr: str = CONTAINER_ATTR,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from songline.operators.clean import clean_lyrics
 from songline.operators.ingest import IngestInputs
+from songline.operators.sections import lyrics_version_history
 from songline.schemas import CLEAN_RECORD, INGEST_RECORD, RAW_RECORD
 from songline.session import cut_lineage, epoch_micros
 from songline.sources import raw_zone, warehouse
@@ -206,3 +207,15 @@ def upsert_lyrics(spark: SparkSession, path: str, updates: DataFrame, buckets: i
     (dealt.repartition("bucket", "_file").drop("_files", "_file").write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic").partitionBy(*place).parquet(path))
     return spark.read.parquet(path).drop(*place)
+
+
+# ---------------------------------------------------------------- history
+
+def extend_history(spark: SparkSession, path: str, landed: DataFrame) -> DataFrame:
+    """Add cleaned rows (with ``landed_at``) to the history at ``path`` and return all versions.
+
+    The table keeps one text per track and landing, so files may land late and in any order; which
+    landings open a new version is worked out when it is read.
+    """
+    landed.groupBy(*UPSERT_KEY, "landed_at").agg(F.min("lyrics").alias("lyrics")).write.mode("append").parquet(path)
+    return lyrics_version_history(spark.read.parquet(path))

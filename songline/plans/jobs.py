@@ -14,14 +14,17 @@ from songline.operators import emotion as E
 from songline.operators import ingest as I
 from songline.operators import pages as P
 from songline.operators import records as R
+from songline.operators import refetch as RF
 from songline.operators import reports as RP
+from songline.operators import sections as SC
 from songline.operators import similarity as S
 from songline.operators import sketches as K
 from songline.operators import tags as TG
+from songline.operators import vocabulary as V
 from songline.operators import words as W
 from songline.plans import etl
 from songline.schemas import RAW_RECORD, RAW_ZONE_COLUMNS
-from songline.session import read_table, run_folder, zone_folder
+from songline.session import cut_lineage, read_table, run_folder, zone_folder
 from songline.sources import logs, raw_zone, warehouse
 
 
@@ -196,6 +199,35 @@ def resume_ingest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.resume_ingest(spark, _inputs(spark, data_dir), root + "/raw", root + "/state")
 
 
+def page_container_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages whose lyrics span several containers, with the text after the first."""
+    return RF.page_container_splits(logs.latest_page_fetch(spark, data_dir))
+
+
+def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RF.all_fetches(*(read_table(spark, data_dir, name) for name in (logs.PAGE_LOG, logs.REFETCH_LOG)))
+
+
+def stale_page_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen pages whose current fetch failed although another one succeeded."""
+    return RF.stale_page_refetch_list(_inputs(spark, data_dir, False).matches(), _fetches(spark, data_dir))
+
+
+def next_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searches, listings and pages that the targets need and nobody has a usable answer for."""
+    return RF.next_ingest_requests(_inputs(spark, data_dir, False), _fetches(spark, data_dir))
+
+
+def repair_failed_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingested records with lyrics that a later retry run recovered, landed in the raw zone."""
+    inputs = _inputs(spark, data_dir)
+    refetches = read_table(spark, data_dir, logs.REFETCH_LOG)
+    records = cut_lineage(RF.repair_failed_lyrics(inputs.matches(), inputs.pages, refetches))
+    path = zone_folder(spark, "repair_failed_lyrics", data_dir) + "/raw"
+    landed = raw_zone.write_jsonl(records, path)
+    return raw_zone.read_raw_zone(spark, path, records.schema) if landed else records
+
+
 # ---------------------------------------------------------------- reports
 
 def response_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,6 +332,23 @@ def repeated_lines_per_track(spark: SparkSession, data_dir: str) -> DataFrame:
     return TG.repeated_lines_per_track(_raw(spark, data_dir))
 
 
+def split_lyrics_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged sections of every kept record with their cleaned text."""
+    return SC.split_lyrics_sections(_raw(spark, data_dir))
+
+
+def lyrics_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of every script in each artist's raw lyrics, over both raw zones."""
+    world = read_table(spark, data_dir, "raw_lyrics_world").select(*RAW_ZONE_COLUMNS)
+    return SC.lyrics_language_mix(_raw(spark, data_dir).unionByName(world))
+
+
+def lyrics_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of each track's cleaned lyrics, kept as a table that later landings extend."""
+    landed = C.clean_lyrics(_raw(spark, data_dir), extra_columns=("landed_at",))
+    return etl.extend_history(spark, run_folder(spark, "lyrics_version_history"), landed)
+
+
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters the ASCII cleaner deletes, per kept record."""
     return TG.cleaning_loss_report(_raw(spark, data_dir))
@@ -342,6 +391,16 @@ def tfidf_keywords_per_album(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.tfidf_keywords_per_album(_clean(spark, data_dir))
 
 
+def vocabulary_growth_per_album(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and accumulated words of each album over its artist's career."""
+    return V.vocabulary_growth_per_album(_raw(spark, data_dir), _clean(spark, data_dir))
+
+
+def lyric_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring themes of the cleaned lyrics and their share of each album."""
+    return V.lyric_themes(_clean(spark, data_dir))
+
+
 def search_lyrics_phrase(spark: SparkSession, data_dir: str, phrase: str) -> DataFrame:
     """Cleaned rows containing a phrase as whole words."""
     return W.search_lyrics_phrase(_clean(spark, data_dir), phrase)

@@ -20,6 +20,8 @@ RESPONSE_LOGS = (
     "song_search_responses",
 )
 PAGE_LOG = "fetched_pages"
+# Later retry runs over the same pages.
+REFETCH_LOG = "page_refetches"
 
 # Reference SQL (DuckDB): current answer per (log, key) with the number of fetches.
 LATEST_RESPONSE_PER_KEY_SQL = "SELECT source, request_key, CAST(status AS INTEGER) AS status, body, fetched_at, fetches FROM (" \
