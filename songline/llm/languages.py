@@ -140,9 +140,16 @@ def train(docs: DataFrame, language: str = "lang", key: str = "doc_id", text: st
     """
     rows = docs.select(F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text"))
     rows = rows.filter("text is not null and language is not null")
-    each = max(1, documents // max(1, rows.select("language").distinct().count()))
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("key"), "key"))
-    chosen = rows.select("key", "language").withColumn("place", place).filter(F.col("place") <= each).select("key").distinct()
+    frequent = (rows.groupBy("language").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "language").limit(documents)
+                    .collect())
+    each = max(1, documents // max(1, len(frequent)))
+    known = docs.sparkSession.createDataFrame(frequent, "language string, n long")
+    # A first cut by the hash leaves about twice the rows wanted, whatever their number was.
+    draw = F.shiftrightunsigned(F.xxhash64("key"), 11) / float(1 << 53)
+    drawn = rows.select("key", "language", draw.alias("draw")).join(F.broadcast(known), "language").filter(F.col("draw") * F.col("n") <= 2 * each)
+    place = F.row_number().over(Window.partitionBy("language").orderBy("draw", "key"))
+    # At most as many keys as documents may be used, so they can go to every task.
+    chosen = F.broadcast(drawn.withColumn("place", place).filter(F.col("place") <= each).select("key").distinct())
     sampled = rows.join(chosen, "key", "left_semi").select("language", "text", F.xxhash64("key").alias("place"))
     sample = sample_features(sampled).toPandas()
     # Spark returns rows in any order; the model must not depend on it.
