@@ -10,6 +10,8 @@ it backwards, so together they cover every line of a repeated passage, however l
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,13 +50,17 @@ def runs(numbered: DataFrame, min_words: int) -> DataFrame:
                          F.col("run.least.hash").alias("mark"), F.col("run.least.line").alias("mark_line")))
 
 
-def later_copies(found: DataFrame) -> DataFrame:
-    """``(key, first, last, from, to)``: runs whose lines stood in an earlier document or earlier in their own."""
+def later_copies(found: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``(key, first, last, from, to)``: runs whose lines stood in an earlier document or earlier in their own.
+
+    The first places are stored before the runs look them up. The lookup is then a plain join, and
+    Spark can split the runs of a passage that stands in a large share of all documents.
+    """
     place = F.struct("key", "mark_line")
     repeated = (found.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b"))
                      .filter("a != b").select("mark"))
     tried = found.join(repeated, "mark", "left_semi").drop("mark", "mark_line")
-    origins = tried.groupBy("side", "content").agg(F.min(F.struct("key", "first")).alias("origin"))
+    origins = store(tried.groupBy("side", "content").agg(F.min(F.struct("key", "first")).alias("origin")), "origins")
     return (tried.join(origins, ["side", "content"]).filter(F.struct("key", "first") > F.col("origin"))
                  .select("key", "first", "last", "from", "to"))
 
@@ -84,7 +90,7 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
     """
     with stored_tables(docs.sparkSession, "repeated-lines") as store:
         found = store(runs(lines(docs, key, text), min_words), "runs")
-        return cut_lineage(merged(later_copies(found)))
+        return cut_lineage(merged(later_copies(found, store)))
 
 
 def remove_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
