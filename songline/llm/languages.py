@@ -146,7 +146,8 @@ def train(docs: DataFrame, language: str = "lang", key: str = "doc_id", text: st
     known = docs.sparkSession.createDataFrame(frequent, "language string, n long")
     # A first cut by the hash leaves about twice the rows wanted, whatever their number was.
     draw = F.shiftrightunsigned(F.xxhash64("key"), 11) / float(1 << 53)
-    drawn = rows.select("key", "language", draw.alias("draw")).join(F.broadcast(known), "language").filter(F.col("draw") * F.col("n") <= 2 * each)
+    drawn = (rows.select("key", "language", draw.alias("draw")).join(F.broadcast(known), "language")
+                 .filter(F.col("draw") * F.col("n") <= 2 * each))
     place = F.row_number().over(Window.partitionBy("language").orderBy("draw", "key"))
     # At most as many keys as documents may be used, so they can go to every task.
     chosen = F.broadcast(drawn.withColumn("place", place).filter(F.col("place") <= each).select("key").distinct())

@@ -42,7 +42,8 @@ def runs(numbered: DataFrame, min_words: int) -> DataFrame:
              "backwards": by_key.orderBy("end").rangeBetween(1 - min_words, 0)}
     looked_at = numbered.withColumn("end", F.col("start") + F.col("words")).select("key", *[F.struct(
         F.lit(side).alias("side"), F.min("line").over(frame).alias("first"), F.max("line").over(frame).alias("last"),
-        F.min("start").over(frame).alias("from"), F.max("end").over(frame).alias("to"), F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
+        F.min("start").over(frame).alias("from"), F.max("end").over(frame).alias("to"),
+        F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
         F.min(F.struct("hash", "line")).over(frame).alias("least")).alias(side) for side, frame in sides.items()])
     found = looked_at.select("key", F.explode(F.array(*sides)).alias("run"))
     return (found.filter(F.col("run.to") - F.col("run.from") >= min_words)

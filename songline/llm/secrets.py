@@ -121,7 +121,8 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: i
                     total.update(found)
         rows = [(a, b, label, n) for label, total in enumerate(counts) for (a, b), n in count_pairs(total).items()]
         yield pa.RecordBatch.from_pylist([dict(zip("abln", row)) for row in rows],
-                                         pa.schema([("a", pa.string()), ("b", pa.string()), ("l", pa.int32()), ("n", pa.int64())]))
+                                         pa.schema([("a", pa.string()), ("b", pa.string()), ("l", pa.int32()),
+                                                    ("n", pa.int64())]))
 
     chosen = docs.select(F.col(key).alias("key")).orderBy(F.xxhash64("key"), "key").limit(documents).distinct()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("text is not null")
