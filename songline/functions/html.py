@@ -149,7 +149,8 @@ def page_splits(html) -> Column:
 
     @F.pandas_udf("containers int, lost_text string")
     def _split(pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([later_text(h if isinstance(h, str) else None) for h in pages], columns=["containers", "lost_text"])
+        found = [later_text(h if isinstance(h, str) else None) for h in pages]
+        return pd.DataFrame(found, columns=["containers", "lost_text"])
 
     return _split(F.col(html) if isinstance(html, str) else html)
 

@@ -38,7 +38,8 @@ def stale_page_refetch_list(matches: DataFrame, fetches: DataFrame) -> DataFrame
     wanted = fetches.join(chosen, "url", "left_semi")
     labelled = label_page_outcomes(wanted.withColumnRenamed("turn", "fetches"))
     ok = F.when(F.col("outcome") == "ok", F.col("fetched_at"))
-    return (labelled.groupBy("url").agg(F.max_by(F.struct("outcome", "fetched_at"), "fetches").alias("now"), F.max(ok).alias("last_ok_at"))
+    return (labelled.groupBy("url")
+                    .agg(F.max_by(F.struct("outcome", "fetched_at"), "fetches").alias("now"), F.max(ok).alias("last_ok_at"))
                     .filter((F.col("now.outcome") != "ok") & F.col("last_ok_at").isNotNull())
                     .select("url", "now.outcome", F.col("now.fetched_at").alias("failed_at"), "last_ok_at"))
 
@@ -58,7 +59,8 @@ def next_ingest_requests(inputs: IngestInputs, fetches: DataFrame) -> DataFrame:
     for source, (needs, key, answers) in bodies.items():
         usable = answered() & parse_body("body").isNotNull()
         parts.append((source, needs, key, answers.select("request_key", usable.alias("usable"))))
-    parts.append(("fetched_pages", matches, "url", current_pages.select(F.col("url").alias("request_key"), answered().alias("usable"))))
+    usable_pages = current_pages.select(F.col("url").alias("request_key"), answered().alias("usable"))
+    parts.append(("fetched_pages", matches, "url", usable_pages))
     rows = []
     for source, needs, key, known in parts:
         needed = (needs.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("request_key"))

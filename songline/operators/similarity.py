@@ -90,7 +90,8 @@ def near_duplicate_lyrics(latest: DataFrame, min_jaccard: float = NEAR_DUPLICATE
     x, y = (pages.select(F.col("id").alias(k), F.col("url").alias(f"{k}_url")) for k in ("a", "b"))
     equal = (x.join(y, x["a"] == y["b"]).filter("a_url < b_url")
               .select(F.col("a_url").alias("url_a"), F.col("b_url").alias("url_b"), F.lit(1.0).alias("jaccard")))
-    return equal.union(similar.join(x, "a").join(y, "b").select(F.least("a_url", "b_url"), F.greatest("a_url", "b_url"), "jaccard"))
+    other = similar.join(x, "a").join(y, "b").select(F.least("a_url", "b_url"), F.greatest("a_url", "b_url"), "jaccard")
+    return equal.union(other)
 
 
 # ---------------------------------------------------------------- duplicate clusters
