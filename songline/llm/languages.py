@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -92,14 +91,18 @@ def shares(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit(sample: pd.DataFrame) -> Model:
+def fit(sample: pa.Table) -> Model:
     """Weights by follow-the-regularised-leader, then the temperature, from a sample's features."""
-    languages = sorted(set(sample["language"]))
+    labels = sample["language"].to_pylist()
+    languages = sorted(set(labels))
     size, k = 1 << FEATURE_BITS, len(languages)
     if not k:
         return Model([], np.zeros((0, size), np.float32), np.zeros(0), 1.0)
-    rows = [(languages.index(l), np.asarray(f), np.asarray(x, float))
-            for l, f, x in sample[["language", "feature", "frequency"]].itertuples(index=False)]
+    # Views into two long arrays; as Python lists, the sample would take many times the memory.
+    lists = [pa.concat_arrays(sample[name].chunks) for name in ("feature", "frequency")]
+    ends = np.cumsum(lists[0].value_lengths().to_numpy())[:-1]
+    parts = [np.split(column.flatten().to_numpy(), ends) for column in lists]
+    rows = list(zip(map(languages.index, labels), *parts))
     seen = np.bincount(np.concatenate([f for _, f, _ in rows]), minlength=size)
     idf = np.log((1 + len(rows)) / (1 + seen)) + 1
     learned = [row for i, row in enumerate(rows) if i % CALIBRATION_EVERY] or rows
@@ -152,9 +155,8 @@ def train(docs: DataFrame, language: str = "lang", key: str = "doc_id", text: st
     # At most as many keys as documents may be used, so they can go to every task.
     chosen = F.broadcast(drawn.withColumn("place", place).filter(F.col("place") <= each).select("key").distinct())
     sampled = rows.join(chosen, "key", "left_semi").select("language", "text", F.xxhash64("key").alias("place"))
-    sample = sample_features(sampled).toPandas()
     # Spark returns rows in any order; the model must not depend on it.
-    return fit(sample.sort_values("place"))
+    return fit(sample_features(sampled).toArrow().sort_by("place"))
 
 
 def predict(texts: list[str | None], model: Model, letters: np.ndarray) -> tuple[list[str], np.ndarray]:
