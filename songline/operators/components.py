@@ -20,8 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = (F.col(f"`{name}`") for name in edges.columns)
     ends = edges.filter(a.isNotNull() & b.isNotNull())
-    pairs = cut_lineage(ends.select(a.alias("node"), b.alias("other"))
-                            .union(ends.select(b.alias("node"), a.alias("other"))).distinct())
+    # Both directions from one row, so that the edges are computed once.
+    both = F.array(F.struct(a.alias("node"), b.alias("other")), F.struct(b.alias("node"), a.alias("other")))
+    pairs = cut_lineage(ends.select(F.inline(both)).distinct())
     known = cut_lineage(pairs.groupBy("node").agg(F.min(F.least("node", "other")).alias("to")))
     while True:
         seen = (pairs.join(known.select(F.col("node").alias("other"), F.col("to").alias("offer")), "other")
