@@ -15,16 +15,24 @@ from songline.llm.languages import UNDETERMINED, held_out, identify_languages, t
 from songline.llm.repeated_lines import remove_repeated_runs
 from songline.llm.simhash import near_duplicates
 from songline.llm.token_counts import tokenizer_file
-from songline.session import read_table, run_folder, stored_tables
+from songline.session import cut_lineage, read_table, run_folder, stored_tables
 
 # Least probability of the likeliest language; below it, none fits the text.
 MIN_LANGUAGE_SCORE = 0.35
+# Most document ids that are sent to every task, about 10 MB.
+SENT_IDS = 500_000
 TOKENIZER = "byte_bpe_50k.json"
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among those dropped."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose ``doc_id`` is not among those dropped.
+
+    As long as the dropped ids are few enough to send to every task, the texts needn't be shuffled.
+    """
+    ids = cut_lineage(dropped.select("doc_id").distinct())
+    if ids.count() <= SENT_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
