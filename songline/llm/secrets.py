@@ -3,7 +3,8 @@
 Three patterns find secrets that are introduced by a name or have a known shape. Other long runs of
 letters and digits are judged by two character Markov models, one of random strings and one of
 ordinary words and identifiers: a run is reported when the first makes it likelier by a clear margin
-per character. Both models are counted from labelled samples: what the patterns find and generated
+per character, and so is each stretch of a run, as a key may stand in a path or after a name. Both
+models are counted from labelled samples: what the patterns find and generated
 random strings on one side, the other words of a bounded sample of documents on the other.
 """
 
@@ -15,6 +16,8 @@ import re
 import string
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +39,8 @@ RANDOM = "random"
 ASSIGNED = ("passw", "secret", "token", "api")
 
 SYMBOLS = string.ascii_letters + string.digits + "+/_=-"
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST_RUN = 20
+RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_RUN},}}")
 WORD = re.compile(r"[A-Za-z0-9+/_=-]{3,}")
 ALPHABETS = ("0123456789abcdef", string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/",
              string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits)
@@ -45,6 +49,8 @@ TRAINING_DOCUMENTS = 5000
 GENERATED_STRINGS = 4000
 # Least mean log-likelihood ratio per character, in nats.
 MIN_RATIO = 1.2
+# A stretch ends where the text after it has lost so many nats.
+MAX_LOSS = 10.0
 
 Span = tuple[int, int, str]
 
@@ -107,6 +113,36 @@ def mean_ratio(run: str, table: dict[tuple[str, str], float]) -> float:
     return sum(map(table.__getitem__, zip("^" + run, run))) / len(run)
 
 
+def random_stretches(run: str, table: dict[tuple[str, str], float],
+                     min_ratio: float = MIN_RATIO) -> Iterator[tuple[int, int]]:
+    """Where a run is random: all of it, or else the stretches that are, widened to whole words.
+
+    Characters count by how far their ratio exceeds half of ``min_ratio``. A stretch begins and ends
+    where its sum is largest.
+    """
+    if mean_ratio(run, table) >= min_ratio:
+        yield 0, len(run)
+        return
+    middle = min_ratio / 2
+    start = end = reach = 0
+    total = best = 0.0
+    for at, pair in enumerate(chain(zip("^" + run, run), [None]), 1):
+        total += table[pair] - middle if pair else -inf
+        if total > best:
+            best, end = total, at
+        elif total <= 0 or best - total > MAX_LOSS:
+            if end > reach and best >= middle * max(end - start, LEAST_RUN):
+                start = max(start, reach)
+                while start > reach and run[start - 1].isalnum():
+                    start -= 1
+                while end < len(run) and run[end].isalnum():
+                    end += 1
+                if end - start >= LEAST_RUN:
+                    yield start, end
+                    reach = end
+            start, total, best = at, 0.0, 0.0
+
+
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int = TRAINING_DOCUMENTS) -> dict:
     """Pair ratios from up to ``documents`` rows, chosen by a hash of their key.
 
@@ -133,10 +169,14 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: i
 
 
 def find_spans(text: str, table: dict, min_ratio: float = MIN_RATIO) -> list[Span]:
-    """All spans of a text by start, then kind: those of the patterns and random runs apart from them."""
+    """All spans of a text by start, then kind: those of the patterns and random stretches between them."""
     known = known_spans(text)
-    more = [(*m.span(), RANDOM) for m in RUN.finditer(text)
-            if mean_ratio(m[0], table) >= min_ratio and not any(a < m.end() and m.start() < b for a, b, _ in known)]
+    more: list[Span] = []
+    at = 0
+    for start, end, _ in [*sorted(known), (len(text), len(text), "")]:
+        for m in RUN.finditer(text, at, max(at, start)):
+            more += [(m.start() + a, m.start() + b, RANDOM) for a, b in random_stretches(m[0], table, min_ratio)]
+        at = max(at, end)
     order = [*KINDS, RANDOM]
     return sorted(known + more, key=lambda span: (span[0], order.index(span[2])))
 
