@@ -2,7 +2,7 @@
 
 Patterns are matched against a text's words in lower case, joined by single spaces, so "GPL-3.0"
 reads "gpl 3 0". A line in brackets names a keyword: the rules below it are tried only on texts
-that hold it. Earlier rules outrank later ones.
+that hold it, so it has to be part of the notices that they match. Earlier rules outrank later ones.
 """
 
 SIGNATURES = r"""
@@ -78,21 +78,23 @@ hpnd               permission to use copy modify and distribute this software an
 ntp                permission to use copy modify and distribute this software and its documentation for any purpose with or without fee is hereby granted
 postgresql         permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement
 [mit license]
-mit-0              mit no attribution license
 mit                (?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?mit license
 mit                the mit license mit
 mit-modern         modern mit license
 [mit]
+mit-0              mit no attribution license
 mit-0              mit no attribution
 mit                mit licen[cs]ed
 mit                license mit
 mit                expat mit
 [expat]
 mit                expat license
-[redistribution and use in source and binary forms]
+[all advertising materials]
 bsd-4-clause       all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+[endorse or promote products]
 bsd-3-clause       neither the names? of .{1,120}? nor the names of (?:its|their|the) contributors may be used to endorse or promote products
 bsd-3-clause       may not be used to endorse or promote products derived from this software without specific prior written permission
+[redistribution and use in source and binary forms]
 bsd-2-clause       redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
 [bsd]
 bsd-3-clause-clear  bsd 3 clause clear
@@ -231,8 +233,9 @@ polyform-small-business-1.0.0  polyform small business license
 [zlib]
 zlib-acknowledgement  zlib libpng license with acknowledgement
 zlib               zlib(?: libpng)? license
-[libpng]
+[png reference]
 libpng-2.0         png reference library license version 2
+[libpng]
 libpng             libpng license
 [altered source versions]
 zlib               altered source versions must be plainly marked as such
@@ -245,6 +248,7 @@ ssleay             original ssleay license
 python-2.0         python software foundation license (?:v|version )?2
 psf-2.0            psf license agreement for python
 python-2.0         python license
+[cnri]
 cnri-python        cnri open source license agreement
 [php]
 php-3.01           php license (?:v|version )?3 01
@@ -259,6 +263,7 @@ ofl                (?:sil )?open font license
 afl-3.0            academic free license (?:v|version )?3 0
 afl-2.1            academic free license (?:v|version )?2 1
 afl                academic free license
+[educational community]
 ecl-2.0            educational community license (?:v|version )?2 0
 [open software license]
 osl-3.0            open software license (?:v|version )?3 0
@@ -299,6 +304,7 @@ mulanpsl-1.0       mulan permissive software license
 upl-1.0            universal permissive license(?: (?:v|version )?1 0)?
 [reciprocal]
 rpl-1.5            reciprocal public license (?:v|version )?1 5
+[realnetworks]
 rpsl-1.0           realnetworks public source license
 [ibm]
 ipl-1.0            ibm public license(?: (?:v|version )?1 0)?
@@ -344,7 +350,7 @@ lal-1.3            free art license (?:v|version )?1 3
 lal                free art license
 [hippocratic]
 hippocratic-2.1    hippocratic license(?: (?:v|version )?2 1)?
-[json]
+[for good not evil]
 json               the software shall be used for good not evil
 [curl]
 curl               curl license
@@ -354,7 +360,7 @@ info-zip           info zip license
 imagemagick        imagemagick license
 [freetype]
 ftl                freetype (?:project )?license
-[ijg]
+[independent jpeg]
 ijg                independent jpeg group s? ?software
 [solderpad]
 shl-2.1            solderpad hardware license (?:v|version )?2 1

@@ -28,6 +28,27 @@ def test_notices():
     assert labels("Er kam mit Lizenz und summit licenses") == ""
 
 
+def notice(pattern):
+    """A text that a rule matches: the first of all alternatives, with what is optional."""
+    text, groups = pattern.removeprefix("(?<= )(?:").removesuffix(")(?= )").replace(".{1,120}?", "x").replace(r"\d", "1"), 1
+    while groups:
+        text, groups = re.subn(r"\(\?:([^()|]*)(?:\|[^()]*)?\)[?*]?", r"\1", text)
+    return re.sub(r"(.)\?", r"\1", re.sub(r"\[(.)[^]]*\]\+?", r"\1", text))
+
+
+def test_a_notice_of_each_rule_alone_is_found():
+    for keyword, group in RULES.items():
+        for rule in group:
+            text = notice(rule.pattern.pattern.decode())
+            assert rule.pattern.search(f" {text} ".encode()), text
+            assert keyword.decode() in f" {text} ", text
+            assert scan(text, RULES, {})["labels"], text
+    assert labels("Educational Community License, Version 2.0") == "ecl-2.0"
+    assert labels("RealNetworks Public Source License") == "rpsl-1.0"
+    assert labels("The Software shall be used for Good, not Evil.") == "json"
+    assert labels("based in part on the Independent JPEG Group's software") == "ijg"
+
+
 def test_only_the_outermost_and_highest_ranked_detection_stays():
     found = scan("the GNU Affero General Public License version 3 or any later version", RULES, PHRASES)["detections"]
     assert [d["label"] for d in found] == ["agpl-3.0-or-later"]
