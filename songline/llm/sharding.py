@@ -61,12 +61,30 @@ def curve_index(coordinates: Column, dimensions: int, bits: int) -> Column:
     return F.aggregate(F.array(*[F.lit(b) for b in reversed(range(bits))]), start, step, lambda s: s["index"])
 
 
-def sortable(docs: DataFrame, column: str) -> Column:
-    """A number in the order of a column's values; of a string, its first six bytes."""
+def string_bounds(docs: DataFrame, column: str, shares: list[float]) -> list[str]:
+    """The values of a string column up to which the given shares of its rows reach; none without values.
+
+    Distinct values are counted, sorted in ranges and their counts added up, so whole values count,
+    however long a start they share.
+    """
+    counts = docs.select(F.col(column).alias("value")).dropna().groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    ranges = cut_lineage(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()))
+    before = ranges.groupBy("range").agg(F.sum("n").alias("n")).select(
+        "range", (F.sum("n").over(Window.orderBy("range")) - F.col("n")).alias("before"))
+    total = ranges.agg(F.sum("n")).first()[0]
+    if not total:
+        return []
+    reached = F.col("before") + F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    sums = ranges.join(F.broadcast(before), "range").select("value", reached.alias("reached"))
+    return list(sums.agg(*[F.min(F.when(F.col("reached") >= share * total, F.col("value"))).alias(f"b{i}")
+                           for i, share in enumerate(shares)]).first())
+
+
+def range_bounds(docs: DataFrame, column: str, shares: list[float]) -> list:
+    """Bounds of ranges of about equal row counts; none for a column without values."""
     if isinstance(docs.schema[column].dataType, StringType):
-        start = F.rpad(F.hex(F.substring(F.encode(column, "utf-8"), 1, 6)), 12, "0")
-        return F.conv(start, 16, 10).cast("long")
-    return F.col(column)
+        return string_bounds(docs, column, shares)
+    return docs.agg(F.percentile_approx(column, shares)).first()[0] or []
 
 
 def range_number(value: Column, bounds: list) -> Column:
@@ -81,10 +99,8 @@ def range_number(value: Column, bounds: list) -> Column:
 def curve_cells(docs: DataFrame, dimensions: list[str], bits: int = GRID_BITS) -> Column:
     """Index on the curve of each row's cell; nulls and values in the lowest range share a coordinate."""
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = docs.agg(*[F.percentile_approx(sortable(docs, c), shares).alias(f"b{i}")
-                        for i, c in enumerate(dimensions)]).first()
-    coordinates = [range_number(sortable(docs, c), found) if found else F.lit(0)
-                   for c, found in zip(dimensions, bounds)]
+    bounds = [range_bounds(docs, c, shares) for c in dimensions]
+    coordinates = [range_number(F.col(c), found) if found else F.lit(0) for c, found in zip(dimensions, bounds)]
     return curve_index(F.array(*coordinates), len(dimensions), bits)
 
 

@@ -7,7 +7,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from songline.llm.sharding import curve_index, hilbert_shards, write_shards
+from songline.llm.sharding import curve_index, hilbert_shards, string_bounds, write_shards
 
 
 def test_the_curve_visits_each_cell_once_by_single_steps(spark):
@@ -34,6 +34,18 @@ def test_shards_are_even_gapless_and_narrow(spark, scratch):
     assert spark.read.parquet(f"{scratch}/shards").count() == 3000 and len(glob.glob(f"{scratch}/shards/shard=*")) == 16
 
 
+def test_shards_are_narrow_in_strings_with_a_common_start(spark):
+    site = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(50))
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.pmod(F.xxhash64("id"), F.lit(1000)).alias("a"),
+                                    F.format_string("https://site%02d.org", site).alias("b"), site.alias("site"))
+    bounds = string_bounds(docs, "b", [0.25, 0.5, 0.75])
+    ordered = sorted(r.b for r in docs.collect())
+    assert bounds == [ordered[749], ordered[1499], ordered[2249]]
+    placed = hilbert_shards(docs, ["a", "b"], {"at": F.col("site")}, shards=16)
+    widths = placed.groupBy("shard").agg((F.max("at") - F.min("at")).alias("width")).collect()
+    assert sum(r.width for r in widths) / 16 < 25
+
+
 def test_odd_rows(documents, odd_rows):
     placed = hilbert_shards(documents(odd_rows), ["source", "lang", "n_chars"], {"size": F.octet_length("text")}, shards=4)
     assert sorted(r.doc_id for r in placed.collect()) == sorted(i for i, _ in odd_rows)
