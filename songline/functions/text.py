@@ -68,6 +68,11 @@ def trim_text(text) -> Column:
     return F.trim(_col(text))
 
 
+def strip_whitespace(text) -> Column:
+    """Remove white space of any kind, Unicode's included, at both ends."""
+    return F.regexp_replace(_col(text), r"(?U)\A\s+|(?<!\s)\s+\z", "")
+
+
 def tagged_body(text, max_chars: int = MAX_LYRICS_CHARS) -> Column:
     """The text after the cap, lower-casing and tag removal: the part of cleaning before deletion."""
     return strip_section_tags(lowercase_text(strip_preamble(text, max_chars)))

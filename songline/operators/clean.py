@@ -25,14 +25,14 @@ WHERE lyrics IS NOT NULL AND instr(lyrics, '[') > 0
 
 # Reference SQL (DuckDB) for the Unicode cleaner: word characters are letters, letter numbers,
 # marks, decimal digits, connector punctuation and join controls; White_Space is listed by hand.
-_UNICODE_SPACE = r"\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+UNICODE_SPACE = r"\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 CLEAN_LYRICS_UNICODE_SQL = r"""
 SELECT artist AS artist_name, album AS album_name, track_title, genius_url,
        trim(regexp_replace(regexp_replace(regexp_replace(
            lower(substr(lyrics, instr(lyrics, '['), 100000)),
            '\[[^\]]*\]', '', 'g'),
-           '[^\pL\p{Nl}\p{Mn}\p{Me}\p{Mc}\p{Nd}\p{Pc}\x{200C}\x{200D}''""" + _UNICODE_SPACE + r"""]', '', 'g'),
-           '[""" + _UNICODE_SPACE + r"""]+', ' ', 'g')) AS lyrics
+           '[^\pL\p{Nl}\p{Mn}\p{Me}\p{Mc}\p{Nd}\p{Pc}\x{200C}\x{200D}''""" + UNICODE_SPACE + r"""]', '', 'g'),
+           '[""" + UNICODE_SPACE + r"""]+', ' ', 'g')) AS lyrics
 FROM raw_lyrics
 WHERE lyrics IS NOT NULL AND instr(lyrics, '[') > 0
 """

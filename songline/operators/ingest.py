@@ -24,6 +24,7 @@ from songline.constants import (ALBUM_GROUP, LISTING_LIMIT, LYRICS_NOT_FOUND, SC
                                 URL_NOT_FOUND)
 from songline.functions.json import parse_body, variant_list
 from songline.functions.text import build_search_key
+from songline.operators.clean import UNICODE_SPACE
 from songline.operators.pages import label_page_outcomes
 from songline.session import cut_lineage, read_table
 from songline.sources.logs import current_answers, latest_page_fetch
@@ -316,7 +317,8 @@ SELECT CAST(s_pos AS INTEGER) AS hit_pos, count(*) AS tracks FROM matches WHERE
 """
 ARTIST_RESOLUTION_MISMATCH_SQL = INGEST_CTES_SQL + """
 SELECT r.artist_query, r.artist_id, r.artist_name, (SELECT count(*) FROM ingest_targets t WHERE t.artist_query = r.artist_query) AS targets
-FROM resolved r WHERE r.resolved AND lower(trim(r.artist_query)) <> lower(r.artist_name)
+FROM resolved r WHERE r.resolved AND lower(regexp_replace(r.artist_query,
+     '^[""" + UNICODE_SPACE + "]+|[" + UNICODE_SPACE + """]+$', '', 'g')) <> lower(r.artist_name)
 """
 LISTING_TRUNCATION_REPORT_SQL = INGEST_CTES_SQL + """
 SELECT 'albums' AS kind, artist_id AS parent_id, count(*) AS items, count(*) - 50 AS beyond

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songline.constants import ALBUM_GROUP, LISTING_LIMIT
+from songline.functions import text as T
 from songline.functions.json import parse_body
 from songline.operators.ingest import (IngestInputs, album_items, flatten_track_listings, list_target_tracks,
                                        match_track_urls, select_target_albums, track_matches)
@@ -54,10 +55,10 @@ def ingest_outcome_by_target(inputs: IngestInputs) -> DataFrame:
 
 
 def artist_resolution_mismatch(inputs: IngestInputs) -> DataFrame:
-    """Resolved search terms whose first artist's name differs from the term (trimmed, lower-cased)."""
+    """Resolved search terms whose first artist's name differs from the term, white space around it and case apart."""
     counts = inputs.targets.groupBy("artist_query").agg(F.count(F.lit(1)).alias("targets"))
     r = inputs.resolved().filter("resolved")
-    differs = F.lower(F.trim(F.col("artist_query"))) != F.lower(F.col("artist_name"))
+    differs = F.lower(T.strip_whitespace("artist_query")) != F.lower(F.col("artist_name"))
     return (r.filter(differs)
              .join(counts, "artist_query")
              .select("artist_query", "artist_id", "artist_name", "targets"))

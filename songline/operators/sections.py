@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from songline.constants import ASCII_SPACE_RUN
 from songline.functions import text as T
 
-# A tag with the text up to the next one; an unclosed '[' is part of the text before it.
-TAG_AND_TEXT = r"\[[^\]]*+\](?:[^\[]++|\[(?![^\]]*+\]))*+"
+# A tag with the text up to the next one, where every '[' closes.
+TAG_AND_TEXT = r"\[[^\]]*+\][^\[]*+"
 
 SPLIT_LYRICS_SECTIONS_SQL = r"""
 WITH k AS (SELECT row_number() OVER () AS rid, *, substr(lyrics, instr(lyrics, '['), 100000) AS t
@@ -41,19 +41,25 @@ WINDOW w AS (PARTITION BY artist_name, album_name, track_title, genius_url ORDER
 def split_lyrics_sections(raw: DataFrame) -> DataFrame:
     """One row per tag of each kept record: its number, its content and the cleaned text up to the next tag.
 
-    A record without a complete tag gives one row with a null tag and its whole cleaned text.
+    A record without a complete tag gives one row with a null tag and its whole cleaned text. What
+    follows the last ']' is set aside, so that every '[' in the rest closes, and joins the last section.
     """
     body = T.strip_preamble("lyrics")
-    pieces = F.regexp_extract_all(body, F.lit(TAG_AND_TEXT), 0)
+    tail = F.substring_index("body", "]", -1)
+    closed = F.left("body", F.length("body") - F.length(tail))
+    found = F.regexp_extract_all(closed, F.lit(TAG_AND_TEXT), 0)
+    pieces = F.when(F.size("found") > 0, F.concat(F.slice("found", 1, F.size("found") - 1),
+                                                  F.array(F.concat(F.element_at("found", -1), "tail"))))
     end = lambda piece: F.instr(piece, "]")
     tidy = lambda tag: F.trim(F.regexp_replace(tag, ASCII_SPACE_RUN, " "))
     sections = F.transform(pieces, lambda p, i: F.struct(
         (i + 1).cast("int").alias("section"), tidy(F.substring(p, F.lit(2), end(p) - 2)).alias("tag"),
         F.substring(p, end(p) + 1, F.length(p)).alias("text")))
-    whole = F.array(F.struct(F.lit(1).alias("section"), F.lit(None).cast("string").alias("tag"), body.alias("text")))
+    whole = F.array(F.struct(F.lit(1).alias("section"), F.lit(None).cast("string").alias("tag"), F.col("body").alias("text")))
     columns = ["artist", "album", "track_title", "genius_url"]
-    return (raw.filter(T.has_marker("lyrics")).select(*columns, sections.alias("s"), whole.alias("w"))
-               .select(*columns, F.inline(F.when(F.size("s") > 0, F.col("s")).otherwise(F.col("w"))))
+    return (raw.filter(T.has_marker("lyrics")).select(*columns, body.alias("body"))
+               .select(*columns, "body", found.alias("found"), tail.alias("tail"))
+               .select(*columns, F.inline(F.coalesce(sections, whole)))
                .select(*columns, "section", "tag", T.normalise_phrase("text").alias("lyrics")))
 
 

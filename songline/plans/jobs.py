@@ -98,17 +98,30 @@ def count_lyrics_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.count_rows(spark, f"{warehouse.LYRICS_DATABASE}.{warehouse.LYRICS_TABLE}")
 
 
-def compact_processed_zone(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
-    """Clean into the processed zone, then rewrite it in place as the fewest files with up to ``rows_per_file`` rows."""
+def compact_processed_zone(spark: SparkSession, data_dir: str, n_files: int = 1) -> DataFrame:
+    """Clean into the processed zone, then rewrite it in place as at most ``n_files`` files."""
     path = zone_folder(spark, "compact_processed_zone", data_dir) + "/processed"
-    rows = etl.clean_to_processed(_raw(spark, data_dir), path).count()
-    return warehouse.compact(spark, path, max(1, -(-rows // rows_per_file)))
+    etl.clean_to_processed(_raw(spark, data_dir), path)
+    return warehouse.compact(spark, path, n_files)
 
 
-def upsert_lyrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge cleaned records into the current-lyrics table, newest landing per track winning."""
-    updates = C.clean_lyrics(_raw(spark, data_dir), extra_columns=("landed_at",))
-    return etl.upsert_lyrics(spark, run_folder(spark, "upsert_lyrics_table") + "/table", updates)
+def _landings(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Cleaned records with ``landed_at`` in two parts: those that landed last, then the earlier ones, as late arrivals."""
+    raw = _raw(spark, data_dir)
+    middle = raw.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
+    parts = [raw] if middle is None else [raw.filter(F.col("landed_at") > middle), raw.filter(F.col("landed_at") <= middle)]
+    return [C.clean_lyrics(part, extra_columns=("landed_at",)) for part in parts]
+
+
+def upsert_lyrics_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge cleaned records into the current-lyrics table, newest landing per track winning.
+
+    With the ``folder`` of an earlier run, its table is updated; otherwise a new one is started.
+    """
+    folder = folder or run_folder(spark, "upsert_lyrics_table")
+    for updates in _landings(spark, data_dir):
+        table = etl.upsert_lyrics(spark, folder + "/table", updates)
+    return table
 
 
 def lyrics_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,10 +206,15 @@ def ingest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return records
 
 
-def resume_ingest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest in resumable batches; a rerun skips finished batches."""
-    root = run_folder(spark, "resume_ingest")
-    return etl.resume_ingest(spark, _inputs(spark, data_dir), root + "/raw", root + "/state")
+def resume_ingest_targets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Ingest in batches, in two sittings: the second one takes up what the first has left.
+
+    With the ``folder`` of an earlier run, the targets finished there are skipped and its records returned too.
+    """
+    folder = folder or run_folder(spark, "resume_ingest")
+    for max_batches in (2, None):
+        landed = etl.resume_ingest(spark, _inputs(spark, data_dir), folder + "/raw", folder + "/state", max_batches=max_batches)
+    return landed
 
 
 def page_container_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,10 +361,15 @@ def lyrics_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.lyrics_language_mix(_raw(spark, data_dir).unionByName(world))
 
 
-def lyrics_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated versions of each track's cleaned lyrics, kept as a table that later landings extend."""
-    landed = C.clean_lyrics(_raw(spark, data_dir), extra_columns=("landed_at",))
-    return etl.extend_history(spark, run_folder(spark, "lyrics_version_history"), landed)
+def lyrics_version_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Dated versions of each track's cleaned lyrics, kept as a table that later landings extend.
+
+    With the ``folder`` of an earlier run, its history is extended; otherwise a new one is started.
+    """
+    folder = folder or run_folder(spark, "lyrics_version_history")
+    for landed in _landings(spark, data_dir):
+        history = etl.extend_history(spark, folder + "/history", landed)
+    return history
 
 
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
