@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 def parse_body(body) -> Column:
     """VARIANT of a JSON body, or null when the body is null or not valid JSON.
 
-    The parser stops at the end of a value and takes no notice of what follows. So the body is read
-    inside an object and inside a list: text after it would have to close both to pass, and a second
-    value would show as a second element. Of an object's repeated keys the last one counts.
+    The parser stops at the end of a value and takes no notice of what follows. So the body is read as
+    the first of two elements of a list; text after it would end the list early or add to it. The second
+    is a hash of the body, so no body can bring it along. Of an object's repeated keys the last one
+    counts. Numbers of over 1,000 digits and over 1,000 levels are too much for the parser.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     c = F.col(body) if isinstance(body, str) else body
-    in_list = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
-    return F.when((F.size(in_list) == 1) & in_object.isNotNull(), in_list[0])
+    mark = F.xxhash64(c).cast("string")
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), mark, F.lit('"]'))), "$", "array<variant>")
+    return F.when((F.size(both) == 2) & (F.try_variant_get(both[1], "$", "string") == mark), both[0])
 
 
 def variant_path(v: Column, path: str, type_: str) -> Column:

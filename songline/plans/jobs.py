@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from songline.operators import clean as C
 from songline.operators import emotion as E
 from songline.operators import ingest as I
+from songline.operators import page_history as PH
 from songline.operators import pages as P
+from songline.operators import raw_lines as L
 from songline.operators import records as R
 from songline.operators import refetch as RF
 from songline.operators import reports as RP
+from songline.operators import resolution as RS
 from songline.operators import sections as SC
 from songline.operators import similarity as S
 from songline.operators import sketches as K
@@ -66,6 +69,15 @@ def read_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_zone.read_raw_zone(spark, root, RAW_RECORD)
 
 
+def malformed_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken lines of landed files, stored apart; the records of all good lines are landed in the raw zone."""
+    root = zone_folder(spark, "malformed_raw_lines", data_dir)
+    parsed = L.read_lines(read_table(spark, data_dir, "raw_file_lines"))
+    raw_zone.land_by_source_file(L.line_records(parsed), root + "/raw")
+    L.broken_lines(parsed).write.mode("overwrite").parquet(root + "/broken")
+    return spark.read.parquet(root + "/broken")
+
+
 def catalog_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land raw_lyrics per source file, discover the schema and register table raw_lyrics_data."""
     return etl.catalog_raw_zone(spark, _raw(spark, data_dir), zone_folder(spark, "catalog_raw_zone", data_dir) + "/raw")
@@ -169,6 +181,11 @@ def resolve_target_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inputs(spark, data_dir, False).resolved()
 
 
+def fuzzy_artist_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest listed artist for every artist name that people typed."""
+    return RS.resolve_typed_artists(read_table(spark, data_dir, "artist_requests"), flatten_artist_search(spark, data_dir))
+
+
 def select_target_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The album the ingest reads for each target."""
     return _inputs(spark, data_dir, False).selected()
@@ -226,6 +243,12 @@ def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return RF.all_fetches(*(read_table(spark, data_dir, name) for name in (logs.PAGE_LOG, logs.REFETCH_LOG)))
 
 
+def lyrics_as_of_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lyrics known at every fetch of a page, and whether it changed them."""
+    logs_read = [read_table(spark, data_dir, name) for name in (logs.PAGE_LOG, logs.REFETCH_LOG)]
+    return PH.lyrics_as_of_fetch(PH.fetch_outcomes(*logs_read))
+
+
 def stale_page_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen pages whose current fetch failed although another one succeeded."""
     return RF.stale_page_refetch_list(_inputs(spark, data_dir, False).matches(), _fetches(spark, data_dir))
