@@ -1,18 +1,18 @@
 """Runs of lines that stood before, removed from all later documents.
 
-A run counts when its lines hold enough words. For each line, the shortest such run that starts
-there and the shortest that ends there are looked at. Of a run's lines, the one with the smallest
-hash is its fingerprint (winnowing): equal runs have equal fingerprints, so a run can only stand
-elsewhere if its fingerprint does. Runs with a repeated fingerprint are compared as a whole with the
-first place where they stand. Those starting at a line extend a match forwards and those ending at
-it backwards, so together they cover every line of a repeated passage, however long it is.
+A run counts when its lines hold enough words. Every shortest such run is a window, and its line with the
+smallest hash is its fingerprint (winnowing). Neighbouring windows mostly share it, so few lines remain as
+fingerprints; and as equal runs have equal ones, a run can only stand elsewhere if its fingerprint does.
+The places of each fingerprint are joined. Around those that stand more than once, the match is extended
+backwards and forwards until it holds enough words, and compared with the first place where it stands.
+Together these matches cover every line of a repeated passage, however long it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from songline.session import cut_lineage, read_table, stored_tables
@@ -21,49 +21,62 @@ MIN_WORDS = 50
 
 
 def lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``(key, line, hash, words, start)``: every line with words, and how many words stand before it."""
+    """``(key, line, hash, words, start, end)``: every line with words, and how many words come before it and up to its end."""
     placed = docs.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
     words = F.size(F.array_remove(F.split("content", " "), ""))
     counted = placed.select("key", "line", F.xxhash64("content").alias("hash"), words.alias("words")).filter("words > 0")
     # Repeated rows of a document give each of its lines once.
     once = counted.repartition("key").groupBy("key", "line").agg(F.min("hash").alias("hash"), F.max("words").alias("words"))
-    before = F.sum("words").over(Window.partitionBy("key").orderBy("line")) - F.col("words")
-    return once.withColumn("start", before)
+    end = F.sum("words").over(Window.partitionBy("key").orderBy("line"))
+    return once.select("*", (end - F.col("words")).alias("start"), end.alias("end"))
 
 
-def runs(numbered: DataFrame, min_words: int) -> DataFrame:
-    """``(key, first, last, from, to, side, content, mark, mark_line)``: the shortest runs from and up to each line.
+def windows(min_words: int) -> dict[str, WindowSpec]:
+    """The shortest runs with enough words that begin at a line, and those that end there."""
+    by_key = Window.partitionBy("key")
+    return {"forwards": by_key.orderBy("start").rangeBetween(0, min_words - 1),
+            "backwards": by_key.orderBy("end").rangeBetween(1 - min_words, 0)}
+
+
+def fingerprints(numbered: DataFrame, min_words: int) -> DataFrame:
+    """``(key, line, hash)``: the lines that have the smallest hash of a window, each once."""
+    least = [F.when(F.sum("words").over(window) >= min_words, F.min(F.struct("hash", "line")).over(window))
+             for window in windows(min_words).values()]
+    found = numbered.select("key", F.array(*least).alias("least"))
+    return found.select("key", F.inline(F.array_compact("least"))).distinct()
+
+
+def repeated_places(marks: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``(key, line)``: the fingerprints that stand in more than one place.
 
-    The run's words are those numbered ``from`` up to before ``to``. ``content`` is a hash of its
-    lines; ``mark`` is the fingerprint, which stands at ``mark_line``.
+    Their hashes are stored first. The places then meet them in a plain join, in which Spark can split
+    those of a line that stands in a large share of all documents.
     """
-    by_key = Window.partitionBy("key")
-    sides = {"forwards": by_key.orderBy("start").rangeBetween(0, min_words - 1),
-             "backwards": by_key.orderBy("end").rangeBetween(1 - min_words, 0)}
-    looked_at = numbered.withColumn("end", F.col("start") + F.col("words")).select("key", *[F.struct(
-        F.lit(side).alias("side"), F.min("line").over(frame).alias("first"), F.max("line").over(frame).alias("last"),
-        F.min("start").over(frame).alias("from"), F.max("end").over(frame).alias("to"),
-        F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
-        F.min(F.struct("hash", "line")).over(frame).alias("least")).alias(side) for side, frame in sides.items()])
-    found = looked_at.select("key", F.explode(F.array(*sides)).alias("run"))
-    return (found.filter(F.col("run.to") - F.col("run.from") >= min_words)
-                 .select("key", "run.first", "run.last", "run.from", "run.to", "run.side", "run.content",
-                         F.col("run.least.hash").alias("mark"), F.col("run.least.line").alias("mark_line")))
+    place = F.struct("key", "line")
+    repeated = marks.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a != b").select("hash")
+    return marks.join(store(repeated, "repeated"), "hash", "left_semi").select("key", "line")
 
 
-def later_copies(found: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """``(key, first, last, from, to)``: runs whose lines stood in an earlier document or earlier in their own.
+def extended(numbered: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
+    """``(key, first, last, from, to, side, content)``: the windows around the given fingerprints.
 
-    The first places are stored before the runs look them up. The lookup is then a plain join, and
-    Spark can split the runs of a passage that stands in a large share of all documents.
+    Such a window's words are those numbered ``from`` up to before ``to``; ``content`` is a hash of its lines.
     """
-    place = F.struct("key", "mark_line")
-    repeated = (found.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b"))
-                     .filter("a != b").select("mark"))
-    tried = found.join(repeated, "mark", "left_semi").drop("mark", "mark_line")
-    origins = store(tried.groupBy("side", "content").agg(F.min(F.struct("key", "first")).alias("origin")), "origins")
-    return (tried.join(origins, ["side", "content"]).filter(F.struct("key", "first") > F.col("origin"))
-                 .select("key", "first", "last", "from", "to"))
+    own = numbered.join(places.select("key").distinct(), "key", "left_semi")
+    looked_at = own.select("key", *[F.struct(
+        F.lit(side).alias("side"), F.min("line").over(window).alias("first"), F.max("line").over(window).alias("last"),
+        F.min("start").over(window).alias("from"), F.max("end").over(window).alias("to"),
+        F.xxhash64(F.collect_list("hash").over(window)).alias("content"),
+        F.min(F.struct("hash", "line")).over(window)["line"].alias("line")).alias(side) for side, window in windows(min_words).items()])
+    found = looked_at.select("key", F.inline(F.array(*windows(min_words)))).filter(F.col("to") - F.col("from") >= min_words)
+    return found.join(places, ["key", "line"], "left_semi").drop("line")
+
+
+def later_copies(found: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``(key, first, last, from, to)``: runs that stood in an earlier document, or in their own before they begin."""
+    origins = store(found.groupBy("side", "content").agg(F.min(F.struct("key", "first", "last")).alias("origin")), "origins")
+    later = (F.col("key") > F.col("origin.key")) | (F.col("key") == F.col("origin.key")) & (F.col("first") > F.col("origin.last"))
+    return found.join(origins, ["side", "content"]).filter(later).select("key", "first", "last", "from", "to")
 
 
 def merged(pieces: DataFrame) -> DataFrame:
@@ -86,11 +99,13 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
     """``(key, removed)``: for each document with any, the runs of lines that stood before.
 
     A line belongs to them if it lies in a run of lines with ``min_words`` words or more that also
-    stands in a document with a smaller key, or further up in its own. Lines are counted from 0;
-    those without words are passed over in the comparison and go with the lines around them.
+    stands in a document with a smaller key, or as a whole further up in its own. Lines are counted
+    from 0; those without words are passed over in the comparison and go with the lines around them.
     """
     with stored_tables(docs.sparkSession, "repeated-lines") as store:
-        found = store(runs(lines(docs, key, text), min_words), "runs")
+        numbered = store(lines(docs, key, text), "lines")
+        places = store(repeated_places(store(fingerprints(numbered, min_words), "fingerprints"), store), "places")
+        found = store(extended(numbered, places, min_words), "runs")
         return cut_lineage(merged(later_copies(found, store)))
 
 

@@ -66,19 +66,22 @@ def test_no_items_or_documents(spark, documents):
 
 
 def repeated(docs, least):
-    """Lines of each document that lie in a run with enough words which stood before, by trying every run."""
+    """Each text without the lines of any run with enough words that stood before, by trying every run.
+
+    In its own document, the run must have ended before it begins again.
+    """
     seen, result = set(), {}
     for key, text in sorted(set((k, t) for k, t in docs if t is not None)):
         lines = [(i, line, sum(map(bool, line.split(" ")))) for i, line in enumerate(text.split("\n"))]
         lines = [line for line in lines if line[2]]
-        gone = set()
+        gone, own = set(), {}
         for a in range(len(lines)):
             for b in range(a, len(lines)):
                 run = tuple(line for _, line, _ in lines[a:b + 1])
                 if sum(n for *_, n in lines[a:b + 1]) >= least:
-                    if run in seen:
+                    if run in seen or own.setdefault(run, b) < a:
                         gone |= set(range(lines[a][0], lines[b][0] + 1))
-                    seen.add(run)
+        seen |= set(own)
         for (a, *_), (b, *_) in zip(lines, lines[1:]):
             if a in gone and b in gone:
                 gone |= set(range(a, b))
@@ -90,6 +93,7 @@ def test_repeated_runs_equal_a_plain_search(documents, odd_rows):
     draw = random.Random(4)
     pool = [" ".join(f"w{draw.randint(0, 99)}" for _ in range(draw.choice([1, 2, 3, 8]))) for _ in range(12)] + ["", " "]
     docs = [(i, "\n".join(draw.choices(pool, k=draw.randint(1, 14)))) for i in range(10, 60)]
+    docs += [(i, "\n".join(draw.choices(pool[:3], k=20))) for i in range(60, 66)]
     docs += [(70, docs[0][1]), *odd_rows]
     result = remove_repeated_runs(documents(docs), min_words=8).select("row.*", "removed")
     assert result.columns.count("removed") == 2  # the documents' own column and the runs
@@ -109,3 +113,9 @@ def test_passage_of_several_lines_goes_from_all_later_documents(documents):
     assert passage in texts[0] and all(texts[i] == f"{line(f'x{i}y', 9)}\nend{i}" for i in range(1, 5))
     assert texts[9] == line("a", 30)
     assert remove_repeated_runs(docs.filter(F.lit(False))).count() == 0
+
+
+def test_first_copy_stays_whole_where_a_text_repeats_itself(documents):
+    line = " ".join(f"w{i}" for i in range(10))
+    row = remove_repeated_runs(documents([(1, "\n".join([line] * 10))])).first()
+    assert row.row.text == "\n".join([line] * 5) and [tuple(run) for run in row.removed] == [(5, 9)]
