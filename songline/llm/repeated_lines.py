@@ -52,8 +52,7 @@ def repeated_places(marks: DataFrame, store: Callable[[DataFrame, str], DataFram
     Their hashes are stored first. The places then meet them in a plain join, in which Spark can split
     those of a line that stands in a large share of all documents.
     """
-    place = F.struct("key", "line")
-    repeated = marks.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a != b").select("hash")
+    repeated = marks.groupBy("hash").agg(F.count(F.lit(1)).alias("places")).filter("places > 1").select("hash")
     return marks.join(store(repeated, "repeated"), "hash", "left_semi").select("key", "line")
 
 
