@@ -19,6 +19,7 @@ from songline.operators import records as R
 from songline.operators import refetch as RF
 from songline.operators import reports as RP
 from songline.operators import resolution as RS
+from songline.operators import search as SE
 from songline.operators import sections as SC
 from songline.operators import similarity as S
 from songline.operators import sketches as K
@@ -452,6 +453,12 @@ def search_lyrics_phrase(spark: SparkSession, data_dir: str, phrase: str) -> Dat
     return W.search_lyrics_phrase(_clean(spark, data_dir), phrase)
 
 
+def ranked_lyrics_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten tracks that fit each remembered scrap of lyrics best."""
+    current = R.latest_track_versions(_raw(spark, data_dir)).select(*RAW_ZONE_COLUMNS)
+    return SE.ranked_lyrics_search(read_table(spark, data_dir, "lyric_searches"), C.clean_lyrics(current))
+
+
 def lyrics_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of cleaned lyric length per artist."""
     return W.lyrics_length_quantiles(_clean(spark, data_dir))

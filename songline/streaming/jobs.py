@@ -10,16 +10,22 @@ what has landed (``availableNow``) and stops; scheduling it often gives a contin
   state is one row per hour).
 * ``stream_page_text``       -- current lyrics outcome per URL; a late, older fetch never replaces a newer
   one. Each batch appends only the URLs it changed; readers reduce the change log to the newest row.
+* ``stream_fetch_outcomes``  -- outcome of each fetch in several page logs, appended once. A fetch may arrive
+  at any time after later ones, so nothing can be closed for good: retry sessions and failure alerts are
+  worked out from the stored outcomes, where a late row joins sessions or ends a spell of failures.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from songline.functions.html import page_text
 from songline.operators.clean import clean_lyrics
+from songline.operators.page_history import outcome_per_fetch
 from songline.operators.pages import fetch_lyrics, fetch_outcome
 from songline.operators.records import lyrics_outcome
 from songline.schemas import RAW_ZONE
@@ -79,6 +85,21 @@ def _labelled_fetches(pages: DataFrame) -> DataFrame:
     return pages.select("url", "status", "error", "fetched_at", F.when(ok, text).alias("_text"))
 
 
+def stream_fetch_outcomes(spark: SparkSession, log_dirs: list[str], out_dir: str, checkpoint: str,
+                          files_per_batch: int = 64) -> DataFrame:
+    """``(url, fetched_at, outcome)`` of every fetch that has landed in any of the page logs.
+
+    Where several logs hold a fetch of one page at one time, the last of them counts.
+    """
+    labelled = [_labelled_fetches(_source(spark, path, PAGE_LOG_SCHEMA, files_per_batch)).select(
+        "url", "fetched_at", fetch_outcome(F.col("status"), F.col("_text")).alias("outcome"), F.lit(i).alias("log"))
+        for i, path in enumerate(log_dirs)]
+    q = (reduce(DataFrame.union, labelled).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start(out_dir))
+    _run(q)
+    return outcome_per_fetch(spark.read.parquet(out_dir))
+
+
 def hourly_fetch_outcomes(spark: SparkSession, pages_dir: str, out_dir: str, checkpoint: str,
                           files_per_batch: int = 64) -> DataFrame:
     """Fetches per UTC hour split into ok, no_container, http_error and no_answer."""

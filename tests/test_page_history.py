@@ -7,8 +7,8 @@ import random
 
 import pytest
 
-from songline.operators.page_history import fetch_outcomes, lyrics_as_of_fetch
-from songline.streaming.jobs import PAGE_LOG_SCHEMA
+from songline.operators.page_history import failure_alerts, fetch_outcomes, lyrics_as_of_fetch, retry_sessions
+from songline.streaming.jobs import PAGE_LOG_SCHEMA, stream_fetch_outcomes
 
 START = dt.datetime(2025, 1, 1)
 
@@ -46,6 +46,58 @@ def test_known_text_at_each_fetch(page_logs):
     assert sorted(map(tuple, lyrics_as_of_fetch(fetch_outcomes(*tables)).collect())) == want
 
 
+def by_page(outcomes):
+    pages = {}
+    for (url, at), (outcome, _) in sorted(outcomes.items()):
+        pages.setdefault(url, []).append((at, outcome == "ok"))
+    return pages.items()
+
+
+def sessions(outcomes, gap):
+    found = []
+    for url, fetches in by_page(outcomes):
+        bursts = []
+        for at, ok in fetches:
+            if not bursts or at - bursts[-1][-1][0] > gap:
+                bursts.append([])
+            bursts[-1].append((at, ok))
+        found += [(url, burst[0][0], burst[-1][0], len(burst), sum(not ok for _, ok in burst), not burst[0][1] and burst[-1][1])
+                  for burst in bursts]
+    return sorted(found)
+
+
+def alerts(outcomes, patience):
+    found, latest = [], max(at for _, at in outcomes)
+    for url, fetches in by_page(outcomes):
+        for i, (since, ok) in enumerate(fetches):
+            if not ok and (i == 0 or fetches[i - 1][1]):
+                due = since + patience
+                until = [ok for at, ok in fetches[i:] if at <= due]
+                if not any(until) and due <= latest:
+                    found.append((url, since, due, len(until)))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("days", [1, 2, 7])
+def test_sessions_and_alerts(page_logs, days):
+    tables, outcomes = page_logs
+    fetches, span = fetch_outcomes(*tables), dt.timedelta(days=days)
+    assert sorted(map(tuple, retry_sessions(fetches, days).collect())) == sessions(outcomes, span)
+    assert sorted(map(tuple, failure_alerts(fetches, days).collect())) == alerts(outcomes, span)
+    assert len(sessions(outcomes, span)) > 5 and (days == 7 or alerts(outcomes, span))
+
+
+def test_streams_stop_and_resume(spark, scratch, page_logs):
+    tables, outcomes = page_logs
+    folders = [f"{scratch}/{name}" for name in "ab"]
+    for part in range(3):
+        for table, folder in zip(tables, folders):
+            table.filter(f"hour(fetched_at) % 3 = {part}").repartition(2).write.mode("append").parquet(folder)
+        found = stream_fetch_outcomes(spark, folders, f"{scratch}/out", f"{scratch}/checkpoint", files_per_batch=1)
+    assert sorted(map(tuple, retry_sessions(found).collect())) == sessions(outcomes, dt.timedelta(days=14))
+    assert sorted(map(tuple, failure_alerts(found, 2).collect())) == alerts(outcomes, dt.timedelta(days=2))
+
+
 def test_no_fetches(spark):
-    none = spark.createDataFrame([], PAGE_LOG_SCHEMA)
-    assert lyrics_as_of_fetch(fetch_outcomes(none, none)).count() == 0
+    fetches = fetch_outcomes(*[spark.createDataFrame([], PAGE_LOG_SCHEMA)] * 2)
+    assert lyrics_as_of_fetch(fetches).count() == retry_sessions(fetches).count() == failure_alerts(fetches).count() == 0
