@@ -6,12 +6,17 @@ the only shuffle is the final small aggregation.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songline.constants import ASCII_SPACE_RUN
 from songline.functions import text as T
+from songline.session import cut_lineage
 
+# Least share of tracks that make an order of sections a pattern; patterns may have any length.
+MIN_SHARE = 0.1
+MAX_PATTERN = 2**31 - 1
 # A complete tag '[...]' or an unclosed tail '[...' (matched once so the scan stays linear).
 TAG_OR_TAIL = r"\[[^\]]*+\]|\[[^\]]*+\z"
 # Code points counted by the cleaning-loss report (Java regex classes).
@@ -76,12 +81,15 @@ def _collapse_trim(c) -> "F.Column":
     return F.trim(F.regexp_replace(c, ASCII_SPACE_RUN, " "))
 
 
+def tag_names(text) -> "F.Column":
+    """Names of a text's tags in order, without credits and numbers ('[Verse 2: A]' gives 'verse')."""
+    return F.transform(_tag_contents(T.lowercase_text(T.strip_preamble(text))), lambda c: F.regexp_replace(
+        _collapse_trim(F.substring_index(c, ":", 1)), r" [0-9]+$", ""))
+
+
 def section_tag_counts(raw: DataFrame) -> DataFrame:
     """Occurrences and records per tag name ('verse 2' counts as 'verse')."""
-    body = T.lowercase_text(T.strip_preamble("lyrics"))
-    names = F.transform(_tag_contents(body), lambda c: F.regexp_replace(
-        _collapse_trim(F.substring_index(c, ":", 1)), r" [0-9]+$", ""))
-    tagged = (_kept(raw).select(F.array_sort(names).alias("_s"))
+    tagged = (_kept(raw).select(F.array_sort(tag_names("lyrics")).alias("_s"))
                         .select(F.explode(T.first_occurrence_flags("_s")).alias("t")))
     return (tagged.groupBy(F.col("t.word").alias("tag"))
                   .agg(F.count(F.lit(1)).alias("occurrences"), F.sum("t.first").cast("bigint").alias("records")))
@@ -98,6 +106,22 @@ def section_credits(raw: DataFrame) -> DataFrame:
                       .groupBy("artist", "credited").agg(F.count(F.lit(1)).alias("occurrences")))
 
 
+def section_order_patterns(raw: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+    """``(pattern, tracks, share)``: orders of two or more tag names that at least ``min_share`` of all tracks follow.
+
+    ``raw`` has one record per track. Other tags may stand between those of a pattern, and a track without
+    tags counts as one that follows none.
+    """
+    tracks = cut_lineage(_kept(raw).select(F.transform(tag_names("lyrics"), lambda name: F.array(name)).alias("sequence")))
+    n = tracks.count()
+    if n == 0:
+        return tracks.select(F.flatten("sequence").alias("pattern"), F.lit(0).cast("long").alias("tracks"), F.lit(0.0).alias("share"))
+    # The search gets a slightly lower bound, as its own product with the number of tracks is rounded.
+    search = PrefixSpan(minSupport=min_share * (1 - 1e-9), maxPatternLength=MAX_PATTERN, sequenceCol="sequence")
+    found = search.findFrequentSequentialPatterns(tracks).select(F.flatten("sequence").alias("pattern"), F.col("freq").alias("tracks"))
+    return found.filter(F.size("pattern") > 1).withColumn("share", F.col("tracks") / n)
+
+
 def repeated_lines_per_track(raw: DataFrame) -> DataFrame:
     """Lines occurring at least twice within one record, after cleaning each line.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songline.operators import clean as C
+from songline.operators import credits as CR
 from songline.operators import emotion as E
 from songline.operators import ingest as I
 from songline.operators import page_history as PH
@@ -26,7 +27,7 @@ from songline.operators import sketches as K
 from songline.operators import tags as TG
 from songline.operators import vocabulary as V
 from songline.operators import words as W
-from songline.plans import etl
+from songline.plans import etl, mart
 from songline.schemas import RAW_RECORD, RAW_ZONE_COLUMNS
 from songline.session import cut_lineage, read_table, run_folder, zone_folder
 from songline.sources import logs, raw_zone, warehouse
@@ -119,11 +120,14 @@ def compact_processed_zone(spark: SparkSession, data_dir: str, n_files: int = 1)
 
 
 def _landings(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """Cleaned records with ``landed_at`` in two parts: those that landed last, then the earlier ones, as late arrivals."""
+    """Raw records in two parts: those that landed last, then the earlier ones, as late arrivals."""
     raw = _raw(spark, data_dir)
     middle = raw.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
-    parts = [raw] if middle is None else [raw.filter(F.col("landed_at") > middle), raw.filter(F.col("landed_at") <= middle)]
-    return [C.clean_lyrics(part, extra_columns=("landed_at",)) for part in parts]
+    return [raw] if middle is None else [raw.filter(F.col("landed_at") > middle), raw.filter(F.col("landed_at") <= middle)]
+
+
+def _dated(raw: DataFrame) -> DataFrame:
+    return C.clean_lyrics(raw, extra_columns=("landed_at",))
 
 
 def upsert_lyrics_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -132,11 +136,22 @@ def upsert_lyrics_table(spark: SparkSession, data_dir: str, folder: str | None =
     With the ``folder`` of an earlier run, its table is updated; otherwise a new one is started.
     """
     folder = folder or run_folder(spark, "upsert_lyrics_table")
-    for updates in _landings(spark, data_dir):
-        table = etl.upsert_lyrics(spark, folder + "/table", updates)
+    for raw in _landings(spark, data_dir):
+        table = etl.upsert_lyrics(spark, folder + "/table", _dated(raw))
     return table
 
 
+def build_lyrics_mart(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Artist, album and track tables with lasting keys, put together again; see ``publish_mart``.
+
+    With the ``folder`` of an earlier run, its tables are extended and all their keys kept.
+    """
+    folder = folder or run_folder(spark, "build_lyrics_mart")
+    for raw in _landings(spark, data_dir):
+        tracks = mart.publish_mart(spark, folder, raw)
+    return tracks
+
+
 def lyrics_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, land, catalogue, clean and load; returns the analytics table."""
     return etl.etl_end_to_end(spark, _inputs(spark, data_dir), zone_folder(spark, "etl", data_dir)).table
@@ -369,6 +384,16 @@ def section_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return TG.section_credits(_raw(spark, data_dir))
 
 
+def credit_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists ranked by who credits them, directly and through further artists."""
+    return CR.credit_network_rank(section_credits(spark, data_dir))
+
+
+def section_order_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of verse, chorus and other sections that many tracks follow."""
+    return TG.section_order_patterns(R.latest_track_versions(_raw(spark, data_dir)))
+
+
 def repeated_lines_per_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines repeated within a record after cleaning each line."""
     return TG.repeated_lines_per_track(_raw(spark, data_dir))
@@ -391,8 +416,8 @@ def lyrics_version_history(spark: SparkSession, data_dir: str, folder: str | Non
     With the ``folder`` of an earlier run, its history is extended; otherwise a new one is started.
     """
     folder = folder or run_folder(spark, "lyrics_version_history")
-    for landed in _landings(spark, data_dir):
-        history = etl.extend_history(spark, folder + "/history", landed)
+    for raw in _landings(spark, data_dir):
+        history = etl.extend_history(spark, folder + "/history", _dated(raw))
     return history
 
 
@@ -443,6 +468,17 @@ def vocabulary_growth_per_album(spark: SparkSession, data_dir: str) -> DataFrame
     return V.vocabulary_growth_per_album(_raw(spark, data_dir), _clean(spark, data_dir))
 
 
+def vocabulary_by_period(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Estimated distinct words of the lyrics landed in any stretch of months, from stored daily summaries.
+
+    With the ``folder`` of an earlier run, further summaries are added to its own.
+    """
+    path = (folder or run_folder(spark, "vocabulary_by_period")) + "/days"
+    for raw in _landings(spark, data_dir):
+        V.daily_vocabulary(_dated(raw)).write.mode("append").parquet(path)
+    return V.vocabulary_by_period(spark.read.parquet(path))
+
+
 def lyric_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring themes of the cleaned lyrics and their share of each album."""
     return V.lyric_themes(_clean(spark, data_dir))
