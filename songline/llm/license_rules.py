@@ -95,6 +95,8 @@ bsd-4-clause       all advertising materials mentioning features or use of this
 bsd-3-clause       neither the names? of .{1,120}? nor the names of (?:its|their|the) contributors may be used to endorse or promote products
 bsd-3-clause       may not be used to endorse or promote products derived from this software without specific prior written permission
 [redistribution and use in source and binary forms]
+bsd-4-clause       redistribution and use in source and binary forms .{1,900}? all advertising materials mentioning features or use of this software .{1,900}? endorse or promote products
+bsd-3-clause       redistribution and use in source and binary forms .{1,1200}? endorse or promote products
 bsd-2-clause       redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
 [bsd]
 bsd-3-clause-clear  bsd 3 clause clear
@@ -106,7 +108,7 @@ bsd-2-clause       bsd 2 clause
 bsd-1-clause       bsd 1 clause
 0bsd               (?:0bsd|bsd zero clause|zero clause bsd)
 bsd-3-clause       (?:new|modified|revised|three clause|3 clause) bsd license
-bsd-2-clause       (?:simplified|freebsd|two clause|2 clause) (?:bsd )?license
+bsd-2-clause       (?:simplified bsd|freebsd|two clause bsd|2 clause bsd) license
 bsd-4-clause       (?:original|old|four clause|4 clause) bsd license
 bsd                bsd (?:style )?license
 [cc0]

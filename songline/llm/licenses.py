@@ -1,14 +1,15 @@
 """Licence notices in whole texts, found by ordered signature rules.
 
 Each rule is a regular expression with a label. Rules are grouped under keywords, and a group is
-tried only on texts that hold its keyword. A detection that lies within a longer one is dropped, and
-of several on the same words only the one of the highest-ranked rule stays. Four plain phrases are reported
+tried only on texts that hold its keyword. A detection that lies within a longer one is dropped. Of
+those that still overlap, or stand on the same words, the one of the highest-ranked rule stays. Four plain phrases are reported
 wherever they stand, whatever the rules make of the place.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -57,7 +58,7 @@ def word_text(text: str | None) -> bytes:
 
 
 def detections(words: bytes, rules: dict[bytes, list[Rule]]) -> list[Detection]:
-    """What the rules find, without detections inside others."""
+    """What the rules find, without detections inside others or in the way of one of a higher rank."""
     found = [Detection(*match.span(), rule.rank, rule.label)
              for keyword, group in rules.items() if keyword in words
              for rule in group for match in rule.pattern.finditer(words)]
@@ -69,7 +70,13 @@ def detections(words: bytes, rules: dict[bytes, list[Rule]]) -> list[Detection]:
         if not any(r.end >= d.end for r in reach):
             kept.append(d)
             reach.append(d)
-    return kept
+    # None lies within another now, so each can only overlap those next to it in this order.
+    apart: list[Detection] = []
+    for d in sorted(kept, key=lambda d: (d.rank, d.start)):
+        at = bisect(apart, d)
+        if not any(d.start < other.end and other.start < d.end for other in apart[max(0, at - 1):at + 1]):
+            apart.insert(at, d)
+    return apart
 
 
 def scan(text: str | None, rules: dict[bytes, list[Rule]], phrases: dict[str, str]) -> dict:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 
-from songline.llm.licenses import PHRASES, license_scan, read_rules, scan
+from songline.llm.licenses import PHRASES, detections, license_scan, read_rules, scan, word_text
 
 RULES = read_rules()
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -30,7 +31,8 @@ def test_notices():
 
 def notice(pattern):
     """A text that a rule matches: the first of all alternatives, with what is optional."""
-    text, groups = pattern.removeprefix("(?<= )(?:").removesuffix(")(?= )").replace(".{1,120}?", "x").replace(r"\d", "1"), 1
+    text, groups = pattern.removeprefix("(?<= )(?:").removesuffix(")(?= )").replace(r"\d", "1"), 1
+    text = re.sub(r"\.\{\d+,\d+\}\?", "x", text)
     while groups:
         text, groups = re.subn(r"\(\?:([^()|]*)(?:\|[^()]*)?\)[?*]?", r"\1", text)
     return re.sub(r"(.)\?", r"\1", re.sub(r"\[(.)[^]]*\]\+?", r"\1", text))
@@ -57,6 +59,42 @@ def test_only_the_outermost_and_highest_ranked_detection_stays():
     assert scan("AB, CD! ab cd ef", own, {})["labels"] == "first,long"
 
 
+def test_rank_decides_between_partly_overlapping_detections():
+    own = read_rules("[b]\nfirst  b c\nsecond  a b\nthird  c d\nfourth  d e\n")
+    assert scan("a b c d e", own, {})["labels"] == "first,fourth"
+    assert scan("a b; c d e", own, {})["labels"] == "first,fourth" and scan("a b x c d e", own, {})["labels"] == "second,third"
+
+
+def plain(words, rules):
+    """All rules on every text; a detection goes if it lies in another, then if a higher-ranked one that stays overlaps it."""
+    found = [(m.start(), m.end(), rule.rank, rule.label) for group in rules.values() for rule in group for m in rule.pattern.finditer(words)]
+    inside = lambda a, b: b[0] <= a[0] and a[1] <= b[1] and (a[:2] != b[:2] or b[2] < a[2])
+    outer = [a for a in found if not any(inside(a, b) for b in found)]
+    kept = []
+    for a in sorted(outer, key=lambda a: (a[2], a[0])):
+        if not any(a[0] < b[1] and b[0] < a[1] for b in kept):
+            kept.append(a)
+    return sorted(kept)
+
+
+def test_equals_plain_suppression_without_keywords():
+    draw = random.Random(6)
+    notices = [notice(rule.pattern.pattern.decode()) for group in RULES.values() for rule in group]
+    for _ in range(300):
+        words = word_text(" ".join(" ".join(draw.choice(notices).split()[draw.randrange(3):][:draw.choice([3, 6, 99])]) for _ in range(5)))
+        assert [tuple(d) for d in detections(words, RULES)] == plain(words, RULES)
+
+
+def test_bsd_texts_have_one_label():
+    start = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+             "following conditions are met: 1. Redistributions of source code must retain the above copyright notice. ")
+    end = "Neither the name of the holder nor the names of its contributors may be used to endorse or promote products derived from this software."
+    assert labels(start) == "bsd-2-clause" and labels(start + end) == "bsd-3-clause"
+    advertising = "All advertising materials mentioning features or use of this software must display this notice. "
+    assert labels(start + advertising + end) == "bsd-4-clause"
+    assert labels("The BSD project has a simplified license process.") == ""
+
+
 def test_every_place_of_a_phrase_counts():
     found = scan("CC by cc BY. MIT-License; mit licenses CC by", RULES, PHRASES)
     assert (found["n_words"], found["n_base"], found["first_word"], found["last_word"]) == (10, 4, 0, 8)
