@@ -134,9 +134,20 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], keep: dict[str, Colum
 
 
 def write_shards(docs: DataFrame, placed: DataFrame, path: str, key: str = "doc_id") -> None:
-    """Write whole rows as Parquet, a folder per shard, each in the order of its slots."""
-    rows = docs.join(placed.select(key, "shard", "slot"), key)
-    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write whole rows as Parquet, a folder per shard, each in the order of its slots.
+
+    Rows with one key take the places of that key in any order, each once. Folders are named ``shard=0``
+    and so on; if the documents have a column ``shard``, underscores are added to the folders' name.
+    """
+    folder = "shard"
+    while folder in docs.columns:
+        folder += "_"
+    turn = lambda *order: F.row_number().over(Window.partitionBy(key).orderBy(*order)).alias("turn")
+    rows = docs.select(F.col(key).alias("key"), turn(key), F.struct(*docs.columns).alias("row"))
+    places = placed.select(F.col(key).alias("key"), turn("shard", "slot"), F.col("shard").alias("place"), "slot")
+    joined = rows.join(places.withColumnRenamed("key", "own"), F.col("key").eqNullSafe(F.col("own")) & (rows["turn"] == places["turn"]))
+    (joined.repartitionByRange("place", "slot").sortWithinPartitions("place", "slot").select("row.*", F.col("place").alias(folder))
+           .write.partitionBy(folder).parquet(path))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

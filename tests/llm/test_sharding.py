@@ -34,6 +34,14 @@ def test_shards_are_even_gapless_and_narrow(spark, scratch):
     assert spark.read.parquet(f"{scratch}/shards").count() == 3000 and len(glob.glob(f"{scratch}/shards/shard=*")) == 16
 
 
+def test_written_shards_hold_each_row_once(spark, documents, odd_rows, scratch):
+    docs = documents([*odd_rows, (6, "other"), (None, "no key")]).withColumn("shard", F.lit("own")).withColumn("slot", F.lit(7))
+    write_shards(docs, hilbert_shards(docs, ["source", "n_chars"], {}, shards=3), f"{scratch}/shards")
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert written.columns == [*docs.columns, "shard_"]
+    assert sorted(map(str, written.drop("shard_").collect())) == sorted(map(str, docs.collect()))
+
+
 def test_shards_are_narrow_in_strings_with_a_common_start(spark):
     site = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(50))
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.pmod(F.xxhash64("id"), F.lit(1000)).alias("a"),
