@@ -72,13 +72,16 @@ def phrase_starts(index: DataFrame, lists: DataFrame, key: str) -> DataFrame:
                  .filter("marks = all_marks and start >= 0").select(key, "start", "id"))
 
 
-def near_matches(index: DataFrame, items: DataFrame, frequencies: DataFrame, key: str = "doc_id", item: str = "item_id",
-                 text: str = "text", lists: int = NEAR_LISTS, within: int = NEAR_WORDS) -> DataFrame:
-    """``(key, item)``: items whose rarest distinct words stand within ``within`` words of a document, in any order."""
-    sought = items.select(F.col(item).alias("id"), F.array_distinct(words(text)).alias("words")).filter("id is not null")
-    sought = sought.groupBy("id").agg(F.max("words").alias("words"))
+def item_words(items: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
+    """``(id, words)``: the distinct words of each item."""
+    own = items.select(F.col(item).alias("id"), F.array_distinct(words(text)).alias("words")).filter("id is not null")
+    return own.groupBy("id").agg(F.max("words").alias("words"))
+
+
+def near_matches(index: DataFrame, lists: DataFrame, key: str, within: int) -> DataFrame:
+    """``(key, item)``: items whose rarest words stand within ``within`` words of a document, in any order."""
     reach = Window.partitionBy(key, "id").orderBy("position").rangeBetween(1 - within, 0)
-    return (index.join(rarest_terms(sought, frequencies, lists), "term")
+    return (index.join(lists, "term")
                  .withColumn("marks", F.bit_or("mark").over(reach)).filter("marks = all_marks")
                  .select(key, F.col("id").alias("item")).distinct())
 
@@ -108,12 +111,12 @@ def phrase_hits(docs: DataFrame, starts: DataFrame, sought: DataFrame, key: str,
 
 
 def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
-                  item_text: str = "text", length: int = PHRASE_WORDS) -> DataFrame:
+                  item_text: str = "text", length: int = PHRASE_WORDS, near: int | None = NEAR_WORDS) -> DataFrame:
     """How much of each document consists of phrases of benchmark items.
 
     Returns the key; ``n_words``; ``n_hit``, the words inside any phrase; ``items``, the sorted ids, as
     strings, of items with a phrase in the document; and ``n_near``, the number of items whose rarest
-    words stand close together there. A phrase is any run of ``length`` words of an item, or a
+    words stand within ``near`` words there, left out if that is None. A phrase is any run of ``length`` words of an item, or a
     shorter item as a whole. Texts that are null, empty or without words have none and match
     nothing. Rows with the same key are taken as one document, which matches what any of them
     matches. Other columns are ignored, an empty table on either side gives no matches.
@@ -133,15 +136,18 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
         matched = (hits.select(key, F.explode(F.array_distinct(F.transform("hits", lambda h: h["words"]))).alias("phrase"))
                        .join(found, "phrase").groupBy(key)
                        .agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items")))
-        near = (near_matches(index, items, frequencies, key, item, item_text)
-                .groupBy(key).agg(F.count(F.lit(1)).alias("n_near")))
         lengths = index.filter(F.col("term") == F.xxhash64(F.lit(END))).groupBy(key).agg(F.max("position").alias("n_words"))
         hit_words = hits.groupBy(key).agg(F.max(covered("hits")).alias("n_hit"))
-        return cut_lineage(
-            lengths.join(hit_words, key, "left").join(matched, key, "left").join(near, key, "left")
-                   .select(key, F.col("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-                           F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-                           F.coalesce("n_near", F.lit(0)).alias("n_near")))
+        result = lengths.join(hit_words, key, "left").join(matched, key, "left")
+        columns = [key, F.col("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+                   F.coalesce("items", F.array().cast("array<string>")).alias("items")]
+        if near is not None:
+            # Stored like those of the phrases, so that Spark knows their size before it moves the index.
+            lists = store(rarest_terms(item_words(items, item, item_text), frequencies, NEAR_LISTS), "near-lists")
+            counts = near_matches(index, lists, key, near).groupBy(key).agg(F.count(F.lit(1)).alias("n_near"))
+            result = result.join(counts, key, "left")
+            columns.append(F.coalesce("n_near", F.lit(0)).alias("n_near"))
+        return cut_lineage(result.select(*columns))
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
