@@ -56,7 +56,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a phrase of a benchmark item."""
-    return without_rows(docs, contamination(docs, read_table(spark, data_dir, "benchmark")).filter("n_hit > 0"))
+    return without_rows(docs, contamination(docs, read_table(spark, data_dir, "benchmark"), near=None).filter("n_hit > 0"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
