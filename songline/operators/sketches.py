@@ -7,7 +7,7 @@ of all words, and memory doesn't depend on the size of the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songline.functions import text as T
@@ -24,10 +24,11 @@ def approx_top_words(clean: DataFrame, share: float = HEAVY_SHARE, counters: int
     Every word at ``share`` or above is reported; none below nine tenths of it, less the sketch's
     error, can be.
     """
-    total = clean.agg(F.sum(F.size(T.words("lyrics")))).first()[0] or 0
     most = min(counters, int(2 / share))
     words = clean.select(F.explode(T.words("lyrics")).alias("word"))
-    return (words.groupBy(F.pmod(F.xxhash64("word"), F.lit(SHARES)).alias("dealt"))
-                 .agg(F.expr(f"approx_top_k(word, {most}, {counters})").alias("top"))
-                 .select(F.inline("top")).filter(F.col("count") >= 0.9 * share * total)
-                 .select(F.col("item").alias("word"), F.col("count").cast("bigint").alias("estimated_count")))
+    sketched = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(SHARES)).alias("dealt")).agg(
+        F.expr(f"approx_top_k(word, {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("words"))
+    # One row per share, so all of them fit one task.
+    totalled = sketched.select("top", F.sum("words").over(Window.partitionBy(F.lit(0))).alias("total"))
+    return (totalled.select("total", F.inline("top")).filter(F.col("count") >= 0.9 * share * F.col("total"))
+                    .select(F.col("item").alias("word"), F.col("count").cast("bigint").alias("estimated_count")))
