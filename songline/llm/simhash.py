@@ -1,10 +1,12 @@
 """Near-duplicate texts by SimHash fingerprints, compared per anchor of a covering code.
 
-A fingerprint has 64 bits, each the majority vote of a text's word shingles. Its first 23 bits are
-compared with the words of the Golay code: each 23-bit value lies within 3 bits of exactly one code
-word, its home anchor. If two fingerprints differ in at most t bits, the second lies within 3 + t
-bits of the first one's home anchor. So every distinct fingerprint is kept at its home, visits all
-anchors within 3 + t bits, and is compared with those at home there; no link is missed.
+A fingerprint has 64 bits, each the majority vote of a text's word shingles. Its first 46 bits are
+taken as two parts of 23, and compared with pairs of words of the Golay code: each 23-bit value lies
+within 3 bits of exactly one code word, so each fingerprint has one pair as its home anchor. If two
+fingerprints differ in at most t bits, the second one's parts lie within 3 bits of the first one's home
+anchor and at most t more, both parts together. So every distinct fingerprint is kept at its home, visits
+all anchors in that reach, and is compared with those at home there; no link is missed. With 16.8 million
+anchors, a billion fingerprints leave some sixty at home at each.
 """
 
 from __future__ import annotations
@@ -32,8 +34,10 @@ HASH_SEED = 42
 CODE_BITS, CODE_RADIUS, GENERATOR = 23, 3, 0b110001110101
 CHECK_BITS = GENERATOR.bit_length() - 1
 
-# Most fingerprints at home at an anchor, and most visitors, that one task compares at once.
-BLOCK_ROWS = 16_384
+# Fingerprints at home in a cell, which is a set of anchors that are compared together, on average; most of
+# them, and most visitors, that one task takes at once.
+CELL_HOMES = 256
+BLOCK_ROWS = 32_768
 TILE_CELLS = 1 << 22
 
 
@@ -73,53 +77,69 @@ def syndromes(values: np.ndarray) -> np.ndarray:
     return rest
 
 
-def ways_to_anchors(radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bit patterns of weight up to ``radius`` in the order of their syndrome, and where each syndrome starts.
+def ways_to_anchors(radius: int, least: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Bit patterns of weight ``least`` to ``radius`` in the order of their syndrome, and where each syndrome starts.
 
-    A value, combined by exclusive or with the patterns of its syndrome, gives all anchors within the radius.
+    A value, combined by exclusive or with the patterns of its syndrome, gives all code words at these distances.
     """
-    patterns = np.zeros(1, np.int64)
-    level = patterns
+    levels = [np.zeros(1, np.int64)]
     for _ in range(radius):
-        level = np.unique((level[:, None] | 1 << np.arange(CODE_BITS))[(level[:, None] >> np.arange(CODE_BITS) & 1) == 0])
-        patterns = np.concatenate([patterns, level])
+        last = levels[-1][:, None]
+        levels.append(np.unique((last | 1 << np.arange(CODE_BITS))[(last >> np.arange(CODE_BITS) & 1) == 0]))
+    patterns = np.concatenate(levels[least:])
     found = syndromes(patterns)
     order = np.argsort(found, kind="stable")
     return patterns[order], np.searchsorted(found[order], np.arange((1 << CHECK_BITS) + 1))
 
 
-def at_anchors(distinct: DataFrame, radius: int) -> DataFrame:
-    """``(anchor, fingerprint)`` for every anchor within ``radius`` bits of each fingerprint."""
+def code_words(values: np.ndarray, ways: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All code words that ``ways`` lead to from each value's code bits, with the value's number."""
+    patterns, starts = ways
+    coset = syndromes(values)
+    n = starts[coset + 1] - starts[coset]
+    rows = np.repeat(np.arange(len(values)), n)
+    within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return rows, (values[rows] & (1 << CODE_BITS) - 1) ^ patterns[starts[coset][rows] + within]
+
+
+def at_anchors(distinct: DataFrame, reach: int) -> DataFrame:
+    """``(anchor, fingerprint)`` for every anchor within the code's radius and ``reach`` more bits of each fingerprint."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns, starts = ways_to_anchors(radius)
+        # The first part uses up some of the further bits, the second one may use those left.
+        ways = [(ways_to_anchors(CODE_RADIUS + used, CODE_RADIUS + used if used else 0),
+                 ways_to_anchors(CODE_RADIUS + reach - used)) for used in range(reach + 1)]
         for batch in batches:
             values = batch.column("fingerprint").to_numpy()
-            coset = syndromes(values)
-            ways = starts[coset + 1] - starts[coset]
-            within = np.arange(ways.sum()) - np.repeat(np.cumsum(ways) - ways, ways)
-            repeated = np.repeat(values, ways)
-            anchors = (repeated & (1 << CODE_BITS) - 1) ^ patterns[np.repeat(starts[coset], ways) + within]
-            yield pa.RecordBatch.from_arrays([pa.array(anchors.astype(np.int32)), pa.array(repeated)],
-                                             ["anchor", "fingerprint"])
+            for first_ways, second_ways in ways:
+                rows, first = code_words(values, first_ways)
+                pairs, second = code_words(values[rows] >> CODE_BITS, second_ways)
+                yield pa.RecordBatch.from_arrays([pa.array(first[pairs] | second << CODE_BITS), pa.array(values[rows][pairs])],
+                                                 ["anchor", "fingerprint"])
 
-    return distinct.select("fingerprint").mapInArrow(run, "anchor int, fingerprint long")
+    return distinct.select("fingerprint").mapInArrow(run, "anchor long, fingerprint long")
 
 
 def compare_block(max_distance: int):
-    """Function on the fingerprints at one anchor: links that connect all within ``max_distance`` bits."""
+    """Function on the fingerprints at some anchors: links that connect all at one anchor within ``max_distance`` bits."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["anchor", "home"])
         values = rows["fingerprint"].to_numpy().view(np.uint64)  # of signed numbers, numpy counts the bits of the amount
-        home, visitors = np.flatnonzero(rows["home"].to_numpy()), np.flatnonzero(~rows["home"].to_numpy())
-        forest = Forest(len(values))
-        tile = max(1, TILE_CELLS // max(1, len(visitors)))
-        for start in range(0, len(home), tile):
-            part = home[start:start + tile]
-            near = np.bitwise_count(values[part][:, None] ^ values[visitors]) <= max_distance
-            for i in np.flatnonzero(near.any(axis=1)):
-                forest.link(part[i], visitors[near[i]])
-        a, b = np.array(forest.links, np.int64).reshape(-1, 2).T
+        starts = np.flatnonzero(np.diff(rows["anchor"].to_numpy(), prepend=-1))
+        ends = np.append(starts[1:], len(rows))
+        homes = ends - np.add.reduceat(rows["home"].to_numpy().astype(np.int64), starts)
+        met = (starts < homes) & (homes < ends)
+        links = []
+        for start, home, end in zip(starts[met].tolist(), homes[met].tolist(), ends[met].tolist()):
+            forest = Forest(end - start)
+            tile = max(1, TILE_CELLS // (home - start))
+            for first in range(home, end, tile):
+                near = np.bitwise_count(values[first:min(end, first + tile), None] ^ values[start:home]) <= max_distance
+                for i in np.flatnonzero(near.any(axis=1)):
+                    forest.link(first - start + i, np.flatnonzero(near[i]))
+            links += [(start + a, start + b) for a, b in forest.links]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
         apart = values[a] != values[b]
         return pd.DataFrame({"a": values[a][apart].view(np.int64), "b": values[b][apart].view(np.int64)})
 
@@ -129,22 +149,26 @@ def compare_block(max_distance: int):
 def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``(a, b)``: links that connect all distinct fingerprints differing in up to ``max_distance`` bits.
 
-    An anchor with many fingerprints is compared in blocks of bounded size: those at home are dealt
-    over rows of blocks, the visitors over columns.
+    Anchors are dealt over cells, whose number grows with that of the fingerprints. A cell with many of
+    them is compared in blocks of bounded size: those at home are dealt over rows of blocks, the visitors
+    over columns.
     """
-    home = cut_lineage(at_anchors(distinct, CODE_RADIUS).withColumn("home", F.lit(True)))
-    visitors = at_anchors(distinct, CODE_RADIUS + max_distance).withColumn("home", F.lit(False))
-    # One row for each of the code's 4,096 words at most.
-    sides = home.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("rows"))
-    columns = visitors.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("columns"))
-    cut = F.broadcast(sides.join(columns, "anchor"))
+    cells = -(-distinct.count() // CELL_HOMES) or 1
+    cell = F.pmod(F.xxhash64("anchor"), F.lit(cells)).alias("cell")
+    home = at_anchors(distinct, 0).select(cell, "*", F.lit(True).alias("home"))
+    visitors = at_anchors(distinct, max_distance).select(cell, "*", F.lit(False).alias("home"))
+    both = home.unionByName(visitors)
+    blocks = lambda side: F.greatest(F.lit(1), F.ceil(F.count(F.when(side, 1)) / BLOCK_ROWS).cast("int"))
+    cut = cut_lineage(both.groupBy("cell").agg(blocks(F.col("home")).alias("rows"), blocks(~F.col("home")).alias("columns"))
+                          .filter("rows + columns > 2"))
     own = F.pmod(F.xxhash64("fingerprint"), F.when(F.col("home"), F.col("rows")).otherwise(F.col("columns")))
     other = F.explode(F.sequence(F.lit(0), F.when(F.col("home"), F.col("columns")).otherwise(F.col("rows")) - 1))
-    dealt = (home.unionByName(visitors).join(cut, "anchor").select("anchor", "fingerprint", "home", own.alias("own"),
-                                                                   other.alias("other"))
-                 .select("anchor", "fingerprint", "home", F.when(F.col("home"), F.col("own")).otherwise(F.col("other"))
-                         .alias("row"), F.when(F.col("home"), F.col("other")).otherwise(F.col("own")).alias("column")))
-    return dealt.groupBy("anchor", "row", "column").applyInPandas(compare_block(max_distance), "a long, b long")
+    sized = both.join(cut, "cell", "left").withColumns({"rows": F.coalesce("rows", F.lit(1)), "columns": F.coalesce("columns", F.lit(1))})
+    dealt = (sized.select("cell", "anchor", "fingerprint", "home", own.alias("own"), other.alias("other"))
+                  .select("cell", "anchor", "fingerprint", "home",
+                          F.when(F.col("home"), F.col("own")).otherwise(F.col("other")).alias("row"),
+                          F.when(F.col("home"), F.col("other")).otherwise(F.col("own")).alias("column")))
+    return dealt.groupBy("cell", "row", "column").applyInPandas(compare_block(max_distance), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS,

@@ -31,10 +31,11 @@ def test_forest_keeps_groups_connected():
 
 
 def test_every_value_has_one_home_anchor():
-    patterns, starts = simhash.ways_to_anchors(simhash.CODE_RADIUS)
-    assert (np.diff(starts) == 1).all()
+    ways = simhash.ways_to_anchors(simhash.CODE_RADIUS)
     values = np.random.default_rng(0).integers(0, 1 << 23, 1000)
-    assert (simhash.syndromes(values ^ patterns[starts[simhash.syndromes(values)]]) == 0).all()
+    rows, words = simhash.code_words(values, ways)
+    assert rows.tolist() == list(range(1000)) and (simhash.syndromes(words) == 0).all()
+    assert (np.bitwise_count(words ^ values) <= 3).all()
 
 
 def test_fingerprint_by_hand():
@@ -46,9 +47,10 @@ def test_fingerprint_by_hand():
     assert simhash.fingerprint("One  two") == xxhash.xxh64_intdigest(b"one two", 42) and simhash.fingerprint(" \n") == 0
 
 
-@pytest.mark.parametrize("block", [16_384, 20])
-def test_links_equal_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, homes", [(32_768, 256), (60, 100)])
+def test_links_equal_all_pairs(spark, monkeypatch, block, homes):
     monkeypatch.setattr(simhash, "BLOCK_ROWS", block)
+    monkeypatch.setattr(simhash, "CELL_HOMES", homes)
     draw = random.Random(5)
     values = {0, 2**64 - 1}
     for _ in range(25):
