@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from songline.constants import URL_NOT_FOUND
 from songline.functions import text as T
 from songline.operators.clean import clean_lyrics, over_clean_lyrics
 from songline.operators.components import connected_components
-from songline.session import cut_lineage
+from songline.session import cut_lineage, stored_tables
 
 # Ship this module's code with its pandas functions, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +33,10 @@ REMIX_SUFFIX = " (remix)"
 SIMILAR_ARTISTS = 5
 ARTIST_BLOCK_SIZE = 512
 WORDS_PER_GROUP = 2048
+# Most word counts in a block of artists, on average.
+ENTRIES_PER_BLOCK = 2_000_000
+# Cosines are ranked to this fraction.
+COSINE_STEPS = 1e12
 
 # Reference SQL (DuckDB): brute-force cosine over all artist pairs, zero for pairs sharing no word.
 ARTIST_SIMILARITY_SQL = over_clean_lyrics("""
@@ -137,64 +143,99 @@ def cluster_duplicate_tracks(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- artist similarity
 
-def _block_products(rows: pd.DataFrame) -> pd.DataFrame:
-    """Dot products of word counts between the artists of two blocks, over one share of the words."""
-
-    def matrix(artists, counts):
-        names = {a: i for i, a in enumerate(sorted({a for row in artists for a in row}))}
-        m = np.zeros((len(names), len(rows)))
-        for word, (row, n) in enumerate(zip(artists, counts)):
-            m[[names[a] for a in row], word] = n
-        return np.array(list(names), dtype=object), m
+def _by_word(block: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(word, artist, count)`` of a block's vectors, by word; artists are places in the block."""
+    words, counts = block.field("words"), block.field("counts").flatten().to_numpy()
+    artist = np.repeat(np.arange(len(block)), pc.list_value_length(words).to_numpy())
+    word = words.flatten().to_numpy()
+    order = np.argsort(word, kind="stable")
+    return word[order], artist[order], counts[order]
+
+
+def _dot_products(left: pa.StructArray, right: pa.StructArray, words_at_once: int) -> np.ndarray:
+    """Dot products of the word counts of every artist of one block and every artist of another."""
+    sides = [(len(block), *_by_word(block)) for block in (left, right)]
+    shared = np.intersect1d(*(np.unique(word) for _, word, _, _ in sides), assume_unique=True)
+    dots = np.zeros((len(left), len(right)))
+    for at in range(0, len(shared), words_at_once):
+        own = shared[at:at + words_at_once]
+        parts = []
+        for size, word, artist, count in sides:
+            inside = slice(np.searchsorted(word, own[0]), np.searchsorted(word, own[-1], "right"))
+            place = np.searchsorted(own, word[inside])
+            known = own[place] == word[inside]
+            part = np.zeros((size, len(own)))
+            part[artist[inside][known], place[known]] = count[inside][known]
+            parts.append(part)
+        # Whole numbers: exact in whatever order they are added, in single precision too while they are small.
+        if parts[0].max() * parts[1].max() * len(own) < 2 ** 24:
+            parts = [part.astype(np.float32) for part in parts]
+        dots += parts[0] @ parts[1].T
+    return dots
+
+
+def nearest_by_block(blocks: DataFrame, k: int, words_at_once: int) -> DataFrame:
+    """``(artist_name, other_artist, cosine)``: for each artist and block, the k most similar artists of that block.
+
+    Every pair of blocks is compared once, for both sides. Only artists that share a word count.
+    """
 
-    (left, a), (right, b) = matrix(rows["la"], rows["lc"]), matrix(rows["ra"], rows["rc"])
-    dots = a @ b.T
-    i, j = np.nonzero((dots > 0) & (left[:, None] != right))
-    # Whole numbers: exact in double precision, in whatever order they are added.
-    return pd.DataFrame({"artist_name": left[i], "other_artist": right[j], "dot": dots[i, j].astype("int64")})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in zip(batch.column("left"), batch.column("right")):
+                left, right = a.values, b.values
+                names, norms = zip(*((np.array(block.field("artist_name").to_pylist(), object),
+                                      np.sqrt(block.field("square").to_numpy().astype(float))) for block in (left, right)))
+                cosines = _dot_products(left, right, words_at_once) / (norms[0][:, None] * norms[1])
+                same = names[0][0] == names[1][0]
+                if same:
+                    np.fill_diagonal(cosines, 0)
+                for own, other, found in ((*names, cosines), *([] if same else [(*names[::-1], cosines.T)])):
+                    # Artists are in the order of their names, which a stable sort keeps among equal cosines.
+                    best = np.argsort(-np.rint(found * COSINE_STEPS), axis=1, kind="stable")[:, :k]
+                    values = np.take_along_axis(found, best, axis=1)
+                    i, j = np.nonzero(values > 0)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(own[i], pa.string()), pa.array(other[best[i, j]], pa.string()), pa.array(values[i, j])],
+                        ["artist_name", "other_artist", "cosine"])
+
+    left, right = (blocks.select(F.col("block").alias(f"{side}_block"), F.col("artists").alias(side)) for side in ("left", "right"))
+    return (left.join(right, F.col("left_block") <= F.col("right_block")).select("left", "right")
+                .mapInArrow(run, "artist_name string, other_artist string, cosine double"))
 
 
 def artist_similarity(clean: DataFrame, k: int = SIMILAR_ARTISTS, block_size: int = ARTIST_BLOCK_SIZE,
                       words_per_group: int = WORDS_PER_GROUP) -> DataFrame:
     """For each artist, the k other artists with the most similar word-count vectors (cosine).
 
-    The artist-by-word matrix is cut into blocks of artists and shares of the vocabulary. Each pair
-    of artist blocks and share of words is one group, whose dot products are whole numbers; these are
-    summed over the shares and divided once by the norms, so equal cosines are equal to the last
-    digit. They are ranked by the cosine to 12 decimals, then by name. Pairs with no shared word
-    have cosine 0; they are filled from the globally smallest names, which is exact because a fill
-    is needed only for artists with fewer than k positive partners.
+    Artists are dealt to blocks of about ``block_size``, fewer if they use many words, and every block is
+    compared with every other one, ``words_per_group`` words at a time. A comparison keeps the k best of
+    each artist, so what is left grows with the artists, not with their pairs. Dot products are whole
+    numbers and are divided once by the norms, so equal cosines are equal to the last digit. They are
+    ranked by the cosine to 12 decimals, then by name. Pairs with no shared word have cosine 0; they are
+    filled from the globally smallest names, which is exact because a fill is needed only for artists
+    with fewer than k positive partners.
     """
-    counts = cut_lineage(clean.filter(F.col("artist_name").isNotNull())
-                              .select("artist_name", F.explode(T.words("lyrics")).alias("word"))
-                              .groupBy("artist_name", "word").agg(F.count(F.lit(1)).alias("c")))
-    squares = counts.groupBy("artist_name").agg(F.sum(F.col("c") * F.col("c")).alias("square"))
-    n_blocks = max(1, -(-squares.count() // block_size))
-    n_shares = max(1, -(-counts.select("word").distinct().count() // words_per_group))
-    blocks = (counts.groupBy(F.pmod(F.xxhash64("artist_name"), F.lit(n_blocks)).alias("block"), "word")
-                    .agg(F.collect_list(F.struct("artist_name", "c")).alias("e")))
-    l, r = blocks.alias("l"), blocks.alias("r")
-    pairs = (l.join(r, (F.col("l.word") == F.col("r.word")) & (F.col("l.block") <= F.col("r.block")))
-              .select(F.col("l.block").alias("lb"), F.col("r.block").alias("rb"),
-                      F.pmod(F.xxhash64("l.word"), F.lit(n_shares)).alias("share"),
-                      F.col("l.e.artist_name").alias("la"), F.col("l.e.c").alias("lc"),
-                      F.col("r.e.artist_name").alias("ra"), F.col("r.e.c").alias("rc")))
-    dots = (pairs.groupBy("lb", "rb", "share")
-                 .applyInPandas(lambda key, rows: _block_products(rows).assign(same=key[0] == key[1]),
-                                "artist_name string, other_artist string, dot long, same boolean")
-                 .groupBy("artist_name", "other_artist", "same").agg(F.sum("dot").alias("dot")))
-    # Within one block both directions are there; between two blocks the other one is added.
-    both = dots.unionByName(dots.filter(~F.col("same")).select(
-        F.col("other_artist").alias("artist_name"), F.col("artist_name").alias("other_artist"), "same", "dot"))
-    other = squares.select(F.col("artist_name").alias("other_artist"), F.col("square").alias("other_square"))
-    scored = (both.join(squares, "artist_name").join(other, "other_artist")
-                  .select("artist_name", "other_artist",
-                          (F.col("dot") / (F.sqrt("square") * F.sqrt("other_square"))).alias("cosine")))
-    smallest = [r[0] for r in squares.select("artist_name").orderBy("artist_name").limit(2 * k + 1).collect()]
-    fill = squares.select("artist_name", F.explode(F.array(*[F.lit(s) for s in smallest]).cast("array<string>"))
-                                 .alias("other_artist")) \
-                  .filter(F.col("other_artist") != F.col("artist_name")).withColumn("cosine", F.lit(0.0))
-    best = scored.unionByName(fill).groupBy("artist_name", "other_artist").agg(F.max("cosine").alias("cosine"))
-    w = Window.partitionBy("artist_name").orderBy(F.desc(F.round("cosine", 12)), F.asc("other_artist"))
-    return (best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-                .select("artist_name", F.col("rank").cast("int"), "other_artist", "cosine"))
+    with stored_tables(clean.sparkSession, "artist-similarity") as store:
+        counts = store(clean.filter(F.col("artist_name").isNotNull())
+                            .select("artist_name", F.explode(T.words("lyrics")).alias("word"))
+                            .groupBy("artist_name", "word").agg(F.count(F.lit(1)).alias("c")), "counts")
+        squares = store(counts.groupBy("artist_name").agg(F.sum(F.col("c") * F.col("c")).alias("square")), "squares")
+        # Numbers for the words that artists share, frequent words first.
+        words = store(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").orderBy(F.desc("n"), "word")
+                            .select("word", F.monotonically_increasing_id().alias("id")), "words")
+        n_blocks = max(1, -(-squares.count() // block_size), -(-counts.count() // ENTRIES_PER_BLOCK))
+        vectors = (counts.join(words, "word").groupBy("artist_name").agg(F.collect_list(F.struct("id", "c")).alias("e"))
+                         .join(squares, "artist_name")
+                         .select("artist_name", "square", F.col("e.id").alias("words"), F.col("e.c").alias("counts")))
+        blocks = store(vectors.groupBy(F.pmod(F.xxhash64("artist_name"), F.lit(n_blocks)).alias("block"))
+                              .agg(F.array_sort(F.collect_list(F.struct(*vectors.columns))).alias("artists")), "blocks")
+        smallest = [r[0] for r in squares.select("artist_name").orderBy("artist_name").limit(2 * k + 1).collect()]
+        fill = squares.select("artist_name", F.explode(F.array(*[F.lit(s) for s in smallest]).cast("array<string>"))
+                                     .alias("other_artist")) \
+                      .filter(F.col("other_artist") != F.col("artist_name")).withColumn("cosine", F.lit(0.0))
+        best = (nearest_by_block(blocks, k, words_per_group).unionByName(fill)
+                .groupBy("artist_name", "other_artist").agg(F.max("cosine").alias("cosine")))
+        w = Window.partitionBy("artist_name").orderBy(F.desc(F.rint(F.col("cosine") * COSINE_STEPS)), F.asc("other_artist"))
+        return cut_lineage(best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+                               .select("artist_name", F.col("rank").cast("int"), "other_artist", "cosine"))
