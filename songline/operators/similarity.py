@@ -86,12 +86,12 @@ def near_duplicate_lyrics(latest: DataFrame, min_jaccard: float = NEAR_DUPLICATE
     ``latest`` holds one raw record per URL. Pages with the same set of words are compared as one;
     URLs are paired only in the end.
     """
-    words = F.array_sort(F.array_distinct(T.words("lyrics")))
+    # Sets are stored and shuffled as text, which takes a fraction of the space of an array.
+    words = F.concat_ws(" ", F.array_sort(F.array_distinct(T.words("lyrics"))))
     docs = cut_lineage(clean_lyrics(latest).filter(F.col("lyrics") != "")
-                       .select(F.col("genius_url").alias("url"), words.alias("words"))
-                       .withColumn("id", F.md5(F.concat_ws(" ", "words"))))
+                       .select(F.col("genius_url").alias("url"), words.alias("words")).withColumn("id", F.md5("words")))
     pages = docs.select("url", "id")
-    sets = docs.groupBy("id").agg(F.first("words").alias("words"))
+    sets = docs.groupBy("id").agg(F.first("words").alias("words")).withColumn("words", T.words("words"))
     similar = near_duplicate_sets(sets, min_jaccard, bands, rows)
     x, y = (pages.select(F.col("id").alias(k), F.col("url").alias(f"{k}_url")) for k in ("a", "b"))
     equal = (x.join(y, x["a"] == y["b"]).filter("a_url < b_url")
