@@ -119,11 +119,17 @@ def top_bigrams_per_artist(clean: DataFrame, k: int = TOP_BIGRAMS) -> DataFrame:
 
 def vocabulary_richness_per_album(clean: DataFrame) -> DataFrame:
     """Total words, distinct words and their ratio per album (null ratio for albums without words)."""
-    per_word = (clean.select("artist_name", "album_name", F.explode_outer(T.words("lyrics")).alias("word"))
-                     .groupBy("artist_name", "album_name", "word").agg(F.count(F.lit(1)).alias("n")))
-    agg = per_word.groupBy("artist_name", "album_name").agg(
-        F.sum(F.when(F.col("word").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("words"),
-        F.count("word").cast("bigint").alias("distinct_words"))
+    # Words leave a task once per record, so none holds the words of all its albums. The first one of a
+    # record brings the number of all its words.
+    size = F.when(F.col("place") == 0, F.col("size")).otherwise(0)
+    per_word = (clean.select("artist_name", "album_name", T.words("lyrics").alias("all"))
+                     .select("artist_name", "album_name", F.size("all").alias("size"),
+                             F.posexplode_outer(F.array_distinct("all")).alias("place", "word"))
+                     .select("artist_name", "album_name", "word", size.alias("n"))
+                     .repartition("artist_name", "album_name", "word")
+                     .groupBy("artist_name", "album_name", "word").agg(F.sum("n").alias("n")))
+    agg = per_word.groupBy("artist_name", "album_name").agg(F.sum("n").cast("bigint").alias("words"),
+                                                            F.count("word").cast("bigint").alias("distinct_words"))
     return agg.withColumn("richness", F.when(F.col("words") > 0, F.col("distinct_words") / F.col("words")))
 
 

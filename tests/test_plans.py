@@ -54,3 +54,12 @@ def test_ingest_has_no_cartesian_product_and_no_window(spark, data_dir):
     plan = _plan(inputs.records())
     assert "Cartesian" not in plan and "NestedLoop" not in plan
     assert "Window" not in plan
+
+
+def test_album_words_are_not_gathered_before_the_shuffle(spark):
+    clean = spark.createDataFrame([("A", "K", "red kite red"), ("A", "K", "kite"), ("A", None, "")],
+                                  "artist_name string, album_name string, lyrics string")
+    rich = W.vocabulary_richness_per_album(clean)
+    plan = _plan(rich)
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.rindex("Exchange"):]
+    assert {tuple(r) for r in rich.collect()} == {("A", "K", 4, 2, 0.5), ("A", None, 0, 0, None)}
