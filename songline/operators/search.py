@@ -1,23 +1,34 @@
 """Ranked lyric search: the tracks that fit each of many searches best, by BM25.
 
-The lyrics are kept as an inverted index in blocks of tracks. For every word and block it holds the
-weight of the word in each of the block's tracks, and the largest of them. The sum of these maxima over
-a search's words bounds the score of any track in the block. So a few promising blocks are scored
-first, and then only those whose bound reaches the lowest score on the list so far.
+The lyrics are kept as an inverted index in blocks of tracks: for every searched word, the block's tracks
+that hold it and the word's weight in each. One task scores a block for many searches at once, adding up
+weights in arrays, and keeps the best tracks of each search. A share of the blocks comes first. The lowest
+score on a search's list then is the least that tracks of the other blocks need.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songline.functions import text as T
 from songline.session import cut_lineage, stored_tables
 
+# Executors get this module's functions with the job and need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESULTS = 10
-BLOCK_TRACKS = 64
-# Blocks of each search that are scored first.
-FIRST_BLOCKS = 4
+# Tracks and searches that a task handles at once, on average.
+BLOCK_TRACKS = 32_768
+PART_SEARCHES = 100_000
+# One block in so many is scored first.
+FIRST_BLOCKS = 16
 # BM25's saturation of repeated words and its correction for long texts.
 K1 = 1.2
 B = 0.75
@@ -30,30 +41,63 @@ def numbered_tracks(clean: DataFrame) -> DataFrame:
     return found.orderBy("genius_url").withColumn("id", F.monotonically_increasing_id())
 
 
-def blocked_index(tracks: DataFrame) -> DataFrame:
-    """``(word, block, most, postings)``: a word's weight in each track of a block, and the largest weight."""
+def blocked_index(tracks: DataFrame, searched: DataFrame) -> DataFrame:
+    """``(word, block, ids, weights)``: a block's tracks that hold a searched word, and its weight in each of them."""
     n, mean = tracks.agg(F.count(F.lit(1)), F.avg(F.size("words"))).first()
-    counts = (tracks.select("id", F.size("words").alias("length"), F.explode("words").alias("word"))
-                    .groupBy("word", "id", "length").agg(F.count(F.lit(1)).alias("tf")))
+    # A track's words are counted where the track is, so they are shuffled once, as whole texts.
+    counts = (tracks.select("id", "words").repartition("id").select("id", F.size("words").alias("length"), F.explode("words").alias("word"))
+                    .join(searched, "word", "left_semi").groupBy("id", "length", "word").agg(F.count(F.lit(1)).alias("tf")))
     saturated = F.col("tf") * (K1 + 1) / (F.col("tf") + K1 * (1 - B + B * F.col("length") / F.lit(mean)))
-    blocks = (counts.groupBy("word", F.floor(F.col("id") / BLOCK_TRACKS).alias("block"))
-                    .agg(F.collect_list(F.struct("id", saturated.alias("part"))).alias("parts")))
-    df = blocks.groupBy("word").agg(F.sum(F.size("parts")).alias("df"))
+    block = F.pmod(F.xxhash64("id"), F.lit(-(-n // BLOCK_TRACKS) or 1))
+    blocks = counts.groupBy("word", block.alias("block")).agg(F.collect_list(F.struct("id", saturated.alias("part"))).alias("parts"))
+    blocks = cut_lineage(blocks.select("word", "block", F.col("parts.id").alias("ids"), F.col("parts.part").alias("parts")))
+    df = blocks.groupBy("word").agg(F.sum(F.size("ids")).alias("df"))
     rarity = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    weighed = F.transform("parts", lambda p: F.struct(p["id"].alias("id"), (p["part"] * F.col("rarity")).alias("weight")))
-    return (blocks.join(df.select("word", rarity.alias("rarity")), "word").select("word", "block", weighed.alias("postings"))
-                  .select("word", "block", F.array_max("postings.weight").alias("most"), "postings"))
+    return (blocks.join(df.select("word", rarity.alias("rarity")), "word")
+                  .select("word", "block", "ids", F.transform("parts", lambda part: part * F.col("rarity")).alias("weights")))
+
 
+def best_tracks(index: DataFrame, wanted: DataFrame, parts: int, n: int) -> DataFrame:
+    """``(search, id, score)``: up to ``n`` tracks of each block for each search, none that scores less than its ``least``.
+
+    ``wanted`` has ``(search, terms, least)``.
+    """
 
-def best_tracks(pairs: DataFrame, terms: DataFrame, index: DataFrame, n: int) -> DataFrame:
-    """``(search_text, id, score, rank)``: the best tracks of each search within the given blocks."""
-    scores = (pairs.join(terms, "search_text").join(index, ["word", "block"]).select("search_text", F.inline("postings"))
-                   .groupBy("search_text", "id").agg(F.round(F.sum("weight"), DECIMALS).alias("score")))
-    return ranked(scores, n)
+    def run(block: pa.Table, searches: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(block) and len(searches):
+            ids, weights, terms = (table[name].combine_chunks() for table, name in ((block, "ids"), (block, "weights"), (searches, "terms")))
+            starts = np.append(0, np.cumsum(ids.value_lengths().to_numpy()))
+            tracks, places = np.unique(ids.flatten().to_numpy(), return_inverse=True)
+            weights = weights.flatten().to_numpy()
+            most = np.append(np.maximum.reduceat(weights, starts[:-1]), 0)
+            # A word that the block lacks gets the last row, which is empty.
+            rows = pc.index_in(terms.flatten(), value_set=block["word"].combine_chunks()).fill_null(len(block)).to_numpy()
+            starts = np.append(starts, starts[-1])
+            ends = np.append(0, np.cumsum(terms.value_lengths().to_numpy()))
+            least = searches["least"].to_numpy()
+            bounds = np.add.reduceat(most[rows], ends[:-1])
+            numbers = searches["search"].to_numpy()
+            for i in np.flatnonzero((bounds > 0) & (bounds >= least)):
+                own = [slice(starts[row], starts[row + 1]) for row in rows[ends[i]:ends[i + 1]]]
+                sums = np.bincount(np.concatenate([places[part] for part in own]), np.concatenate([weights[part] for part in own]))
+                near = np.flatnonzero((sums >= least[i]) if least[i] > 0 else (sums > 0))
+                scores = sums[near].round(DECIMALS)
+                if len(near) > n:
+                    high = np.flatnonzero(scores >= np.partition(scores, -n)[-n])
+                    high = high[np.argsort(-scores[high], kind="stable")[:n]]
+                    near, scores = near[high], scores[high]
+                found.append((np.full(len(near), numbers[i]), tracks[near], scores))
+        return pa.table(dict(zip(("search", "id", "score"), map(np.concatenate, zip(*found)))))
+
+    part = F.pmod(F.xxhash64("search"), F.lit(parts)).alias("part")
+    left = index.crossJoin(F.broadcast(index.sparkSession.range(parts).toDF("part"))).groupBy("block", "part")
+    right = wanted.select("*", part).crossJoin(F.broadcast(index.select(F.col("block").alias("with")).distinct())).groupBy("with", "part")
+    return left.cogroup(right).applyInArrow(run, "search long, id long, score double")
 
 
 def ranked(scores: DataFrame, n: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("search_text").orderBy(F.desc("score"), "id"))
+    rank = F.row_number().over(Window.partitionBy("search").orderBy(F.desc("score"), "id"))
     return scores.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= n)
 
 
@@ -65,20 +109,21 @@ def ranked_lyrics_search(searches: DataFrame, clean: DataFrame, n: int = RESULTS
     without matching tracks have no rows.
     """
     with stored_tables(clean.sparkSession, "lyrics-search") as store:
-        tracks = store(numbered_tracks(clean), "tracks")
-        index = store(blocked_index(tracks), "index")
-        terms = store(searches.select("search_text").distinct().withColumn("words", T.words(T.normalise_phrase("search_text")))
-                              .select("search_text", F.explode(F.array_distinct("words")).alias("word")), "terms")
-        bounds = store(terms.join(index.select("word", "block", "most"), "word")
-                            .groupBy("search_text", "block").agg(F.sum("most").alias("bound")), "bounds")
-        promising = Window.partitionBy("search_text").orderBy(F.desc("bound"), "block")
-        first = store(bounds.withColumn("place", F.row_number().over(promising)).filter(F.col("place") <= FIRST_BLOCKS), "first")
-        found = store(best_tracks(first.select("search_text", "block"), terms, index, n), "found")
-        # A full list sets the least score that others need; rounding may add to a bound.
-        least = found.filter(F.col("rank") == n).select("search_text", (F.col("score") - 10.0 ** -DECIMALS).alias("least"))
-        rest = (bounds.join(first.select("search_text", "block"), ["search_text", "block"], "left_anti")
-                      .join(least, "search_text", "left").filter(F.col("least").isNull() | (F.col("bound") >= F.col("least"))))
-        more = best_tracks(rest.select("search_text", "block"), terms, index, n)
-        best = ranked(found.unionByName(more).drop("rank"), n)
-        return cut_lineage(best.join(tracks, "id").select("search_text", "rank", "genius_url", F.col("artist_name").alias("artist"),
-                                                          "track_title", "score"))
+        # Stored first, as sorting reads its input twice and the filter would clean each text once more.
+        tracks = store(numbered_tracks(store(clean, "clean")), "tracks")
+        texts = store(searches.select("search_text").distinct()
+                              .withColumn("terms", F.array_sort(F.array_distinct(T.words(T.normalise_phrase("search_text")))))
+                              .filter(F.size("terms") > 0), "texts")
+        # Searches with the same words are one.
+        wanted = store(texts.select("terms").distinct().withColumn("search", F.monotonically_increasing_id()), "wanted")
+        parts = -(-wanted.count() // PART_SEARCHES) or 1
+        index = store(blocked_index(tracks, wanted.select(F.explode("terms").alias("word")).distinct()), "index")
+        is_first = F.col("block") % FIRST_BLOCKS == 0
+        first = best_tracks(index.filter(is_first), wanted.withColumn("least", F.lit(0.0)), parts, n)
+        found = store(ranked(first, n), "found")
+        # A full list sets the least score that others need; sums may differ by rounding.
+        least = found.filter(F.col("rank") == n).select("search", (F.col("score") - 10.0 ** -DECIMALS).alias("least"))
+        more = best_tracks(index.filter(~is_first), wanted.join(least, "search", "left").fillna(0.0, "least"), parts, n)
+        best = ranked(found.drop("rank").unionByName(more), n)
+        return cut_lineage(best.join(tracks, "id").join(wanted, "search").join(texts, "terms")
+                               .select("search_text", "rank", "genius_url", F.col("artist_name").alias("artist"), "track_title", "score"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 from collections import Counter
+from itertools import combinations, islice
 from math import log
 
 import pytest
@@ -49,3 +52,19 @@ def test_ties_and_searches_without_words(spark):
     got = search.ranked_lyrics_search(spark.createDataFrame([(t,) for t in texts * 2], "search_text string"), clean)
     assert sorted(map(tuple, got.collect())) == scored(texts, tracks)
     assert search.ranked_lyrics_search(spark.createDataFrame([("a",)], "search_text string"), clean.limit(0)).count() == 0
+
+
+def test_many_searches_of_common_words(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK_TRACKS", 1000)
+    monkeypatch.setattr(search, "PART_SEARCHES", 6000, raising=False)
+    draw = random.Random(3)
+    vocabulary = [a + b for a in "bdfgklmn" for b in "aeiou"]
+    tracks = [("Ana", "Kite", f"t{i}", f"u{i:05d}", " ".join(draw.choices(vocabulary, k=draw.randint(5, 40)))) for i in range(20_000)]
+    texts = [" ".join(words) for words in islice(combinations(vocabulary, 5), 20_000)]
+    start = time.monotonic()
+    found = search.ranked_lyrics_search(spark.createDataFrame([(t,) for t in texts], "search_text string"),
+                                        spark.createDataFrame(tracks, CLEAN_RECORD))
+    assert found.count() == 10 * len(texts)
+    assert time.monotonic() - start < 90
+    some = texts[::2000]
+    assert sorted(map(tuple, found.filter(found.search_text.isin(some)).collect())) == scored(some, tracks)
