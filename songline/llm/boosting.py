@@ -1,14 +1,15 @@
-"""Gradient-boosted trees for small labelled samples, applied to arrays inside tasks."""
+"""Gradient-boosted trees, learnt from a table of examples and applied to arrays inside tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-
-# Candidate cuts of a feature, and the weight that pulls the values of small leaves to zero.
-CUTS = 16
-SHRINKAGE = 1.0
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass
@@ -25,29 +26,39 @@ class BoostedTrees:
     trees: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
 
     def fit(self, rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
-        """Learn from rows of features and labels of 0 or 1; each round corrects what is still wrong."""
-        cuts = [np.unique(np.quantile(column, np.linspace(0, 1, CUTS + 1)[:-1])) for column in rows.T]
-        tests = [(i, cut, rows[:, i] > cut) for i, own in enumerate(cuts) for cut in own]
-        right = np.stack([passed for _, _, passed in tests]).astype(float)
-        scores = np.zeros(len(rows))
-        for _ in range(self.rounds):
-            chance = 1 / (1 + np.exp(-scores))
-            slope, curve = labels - chance, chance * (1 - chance)
-            node = np.zeros(len(rows), np.int64)
-            chosen = []
-            for level in range(self.depth):
-                for own in range(2 ** level):
-                    inside = node == own
-                    a, b = right @ (slope * inside), right @ (curve * inside)
-                    rest_a, rest_b = slope[inside].sum() - a, curve[inside].sum() - b
-                    chosen.append(int(np.argmax(a * a / (b + SHRINKAGE) + rest_a * rest_a / (rest_b + SHRINKAGE))))
-                node = 2 * node + right[np.array(chosen[-2 ** level:])[node], np.arange(len(rows))].astype(int)
-            sums = [np.bincount(node, weights, 2 ** self.depth) for weights in (slope, curve)]
-            leaves = self.rate * sums[0] / (sums[1] + SHRINKAGE)
-            self.trees.append((np.array([tests[t][0] for t in chosen]), np.array([tests[t][1] for t in chosen]), leaves))
-            scores += leaves[node]
+        """Learn from arrays of features and labels of 0 or 1; see ``learn``."""
+        examples = zip(rows.tolist(), labels.astype(bool).tolist())
+        return self.learn(SparkSession.builder.getOrCreate().createDataFrame(list(examples), "features array<double>, label boolean"))
+
+    def learn(self, examples: DataFrame) -> BoostedTrees:
+        """Learn from all rows of ``(features, label)``; each round corrects what is still wrong."""
+        rows = examples.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label"))
+        model = GBTClassifier(maxIter=self.rounds, maxDepth=self.depth, stepSize=self.rate, seed=0).fit(rows)
+        lines = iter(model.toDebugString.splitlines())
+        weights = iter(model.treeWeights)
+        # The model's sums are half the log-odds.
+        self.trees = [self.tree(lines, 2 * next(weights)) for line in lines if line.strip().startswith("Tree ")]
         return self
 
+    def tree(self, lines: Iterator[str], weight: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The next tree of a model's description, made complete."""
+        inner = 2 ** self.depth - 1
+        features, cuts, leaves = np.zeros(inner, np.int64), np.zeros(inner), np.zeros(inner + 1)
+
+        def read(node: int, width: int) -> None:
+            words = next(lines).strip(" )").split()
+            if words[0] == "Predict:":
+                first = (node + 1) * width - len(leaves)
+                leaves[first:first + width] = weight * float(words[1])
+                return
+            features[node], cuts[node] = int(words[2]), float(words[4])  # If (feature 3 <= 2.5)
+            read(2 * node + 1, width // 2)
+            next(lines)  # Else
+            read(2 * node + 2, width // 2)
+
+        read(0, len(leaves))
+        return features, cuts, leaves
+
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """Probability of a label of 1 for each row."""
         scores = np.zeros(len(rows))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from songline.llm.batches import by_bytes
 from songline.llm.boosting import BoostedTrees
-from songline.session import read_table
+from songline.session import read_table, stored_tables
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -51,13 +51,13 @@ CUES = {
 }
 ORDINARY = ("version", "isbn", "issn", "order", "no.", "nr.", "page", "date", "doi", "id", "$", "€", "total", "section", "vol")
 
-TRAINING_DOCUMENTS = 5000
-TRAINING_EXAMPLES = 20_000
-# Made-up examples put into each of these documents, and texts that consist of nothing else.
+# Made-up examples put into each document for training, and texts that consist of nothing else.
 MADE_UP_EACH = 4
 MADE_UP_TEXTS = 500
 # Least share of right spans among those accepted, by the examples held out.
 MIN_PRECISION = 0.99
+# Thresholds are multiples of one part in so many.
+THRESHOLD_STEPS = 1000
 
 Span = tuple[int, int, str]
 
@@ -189,19 +189,26 @@ def examples(text: str, draw: random.Random) -> Iterator[tuple[list[float], bool
 class Detector:
     """The trees, and per kind the least probability at which a span is reported."""
 
-    def __init__(self, rows: np.ndarray, labels: np.ndarray, held_out: np.ndarray, min_precision: float = MIN_PRECISION):
-        self.trees = BoostedTrees().fit(rows[~held_out], labels[~held_out])
+    def __init__(self, examples: DataFrame, min_precision: float = MIN_PRECISION):
+        """Learn from all rows of ``(features, label, held_out)``; those held out only set the thresholds."""
+        self.trees = trees = BoostedTrees().learn(examples.filter("not held_out"))
         self.thresholds = dict.fromkeys(KINDS, inf)
-        chances = self.trees.predict(rows[held_out])
-        for i, kind in enumerate(KINDS):
-            own = rows[held_out, 0] == i
-            order = np.argsort(-chances[own], kind="stable")
-            ranked, right = chances[own][order], labels[held_out][own][order]
-            precise = (np.cumsum(right) >= min_precision * np.arange(1, len(right) + 1)) & (ranked >= 0.5)
-            # Equal probabilities are accepted together, so only the last of them counts.
-            precise &= np.append(np.diff(ranked) != 0, True)[:len(ranked)]
-            if precise.any():
-                self.thresholds[kind] = float(ranked[np.flatnonzero(precise)[-1]])
+
+        def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = batch.column("features").flatten().to_numpy().reshape(len(batch), -1)
+                steps = np.floor(trees.predict(rows) * THRESHOLD_STEPS).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(rows[:, 0].astype(np.int64)), pa.array(steps), batch.column("label")],
+                                                 ["kind", "step", "label"])
+
+        rated = examples.filter("held_out").select("features", "label").mapInArrow(rate, "kind long, step long, label boolean")
+        counts = rated.groupBy("kind", "step").agg(F.count_if("label").alias("right"), F.count(F.lit(1)).alias("n"))
+        right, n = np.zeros(len(KINDS)), np.zeros(len(KINDS))
+        for row in counts.filter(F.col("step") >= THRESHOLD_STEPS // 2).orderBy(F.desc("step")).collect():
+            right[row.kind] += row.right
+            n[row.kind] += row.n
+            if right[row.kind] >= min_precision * n[row.kind]:
+                self.thresholds[KINDS[row.kind]] = row.step / THRESHOLD_STEPS
 
     def select(self, texts: list[str]) -> list[list[Span]]:
         """Accepted spans of each text that overlap neither each other nor what the usual patterns find."""
@@ -228,11 +235,11 @@ def apart(spans: list[Span], taken: list[Span]) -> list[Span]:
     return kept
 
 
-def train(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int = TRAINING_DOCUMENTS,
-          limit: int = TRAINING_EXAMPLES) -> Detector:
-    """Learn from up to ``documents`` rows, chosen by a hash of their key, and at most ``limit`` examples.
+def train(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Detector:
+    """Learn from all documents, with made-up examples put into each.
 
-    A quarter of the documents only sets the thresholds. Without documents, made-up examples suffice.
+    A quarter of the documents, by a hash of their key, only sets the thresholds. Without documents,
+    made-up examples suffice.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,13 +249,11 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: i
             yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(
                 (pa.int64(), pa.list_(pa.float64()), pa.bool_()))], ["seed", "features", "label"])
 
-    rows = docs.select(F.xxhash64(key).alias("seed"), F.col(text).alias("text"))
-    chosen = rows.select("seed").distinct().orderBy("seed").limit(documents)
-    found = rows.dropna().join(chosen, "seed", "left_semi").mapInArrow(run, "seed long, features array<double>, label boolean")
-    sample = found.orderBy("seed", "features", "label").limit(limit).toArrow().to_pydict()
-    alone = [(seed, *example) for seed in range(MADE_UP_TEXTS) for example in examples("", random.Random(seed))]
-    seeds, values, labels = (np.array([*own, *more], float) for own, more in zip(sample.values(), zip(*alone)))
-    return Detector(values, labels, seeds % 4 == 0)
+    rows = docs.select(F.xxhash64(key).alias("seed"), F.col(text).alias("text")).dropna()
+    alone = docs.sparkSession.range(MADE_UP_TEXTS).select(F.col("id").alias("seed"), F.lit("").alias("text"))
+    found = rows.unionByName(alone).mapInArrow(run, "seed long, features array<double>, label boolean")
+    with stored_tables(docs.sparkSession, "personal-data") as store:
+        return Detector(store(found.select("features", "label", (F.col("seed") % 4 == 0).alias("held_out")), "examples"))
 
 
 def written(spans: list[Span]) -> str:
@@ -283,6 +288,6 @@ def personal_data(docs: DataFrame, detector: Detector, key: str = "doc_id", text
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in every document, with a detector trained on a sample of them."""
+    """Personal data in every document, with a detector trained on all of them."""
     docs = read_table(spark, data_dir, "documents")
     return personal_data(docs, train(docs))

@@ -13,6 +13,7 @@ import time
 import numpy as np
 import pytest
 
+from songline.llm import personal_data as module
 from songline.llm.boosting import BoostedTrees
 from songline.llm.personal_data import (KINDS, apart, document_personal_data, known_spans, made_up, personal_data, proposals, train,
                                         written)
@@ -72,6 +73,13 @@ def detector(spark):
     return train(spark.createDataFrame(texts, "doc_id long, text string"))
 
 
+def test_every_document_takes_part_in_training(spark, monkeypatch):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "concat('order number ', id) AS text", "xxhash64(id) AS seed")
+    monkeypatch.setattr(module, "Detector", lambda found: found.count())
+    texts = [(row.text, row.seed) for row in docs.collect()] + [("", seed) for seed in range(module.MADE_UP_TEXTS)]
+    assert train(docs) == sum(len(list(module.examples(text, random.Random(seed)))) for text, seed in texts)
+
+
 def test_unseen_examples(detector):
     draw = random.Random("unseen")
     found, wanted, right, wrong = 0, 0, 0, 0
