@@ -97,8 +97,12 @@ def land_by_source_file(raw: DataFrame, root: str, record_schema: StructType = R
 
 
 def infer_schema(spark: SparkSession, path: str) -> StructType:
-    """Discover one schema over every JSON Lines file below ``path``."""
-    return spark.read.option("recursiveFileLookup", "true").json(path).schema
+    """Discover one schema over every JSON Lines file below ``path``.
+
+    The lines are read as text, since discovery from the files themselves lists each of them once more on its own.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return spark.read.json(lines.rdd.map(lambda row: row.value)).schema
 
 
 def schema_table(spark: SparkSession, schema: StructType) -> DataFrame:
