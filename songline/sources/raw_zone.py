@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +18,10 @@ JSON_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# On a local or mounted disk Hadoop starts a process for every file and folder it creates, and keeps a checksum
+# file beside each file; a zone of many small files is landed without those. Other file systems ignore this.
+SMALL_FILE_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 # Fields that older files lack.
 YEAR_FIELDS = ("album_recorded_year", "album_release_year")
 
@@ -32,13 +39,26 @@ FROM raw_lyrics
 """
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List folders in a few tasks per core; Spark's default is a task for each folder, up to 10,000."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(4 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_raw_zone(spark: SparkSession, path: str, schema: StructType = RAW_RECORD) -> DataFrame:
     """Read every JSON Lines file below ``path`` with a fixed schema.
 
     Five-field and seven-field files read alike: a missing field is null. The fixed schema
     avoids an inference pass and keeps numeric-looking titles as strings.
     """
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").json(path)
+    with few_listing_tasks(spark):
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").json(path)
 
 
 def write_jsonl(df: DataFrame, path: str, keep_nulls: bool = True) -> int:
@@ -74,7 +94,8 @@ def land_by_source_file(raw: DataFrame, root: str, record_schema: StructType = R
     both year fields are left out. Rows are counted per source file first (a small aggregate); each
     file's rows are then dealt by hash to ``ceil(rows / rows_per_file)`` writers. A normal file gets
     one writer and one JSON Lines file; one with a large share of all rows is split over many
-    writers instead of landing on one task. Zero rows write nothing.
+    writers instead of landing on one task. Writers take neighbouring files, so a day's folder is made by
+    one or two tasks and moved into place as a whole. Zero rows write nothing.
     """
     if raw.isEmpty():
         return 0
@@ -85,14 +106,14 @@ def land_by_source_file(raw: DataFrame, root: str, record_schema: StructType = R
         F.count(F.lit(1)).alias("_rows"), F.count(F.coalesce(*years, F.lit(None))).alias("_dated"))
     as_line = lambda names: F.to_json(F.struct(*names), {**JSON_WRITE_OPTIONS, "ignoreNullFields": "false"})
     undated = [name for name in fields if name not in years]
-    out = (raw.select("source_file", *fields)
+    out = (raw.select("source_file", *fields, day, file_)
               .join(per_file, F.col("source_file").eqNullSafe(F.col("_file")))
               .withColumn("_writer", F.pmod(F.xxhash64(*fields), F.ceil(F.col("_rows") / F.lit(rows_per_file))))
-              .repartition("source_file", "_writer")
-              .select(F.when(F.col("_dated") > 0, as_line(fields)).otherwise(as_line(undated)).alias("value"), day, file_))
+              .repartitionByRange("day", "source_file", "_writer")
+              .select(F.when(F.col("_dated") > 0, as_line(fields)).otherwise(as_line(undated)).alias("value"), "day", "file"))
     written = Observation("landing")
     (out.observe(written, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite").partitionBy("day", "file").text(root))
+        .write.mode("overwrite").options(**SMALL_FILE_OPTIONS).partitionBy("day", "file").text(root))
     return int(written.get["rows"])
 
 
