@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -121,10 +122,12 @@ def infer_schema(spark: SparkSession, path: str) -> StructType:
     """Discover one schema over every JSON Lines file below ``path``.
 
     The lines are read as text, since discovery from the files themselves lists each of them once more on its own.
+    They are handed on as a Java data set: PySpark's reader takes only an RDD, which sends every line through Python.
     """
     with few_listing_tasks(spark):
         lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    return spark.read.json(lines.rdd.map(lambda row: row.value)).schema
+    texts = getattr(lines._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return StructType.fromJson(json.loads(spark._jsparkSession.read().json(texts).schema().json()))
 
 
 def schema_table(spark: SparkSession, schema: StructType) -> DataFrame:
