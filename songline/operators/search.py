ranked_lyrics_search: shuffle each text once and store the index once

Symptom: the query shuffled 457 MB for 49 MB of input and stored its index twice.
Evidence: texts were sorted as word arrays only to number them by URL, then shuffled again to count words (206 MB); the index was checkpointed, joined with the words' rarity and stored again.
Fix: only short columns are sorted, texts are shuffled once as text, and a word's rarity goes with the searches instead of into the index. Track totals are taken while the tracks are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1125 -> 1045 s, shuffle 5.40 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.91 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 908 -> 841 MB; at 6 GB of input CPU 9763 -> 8971 s, shuffle 46.62 -> 37.16 GB, spill 0.00 -> 0.00 GB, read 21.70 -> 11.83 GB, longest task 84 -> 81 s, peak JVM execution memory of a task 914 -> 847 MB; with hot keys, at 1 GB of input CPU 1167 -> 1066 s, shuffle 5.41 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.92 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 908 -> 841 MB.

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from songline.functions import text as T
@@ -35,44 +35,56 @@ B = 0.75
 DECIMALS = 6
 
 
-def numbered_tracks(clean: DataFrame) -> DataFrame:
-    """``(id, genius_url, artist_name, track_title, words)`` of tracks with words; ids follow the order of the URLs."""
-    found = clean.select("genius_url", "artist_name", "track_title", T.words("lyrics").alias("words")).filter(F.size("words") > 0)
+def numbered_tracks(pages: DataFrame) -> DataFrame:
+    """``(page, length, id, genius_url, artist_name, track_title)`` of pages with words; ids follow the order of the URLs."""
+    found = pages.select("page", "length", "genius_url", "artist_name", "track_title").filter(F.col("length") > 0)
     return found.orderBy("genius_url").withColumn("id", F.monotonically_increasing_id())
 
 
-def blocked_index(tracks: DataFrame, searched: DataFrame) -> DataFrame:
-    """``(word, block, ids, weights)``: a block's tracks that hold a searched word, and its weight in each of them."""
-    n, mean = tracks.agg(F.count(F.lit(1)), F.avg(F.size("words"))).first()
-    # A track's words are counted where the track is, so they are shuffled once, as whole texts.
-    counts = (tracks.select("id", "words").repartition("id").select("id", F.size("words").alias("length"), F.explode("words").alias("word"))
-                    .join(searched, "word", "left_semi").groupBy("id", "length", "word").agg(F.count(F.lit(1)).alias("tf")))
+def blocked_index(pages: DataFrame, tracks: DataFrame, searched: DataFrame, mean: float | None, blocks: int) -> DataFrame:
+    """``(word, block, df, ids, weights)``: a block's tracks that hold a searched word, how many, and its weight in each of them.
+
+    Weights leave out how rare the word is, which is known only when all blocks are.
+    """
+    # A page's words are counted where the page is, so they are shuffled once, as whole texts.
+    counts = (pages.select("page", "lyrics").repartition("page").select("page", F.explode(T.words("lyrics")).alias("word"))
+                   .join(searched, "word", "left_semi").groupBy("page", "word").agg(F.count(F.lit(1)).alias("tf")))
     saturated = F.col("tf") * (K1 + 1) / (F.col("tf") + K1 * (1 - B + B * F.col("length") / F.lit(mean)))
-    block = F.pmod(F.xxhash64("id"), F.lit(-(-n // BLOCK_TRACKS) or 1))
-    blocks = counts.groupBy("word", block.alias("block")).agg(F.collect_list(F.struct("id", saturated.alias("part"))).alias("parts"))
-    blocks = cut_lineage(blocks.select("word", "block", F.col("parts.id").alias("ids"), F.col("parts.part").alias("parts")))
-    df = blocks.groupBy("word").agg(F.sum(F.size("ids")).alias("df"))
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
+    # The tracks' short rows are hashed: a merge join would have to sort all counts.
+    found = (counts.join(tracks.select("page", "id", "length").hint("shuffle_hash"), "page").groupBy("word", block.alias("block"))
+                   .agg(F.count(F.lit(1)).alias("df"), F.collect_list(F.struct("id", saturated.alias("weight"))).alias("found")))
+    return found.select("word", "block", "df", F.col("found.id").alias("ids"), F.col("found.weight").alias("weights"))
+
+
+def weighted_terms(wanted: DataFrame, index: DataFrame, n: int) -> DataFrame:
+    """``(search, terms, rarities)``: the words of each search that any of the ``n`` tracks holds, and how rare each one is."""
+    df = index.groupBy("word").agg(F.sum("df").alias("df"))
     rarity = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    return (blocks.join(df.select("word", rarity.alias("rarity")), "word")
-                  .select("word", "block", "ids", F.transform("parts", lambda part: part * F.col("rarity")).alias("weights")))
+    return (wanted.select("search", F.explode("terms").alias("word")).join(df.select("word", rarity.alias("rarity")), "word")
+                  .groupBy("search").agg(F.array_sort(F.collect_list(F.struct("word", "rarity"))).alias("terms"))
+                  .select("search", F.col("terms.word").alias("terms"), F.col("terms.rarity").alias("rarities")))
 
 
-def best_tracks(index: DataFrame, wanted: DataFrame, parts: int, n: int) -> DataFrame:
+def best_tracks(index: DataFrame, blocks: DataFrame, wanted: DataFrame, parts: int, n: int) -> DataFrame:
     """``(search, id, score)``: up to ``n`` tracks of each block for each search, none that scores less than its ``least``.
 
-    ``wanted`` has ``(search, terms, least)``.
+    ``blocks`` has the numbers of the blocks to search, ``wanted`` has ``(search, terms, rarities, least)``.
     """
 
     def run(block: pa.Table, searches: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(block) and len(searches):
             ids, weights, terms = (table[name].combine_chunks() for table, name in ((block, "ids"), (block, "weights"), (searches, "terms")))
-            starts = np.append(0, np.cumsum(ids.value_lengths().to_numpy()))
+            lengths = ids.value_lengths().to_numpy()
+            starts = np.append(0, np.cumsum(lengths))
             tracks, places = np.unique(ids.flatten().to_numpy(), return_inverse=True)
-            weights = weights.flatten().to_numpy()
-            most = np.append(np.maximum.reduceat(weights, starts[:-1]), 0)
             # A word that the block lacks gets the last row, which is empty.
             rows = pc.index_in(terms.flatten(), value_set=block["word"].combine_chunks()).fill_null(len(block)).to_numpy()
+            rarities = np.zeros(len(block) + 1)
+            rarities[rows] = searches["rarities"].combine_chunks().flatten().to_numpy()
+            weights = weights.flatten().to_numpy() * np.repeat(rarities[:-1], lengths)
+            most = np.append(np.maximum.reduceat(weights, starts[:-1]), 0)
             starts = np.append(starts, starts[-1])
             ends = np.append(0, np.cumsum(terms.value_lengths().to_numpy()))
             least = searches["least"].to_numpy()
@@ -91,8 +103,9 @@ def best_tracks(index: DataFrame, wanted: DataFrame, parts: int, n: int) -> Data
         return pa.table(dict(zip(("search", "id", "score"), map(np.concatenate, zip(*found)))))
 
     part = F.pmod(F.xxhash64("search"), F.lit(parts)).alias("part")
-    left = index.crossJoin(F.broadcast(index.sparkSession.range(parts).toDF("part"))).groupBy("block", "part")
-    right = wanted.select("*", part).crossJoin(F.broadcast(index.select(F.col("block").alias("with")).distinct())).groupBy("with", "part")
+    left = (index.join(F.broadcast(blocks), "block").select("block", "word", "ids", "weights")
+                 .crossJoin(F.broadcast(index.sparkSession.range(parts).toDF("part"))).groupBy("block", "part"))
+    right = wanted.select("*", part).crossJoin(F.broadcast(blocks)).groupBy("block", "part")
     return left.cogroup(right).applyInArrow(run, "search long, id long, score double")
 
 
@@ -109,21 +122,29 @@ def ranked_lyrics_search(searches: DataFrame, clean: DataFrame, n: int = RESULTS
     without matching tracks have no rows.
     """
     with stored_tables(clean.sparkSession, "lyrics-search") as store:
-        # Stored first, as sorting reads its input twice and the filter would clean each text once more.
-        tracks = store(numbered_tracks(store(clean, "clean")), "tracks")
+        # Texts are cleaned once and stay where they are; only the short columns are sorted.
+        pages = store(clean.select("genius_url", "artist_name", "track_title", "lyrics", F.size(T.words("lyrics")).alias("length"))
+                           .withColumn("page", F.monotonically_increasing_id()), "pages")
+        lengths = Observation("tracks")
+        tracks = store(numbered_tracks(pages).observe(lengths, F.count(F.lit(1)).alias("n"), F.avg("length").alias("mean")), "tracks")
+        n_tracks, mean = lengths.get["n"], lengths.get["mean"]
+        n_blocks = -(-n_tracks // BLOCK_TRACKS) or 1
         texts = store(searches.select("search_text").distinct()
                               .withColumn("terms", F.array_sort(F.array_distinct(T.words(T.normalise_phrase("search_text")))))
                               .filter(F.size("terms") > 0), "texts")
         # Searches with the same words are one.
         wanted = store(texts.select("terms").distinct().withColumn("search", F.monotonically_increasing_id()), "wanted")
         parts = -(-wanted.count() // PART_SEARCHES) or 1
-        index = store(blocked_index(tracks, wanted.select(F.explode("terms").alias("word")).distinct()), "index")
+        searched = wanted.select(F.explode("terms").alias("word")).distinct()
+        index = store(blocked_index(pages, tracks, searched, mean, n_blocks), "index")
+        weighted = store(weighted_terms(wanted, index, n_tracks), "weighted")
+        blocks = clean.sparkSession.range(n_blocks).toDF("block")
         is_first = F.col("block") % FIRST_BLOCKS == 0
-        first = best_tracks(index.filter(is_first), wanted.withColumn("least", F.lit(0.0)), parts, n)
+        first = best_tracks(index, blocks.filter(is_first), weighted.withColumn("least", F.lit(0.0)), parts, n)
         found = store(ranked(first, n), "found")
         # A full list sets the least score that others need; sums may differ by rounding.
         least = found.filter(F.col("rank") == n).select("search", (F.col("score") - 10.0 ** -DECIMALS).alias("least"))
-        more = best_tracks(index.filter(~is_first), wanted.join(least, "search", "left").fillna(0.0, "least"), parts, n)
+        more = best_tracks(index, blocks.filter(~is_first), weighted.join(least, "search", "left").fillna(0.0, "least"), parts, n)
         best = ranked(found.drop("rank").unionByName(more), n)
         return cut_lineage(best.join(tracks, "id").join(wanted, "search").join(texts, "terms")
                                .select("search_text", "rank", "genius_url", F.col("artist_name").alias("artist"), "track_title", "score"))

@@ -54,6 +54,28 @@ def test_ties_and_searches_without_words(spark):
     assert search.ranked_lyrics_search(spark.createDataFrame([("a",)], "search_text string"), clean.limit(0)).count() == 0
 
 
+def test_null_names_repeated_pages_and_unknown_words(spark):
+    tracks = [(None, None, None, "u2", "red kite"), ("Ana", "Kite", "t", "u1", "red kite"), ("Ana", "Kite", "t", "u1", "red kite"),
+              ("Ana", "Kite", "t", None, "kite"), ("Ana", "Kite", "t", "u3", None), ("Ana", "Kite", "t", "u4", "")]
+    got = search.ranked_lyrics_search(spark.createDataFrame([("red zebra",), ("zebra",), (None,)], "search_text string"),
+                                      spark.createDataFrame(tracks, CLEAN_RECORD)).orderBy("rank").collect()
+    assert [tuple(row)[:5] for row in got] == [("red zebra", 1, "u1", "Ana", "t"), ("red zebra", 2, "u1", "Ana", "t"), ("red zebra", 3, "u2", None, None)]
+
+
+def test_texts_are_not_sorted(spark, monkeypatch):
+    plans = []
+    number = search.numbered_tracks
+
+    def numbered(*tables):
+        plans.append(number(*tables))
+        return plans[-1]
+
+    monkeypatch.setattr(search, "numbered_tracks", numbered)
+    clean = spark.createDataFrame([("Ana", "Kite", "t", "u", "red kite")], CLEAN_RECORD)
+    assert search.ranked_lyrics_search(spark.createDataFrame([("kite",)], "search_text string"), clean).count() == 1
+    assert not {"lyrics", "words"} & set(plans[0].columns)
+
+
 def test_many_searches_of_common_words(spark, monkeypatch):
     monkeypatch.setattr(search, "BLOCK_TRACKS", 1000)
     monkeypatch.setattr(search, "PART_SEARCHES", 6000, raising=False)
