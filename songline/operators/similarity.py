@@ -220,18 +220,20 @@ def artist_similarity(clean: DataFrame, k: int = SIMILAR_ARTISTS, block_size: in
         counts = store(clean.filter(F.col("artist_name").isNotNull())
                             .select("artist_name", F.explode(T.words("lyrics")).alias("word"))
                             .groupBy("artist_name", "word").agg(F.count(F.lit(1)).alias("c")), "counts")
-        squares = store(counts.groupBy("artist_name").agg(F.sum(F.col("c") * F.col("c")).alias("square")), "squares")
         # Numbers for the words that artists share, frequent words first.
         words = store(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").orderBy(F.desc("n"), "word")
                             .select("word", F.monotonically_increasing_id().alias("id")), "words")
-        n_blocks = max(1, -(-squares.count() // block_size), -(-counts.count() // ENTRIES_PER_BLOCK))
-        vectors = (counts.join(words, "word").groupBy("artist_name").agg(F.collect_list(F.struct("id", "c")).alias("e"))
-                         .join(squares, "artist_name")
-                         .select("artist_name", "square", F.col("e.id").alias("words"), F.col("e.c").alias("counts")))
+        # Words of one artist only count for the norm; the list leaves out nulls.
+        shared = F.when(F.col("id").isNotNull(), F.struct("id", "c"))
+        vectors = store(counts.join(words, "word", "left").groupBy("artist_name")
+                              .agg(F.sum(F.col("c") * F.col("c")).alias("square"), F.count(F.lit(1)).alias("n"), F.collect_list(shared).alias("e"))
+                              .select("artist_name", "square", "n", F.col("e.id").alias("words"), F.col("e.c").alias("counts")), "vectors")
+        n_artists, n_counts = vectors.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+        n_blocks = max(1, -(-n_artists // block_size), -(-n_counts // ENTRIES_PER_BLOCK))
         blocks = store(vectors.groupBy(F.pmod(F.xxhash64("artist_name"), F.lit(n_blocks)).alias("block"))
-                              .agg(F.array_sort(F.collect_list(F.struct(*vectors.columns))).alias("artists")), "blocks")
-        smallest = [r[0] for r in squares.select("artist_name").orderBy("artist_name").limit(2 * k + 1).collect()]
-        fill = squares.select("artist_name", F.explode(F.array(*[F.lit(s) for s in smallest]).cast("array<string>"))
+                              .agg(F.array_sort(F.collect_list(F.struct("artist_name", "square", "words", "counts"))).alias("artists")), "blocks")
+        smallest = [r[0] for r in vectors.select("artist_name").orderBy("artist_name").limit(2 * k + 1).collect()]
+        fill = vectors.select("artist_name", F.explode(F.array(*[F.lit(s) for s in smallest]).cast("array<string>"))
                                      .alias("other_artist")) \
                       .filter(F.col("other_artist") != F.col("artist_name")).withColumn("cosine", F.lit(0.0))
         best = (nearest_by_block(blocks, k, words_per_group).unionByName(fill)
