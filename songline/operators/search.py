ranked_lyrics_search: count words in tasks of the former size

Symptom: counting words spilled 1,863 MB over 900,140 records, with up to 864 MB in a task.
Evidence: texts were shuffled as plain text, half the bytes of word arrays, so Spark merged them into 9 large tasks.
Fix: texts are split into words before that shuffle, as they were before; they are still shuffled only once and not sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1125 -> 1045 s, shuffle 5.40 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.91 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 908 -> 841 MB; at 6 GB of input CPU 9763 -> 8971 s, shuffle 46.62 -> 37.16 GB, spill 0.00 -> 0.00 GB, read 21.70 -> 11.83 GB, longest task 84 -> 81 s, peak JVM execution memory of a task 914 -> 847 MB; with hot keys, at 1 GB of input CPU 1167 -> 1066 s, shuffle 5.41 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.92 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 908 -> 841 MB.

@@ -46,8 +46,9 @@ def blocked_index(pages: DataFrame, tracks: DataFrame, searched: DataFrame, mean
 
     Weights leave out how rare the word is, which is known only when all blocks are.
     """
-    # A page's words are counted where the page is, so they are shuffled once, as whole texts.
-    counts = (pages.select("page", "lyrics").repartition("page").select("page", F.explode(T.words("lyrics")).alias("word"))
+    # A page's words are counted where the page is, so they are shuffled once, together. They are split before, as
+    # Spark sizes tasks by the bytes shuffled: the plain text takes half of them and would give tasks twice as many words.
+    counts = (pages.select("page", T.words("lyrics").alias("words")).repartition("page").select("page", F.explode("words").alias("word"))
                    .join(searched, "word", "left_semi").groupBy("page", "word").agg(F.count(F.lit(1)).alias("tf")))
     saturated = F.col("tf") * (K1 + 1) / (F.col("tf") + K1 * (1 - B + B * F.col("length") / F.lit(mean)))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks))
